@@ -1,0 +1,144 @@
+"""Tables that follow the feed of downloaded bars. Give each query an output folder of its own."""
+
+import datetime as dt
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tickerloom.functions.dates import date_literal, hour_start
+from tickerloom.functions.numeric import finite_or_null, simple_return
+from tickerloom.functions.signals import buy_oversold
+from tickerloom.operators.bars import DAY, current_closes
+from tickerloom.operators.calendar import last_dates, prices_since
+from tickerloom.operators.performance import equal_weight_returns, growth
+from tickerloom.operators.returns import by_date, daily_panel
+from tickerloom.operators.rsi import current_rsi
+from tickerloom.sources.store import KeyedTable, OutputFolder, StoredTable
+from tickerloom.streaming.feeds import start_updates
+
+# A value fetched more than this many days after its date is backdated.
+BACKDATED_DAYS = 7
+
+
+def closes_table(output: OutputFolder) -> KeyedTable:
+    """The current closes. The highest download wins, whenever it arrives."""
+    return output.keyed_table("closes", DAY, rank="download_id")
+
+
+def signals_table(output: OutputFolder) -> KeyedTable:
+    """Each ticker's latest close, RSI and position."""
+    return output.keyed_table("signals", ["ticker"])
+
+
+def curve_table(output: OutputFolder) -> StoredTable:
+    """The benchmark's daily returns and growth."""
+    return output.table("benchmark_curve")
+
+
+def activity_table(output: OutputFolder) -> KeyedTable:
+    """The feed's counts by hour and field."""
+    return output.keyed_table("feed_activity", ["hour_start", "field"])
+
+
+def follow_closes(
+    bars: DataFrame, output: OutputFolder, interval: str | None = None
+) -> StreamingQuery:
+    """Keep `closes_table` current."""
+    closes = closes_table(output)
+
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        closes.upsert(current_closes(batch))
+
+    return start_updates(bars, output, "closes", update, interval)
+
+
+def follow_signals(
+    bars: DataFrame, output: OutputFolder, interval: str | None = None
+) -> StreamingQuery:
+    """Keep `closes_table` and `signals_table` current.
+
+    A correction of any age can change an RSI, so the tickers that a batch touches are recomputed
+    from their stored closes. Returns run from close to close, without a shared calendar.
+    """
+    closes, signals = closes_table(output), signals_table(output)
+
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        changes = current_closes(batch)
+        tickers = changes.select("ticker").distinct()
+        touched = closes.upsert(changes).join(tickers, "ticker", "left_semi")
+        ret = simple_return("close_price", F.lag("close_price").over(by_date("ticker")))
+        latest = current_rsi(touched.withColumn("ret_1d", ret))
+        signals.upsert(latest.select(*DAY, "close_price", "rsi", buy_oversold().alias("position")))
+
+    return start_updates(bars, output, "signals", update, interval)
+
+
+def _revise_returns(curve: StoredTable, closes: DataFrame, since: dt.date | None) -> DataFrame:
+    """The benchmark's daily returns, recomputed only where closes from a date on can reach."""
+    if not curve.exists:
+        return equal_weight_returns(daily_panel(closes))
+    stored, date = curve.read().drop("growth"), F.col("trade_date")
+    if since is None:
+        return stored
+    # A close also sets the forward return of the date before it, which needs one date more.
+    anchors = last_dates(stored.where(date < date_literal(since)), 2)
+    if len(anchors) < 2:
+        return equal_weight_returns(daily_panel(closes))
+    revised = equal_weight_returns(daily_panel(prices_since(closes, anchors[0])))
+    return stored.where(date <= date_literal(anchors[0])).unionByName(revised)
+
+
+def follow_curve(
+    bars: DataFrame, output: OutputFolder, interval: str | None = None
+) -> StreamingQuery:
+    """Keep `closes_table` and `curve_table` current. A late close revises every date it affects."""
+    closes, curve = closes_table(output), curve_table(output)
+
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        changes = current_closes(batch)
+        earliest = changes.agg(F.min("trade_date")).first()[0]
+        daily = _revise_returns(curve, closes.upsert(changes), earliest)
+        curve.replace(daily.withColumn("growth", growth()))
+
+    return start_updates(bars, output, "curve", update, interval)
+
+
+def follow_activity(
+    bars: DataFrame, output: OutputFolder, interval: str | None = None
+) -> StreamingQuery:
+    """Keep `activity_table` current: values received, distinct, missing and backdated.
+
+    A repeat may come at any time, so what was received is kept in `feed_log` rather than in memory,
+    and the hours that a batch touches are counted again. The log skips a batch that it already has.
+    """
+    log, activity = output.table("feed_log"), activity_table(output)
+    received = bars.select(
+        hour_start(F.col("fetched_at")).alias("hour_start"),
+        "field",
+        "download_id",
+        *DAY,
+        finite_or_null("field_value").isNull().alias("is_missing"),
+    )
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > log.note.get("batch_id", -1):
+            log.append(batch, {"batch_id": batch_id})
+        hours = batch.select("hour_start").distinct()
+        first, last = (hours.agg(extreme("hour_start")).scalar() for extreme in (F.min, F.max))
+        touched = log.read().where(F.col("hour_start").between(first, last))
+        age = F.date_diff(F.col("hour_start").cast("date"), "trade_date")
+        activity.upsert(
+            touched.groupBy(*batch.columns)
+            .count()
+            .groupBy(*activity.key)
+            .agg(
+                F.sum("count").alias("n_received"),
+                F.count("*").alias("n_values"),
+                F.count_if("is_missing").alias("n_missing"),
+                F.count_if(age > BACKDATED_DAYS).alias("n_backdated"),
+            )
+            .join(hours, "hour_start", "left_semi")
+        )
+
+    return start_updates(received, output, "activity", update, interval)
