@@ -3,10 +3,12 @@
 import os
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from tests import awkward_tables
-from tests.support import TINY_LIMITS, start_test_session, write_tables
+from tests.support import TINY_LIMITS, run_sql, start_test_session, write_tables
+from tickerloom.plans.indicators_sql import RSI_PANEL
 
 
 @pytest.fixture(scope="session")
@@ -62,3 +64,15 @@ def either_plan(request):
     """Run a test once with the usual limits and once with tiny ones."""
     if request.param == "split plan":
         request.getfixturevalue("tiny_limits")
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward"])
+def data_dir(request) -> str:
+    """Run a test on both sets of tables."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
+def panel(data_dir) -> pd.DataFrame:
+    """The panel with RSI of `data_dir`, computed without Spark."""
+    return run_sql(RSI_PANEL, data_dir).to_pandas(date_as_object=False)

@@ -65,8 +65,8 @@ def moment(number: int, hours: float = 0) -> dt.datetime:
 
 
 def arrow_table(schema: str, rows) -> pa.Table:
-    """Rows of tuples under a Spark schema string."""
-    fields = [field.split() for field in schema.split(", ")]
+    """An Arrow table of tuples. `schema` is a Spark schema string or an input table's name."""
+    fields = [field.split() for field in SCHEMAS.get(schema, schema).split(", ")]
     columns = list(zip(*rows)) or [[]] * len(fields)
     return pa.table(
         {
@@ -77,10 +77,8 @@ def arrow_table(schema: str, rows) -> pa.Table:
 
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
-    """A DataFrame of tuples. `schema` is a schema string or the name of an input table."""
-    return spark.createDataFrame(
-        arrow_table(SCHEMAS.get(schema, schema), rows), SCHEMAS.get(schema, schema)
-    )
+    """The same as a DataFrame."""
+    return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
 def price_rows(**histories) -> list[tuple]:
@@ -96,8 +94,8 @@ def price_rows(**histories) -> list[tuple]:
 def write_tables(folder: Path, **tables) -> str:
     """Write a data folder. Tables that are not given are empty."""
     folder.mkdir(exist_ok=True)
-    for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(schema, tables.get(name, [])), table_path(str(folder), name))
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), table_path(str(folder), name))
     return str(folder)
 
 

@@ -1,25 +1,66 @@
-"""Logistic regression of whether a ticker rises on the next date."""
+"""Logistic regression of whether a ticker rises on the next date.
 
+With so few features, a Newton step is one plain aggregation, and about five of them reach the
+maximum to full precision. Spark ML's quasi-Newton solver takes several times as many passes and
+stops at eight digits.
+"""
+
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MAX_STEPS = 30
+
+# A step that is expected to gain less log likelihood per row than this is the last one needed.
+_FINAL_GAIN = 1e-13
+
+
+def _log_odds(terms: Sequence[str], coefficients: np.ndarray) -> Column:
+    products = zip(coefficients.tolist(), terms, strict=True)
+    return F.expr(" + ".join(f"{coefficient!r}D * {term}" for coefficient, term in products))
+
+
+def _derivatives(
+    rows: DataFrame, label: str, terms: Sequence[str], coefficients: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The mean loss, with its gradient and Hessian. All are NaN without rows."""
+    fitted = (
+        rows.withColumn("_odds", _log_odds(terms, coefficients))
+        .withColumn("_surprise", F.expr(f"IF(boolean({label}), -_odds, _odds)"))
+        .withColumn("_p", F.expr("1 / (1 + exp(-_odds))"))
+    )
+    means = fitted.selectExpr(
+        "avg(greatest(_surprise, 0) + log1p(exp(-abs(_odds))))",
+        *(f"avg((_p - int({label})) * {x})" for x in terms),
+        *(f"avg(_p * (1 - _p) * {x} * {y})" for x in terms for y in terms),
+    )
+    values, size = np.array(means.first(), dtype=float), len(terms)
+    return values[0], values[1 : size + 1], values[size + 1 :].reshape(size, size)
+
 
 def fit_probability(training: DataFrame, label: str, features: Sequence[str]) -> Column:
     """Fit the unpenalized maximum-likelihood model and return its probability as an expression.
 
-    Without training rows the expression is null.
+    Without training rows the expression is null. Where no finite maximum exists, it is the fit
+    reached after a fixed number of steps.
     """
-    if training.isEmpty():
-        return F.lit(None).cast("double")
-    rows = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-    model = LogisticRegression(regParam=0.0, tol=1e-14, maxIter=200).fit(
-        rows.select("features", F.col(label).cast("double").alias("label"))
-    )
-    log_odds = F.lit(model.intercept)
-    for name, coefficient in zip(features, model.coefficients.toArray(), strict=True):
-        log_odds += float(coefficient) * F.col(name)
-    return 1 / (1 + F.exp(-log_odds))
+    terms = ["1", *features]
+    coefficients, step, lowest = np.zeros(len(terms)), np.zeros(len(terms)), math.inf
+    for _ in range(_MAX_STEPS):
+        loss, gradient, hessian = _derivatives(training, label, terms, coefficients)
+        if math.isnan(loss):
+            return F.lit(None).cast("double")
+        if loss > lowest:
+            step /= 2
+            coefficients -= step
+            continue
+        # Scaling keeps a feature with small values from being mistaken for a redundant one.
+        scale = np.sqrt(np.where(hessian.diagonal() > 0, hessian.diagonal(), 1))
+        step = np.linalg.lstsq(hessian / np.outer(scale, scale), -gradient / scale, 1e-12)[0] / scale
+        coefficients, lowest = coefficients + step, loss
+        if -gradient @ step < _FINAL_GAIN:
+            break
+    return 1 / (1 + F.exp(-_log_odds(terms, coefficients)))

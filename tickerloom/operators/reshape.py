@@ -23,12 +23,16 @@ def to_wide(prices: DataFrame, tickers: Sequence[str]) -> DataFrame:
 
 def to_long(wide: DataFrame, date_column: str = "trade_date") -> DataFrame:
     """A (ticker, trade_date, close_price) row for each cell, the missing ones included."""
-    quoted = ["`" + name.replace("`", "``") + "`" for name in wide.columns if name != date_column]
-    return wide.unpivot(date_column, quoted, "ticker", "close_price").select(
-        "ticker",
-        F.col(date_column).cast("date").alias("trade_date"),
-        finite_or_null(F.col("close_price").cast("double")).alias("close_price"),
-    )
+    # Columns are taken by position, since tickers may differ only in case or hold dots.
+    numbered = wide.toDF(*(f"_{index}" for index in range(len(wide.columns))))
+    cells = [
+        F.struct(F.lit(name).alias("ticker"), F.col(f"_{index}").cast("double").alias("close"))
+        for index, name in enumerate(wide.columns)
+        if name != date_column
+    ]
+    date = F.col(f"_{wide.columns.index(date_column)}").cast("date").alias("trade_date")
+    long = numbered.select(date, F.inline(F.array(*cells)))
+    return long.select(*DAY, finite_or_null("close").alias("close_price"))
 
 
 def join_features(*tables: DataFrame) -> DataFrame:

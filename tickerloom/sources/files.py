@@ -20,6 +20,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under a path."""
     system, location = _locate(spark, path)

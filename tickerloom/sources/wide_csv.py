@@ -4,6 +4,7 @@ Spark's CSV reader applies one schema to a whole folder, but here each file has
 So files are read as text and split by expressions. The format has no quoting and no trimming.
 """
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tickerloom.functions.numeric import parse_number
 from tickerloom.operators import ordered
 from tickerloom.operators.calendar import align, trading_calendar
 from tickerloom.settings import shuffle_partitions
+from tickerloom.sources.files import any_match
 from tickerloom.sources.scratch import materialize
 
 # A sector beyond these sizes continues in further files, each complete with its own header.
@@ -98,10 +100,13 @@ def read_texts(spark: SparkSession, folder: str, partitions: str | None = None)
     `partitions` declares the columns that `name=value` folders stand for, such as "file_id bigint".
     """
     schema = "value string" if partitions is None else f"value string, {partitions}"
-    files = spark.read.schema(schema).text(folder, wholetext=True, recursiveFileLookup=not partitions)
-    return files.withColumn("file_path", F.col("_metadata.file_path")).withColumnRenamed(
-        "value", "csv_text"
-    )
+    if partitions is not None and not any_match(spark, posixpath.join(folder, "*=*")):
+        # Without a single such folder, Spark would look for these columns inside the files.
+        texts = spark.createDataFrame([], f"{schema}, file_path string")
+    else:
+        reader = spark.read.schema(schema).option("recursiveFileLookup", partitions is None)
+        texts = reader.text(folder, wholetext=True).select("*", "_metadata.file_path")
+    return texts.withColumnRenamed("value", "csv_text")
 
 
 def _replace_all(text: Column, pairs: Sequence[tuple[str, str]]) -> Column:
