@@ -40,7 +40,13 @@ def test_symbols_come_from_the_first_symbol_column_of_the_first_real_table(spark
 
 
 def test_entities_decode_as_in_the_standard_library(spark):
-    texts = ["A&amp;B", "&#46;&#x2D;&#X1F600;&#0065;", "&Eacute;&Afr;&apos;", "A&B &; &bogus; &#;", ""]
+    texts = [
+        "",
+        "A&amp;B &Eacute;&Afr;&apos;",
+        "&#46;&#x2D;&#X1F600;&#0065;",
+        "&#0;&#xD800;&#x110000;&#9999999;",
+        "A&B &; &bogus; &#;",
+    ]
     rows = frame(spark, "id int, text string", enumerate(texts))
     decoded = values(rows.withColumn("text", decode_entities(F.col("text"))), "text", "id")
     assert decoded == [html.unescape(text) for text in texts]

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day, frame, moment, tuples
 from tickerloom.operators import ordered
+from tickerloom.operators.entry_prices import entry_prices
 from tickerloom.operators.joins import best_as_of, fits_broadcast, join_followers
-from tickerloom.operators.scores import entry_prices
 from tickerloom.settings import BROADCAST_BYTES
 
 

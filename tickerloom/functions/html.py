@@ -12,6 +12,9 @@ _TAG = rf"</?[A-Za-z]{_ATTRIBUTES}>"
 _NOT_CONTENT = r"(?is)<(?:!--.*?-->|(script|style)\b.*?</\1\s*>)"
 _OUTER_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 _ENTITY_OR_TEXT = r"&#?\w+;|&|[^&]+"
+_NUMERIC_ENTITY = r"^&#(0*\d{1,7}|[xX]0*\p{XDigit}{1,6});"
+# In eight hexadecimal digits: zero, the surrogates, and everything above U+10FFFF.
+_NO_CHARACTER = r"^(0{8}|0000D[89A-F]..|(?!000|0010).{8})$"
 _NAMED_ENTITIES = json.dumps({f"&{name}": text for name, text in html5.items() if ";" in name})
 
 
@@ -20,9 +23,8 @@ def _element(name: str) -> str:
 
 
 def first_table(html: Column) -> Column:
-    """The markup of the page's first table; null when it has none."""
-    content = F.regexp_replace(html, _NOT_CONTENT, "")
-    return F.regexp_substr(content, F.lit(_element("table")))
+    """The markup of the page's first table; empty when it has none."""
+    return F.regexp_extract(F.regexp_replace(html, _NOT_CONTENT, ""), _element("table"), 0)
 
 
 def table_rows(table: Column) -> Column:
@@ -46,16 +48,16 @@ def decode_entities(text: Column) -> Column:
     pieces = F.regexp_extract_all(text, F.lit(_ENTITY_OR_TEXT), 0)
     decoded = F.transform(
         pieces,
-        lambda piece: F.when(~piece.startswith("&"), piece).otherwise(
-            F.coalesce(_numeric_entity(piece), F.try_element_at(named, piece), piece)
-        ),
+        lambda piece: F.when(~piece.startswith("&"), piece)
+        .when(piece.rlike(_NUMERIC_ENTITY), _character(piece))
+        .otherwise(F.coalesce(F.try_element_at(named, piece), piece)),
     )
     return F.array_join(decoded, "")
 
 
-def _numeric_entity(entity: Column) -> Column:
-    decimal = F.regexp_extract(entity, r"^&#0*(\d{1,7});", 1).try_cast("int")
-    digits = F.regexp_extract(entity, r"^&#[xX]0*(\p{XDigit}{1,6});", 1)
-    code = F.coalesce(decimal, F.conv(digits, 16, 10).try_cast("int"))
-    is_character = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
-    return F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+def _character(entity: Column) -> Column:
+    """What a numeric entity stands for, or the replacement character if that is no character."""
+    base = F.when(F.lower(entity).startswith("&#x"), 16).otherwise(10)
+    digits = F.call_function("conv", F.btrim(entity, F.lit("&#xX;")), base, F.lit(16))
+    code = F.regexp_replace(F.lpad(digits, 8, "0"), _NO_CHARACTER, "0000FFFD")
+    return F.decode(F.unhex(code), "UTF-32")

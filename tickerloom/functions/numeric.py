@@ -25,7 +25,8 @@ def finite_or_null(value: Column | str) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number, with or without an exponent; null for any other text."""
-    return finite_or_null(F.regexp_extract(text, _DECIMAL_NUMBER, 0).try_cast("double"))
+    # A failing try_cast throws and catches an exception, which costs far more than the pattern.
+    return finite_or_null(F.when(text.rlike(_DECIMAL_NUMBER), text).cast("double"))
 
 
 def simple_return(later: Column | str, earlier: Column | str) -> Column:

@@ -15,6 +15,16 @@ from tickerloom.operators.returns import by_date
 from tickerloom.sources.scratch import materialize
 
 
+def gather_dates(panel: DataFrame, largest: int) -> DataFrame:
+    """Bring each date's rows together, if one task may hold them, before a step multiplies them.
+
+    The windows by date that follow then need no shuffle and sort neighbouring rows.
+    """
+    if not ordered.fits_one_task(panel, largest):
+        return panel
+    return panel.repartition("trade_date").sortWithinPartitions("trade_date")
+
+
 def with_mean_rank(panel: DataFrame, value: str, name: str, largest: int) -> DataFrame:
     """Add the ascending rank, from 1, of a non-null value on its date, and the date's `n_ranked`.
 

@@ -18,8 +18,8 @@ BINS = 50
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# Estimated percentiles are off by at most one part in this many of the rows.
-PERCENTILE_ACCURACY = 10_000
+# A quantile sketch of this size is off by under 0.04% of the rows, 99 times in 100.
+_SKETCH_SIZE = 8_192
 
 # 2^14 registers keep the standard error of a distinct count under 1%.
 _DISTINCT_PRECISION = 14
@@ -163,18 +163,21 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def estimate_percentiles(
     rows: DataFrame, value: str, percents: Sequence[int], by: Sequence[str], totals: bool = False
 ) -> DataFrame:
-    """Percentiles from fixed-size summaries, a row per group and `percent`.
+    """Percentiles from mergeable sketches (KLL), a row per group and `percent`.
 
-    With `totals`, every subset of `by` is a grouping too, with null in the columns left out.
+    With `totals`, every subset of `by` is a grouping too, with null in the columns left out. These
+    merge the groups' sketches, so each row is still sketched only once.
     """
-    shares = [percent / 100 for percent in percents]
-    summaries = (rows.cube(*by) if totals else rows.groupBy(*by)).agg(
-        F.count(value).alias("n_rows"),
-        F.percentile_approx(value, shares, PERCENTILE_ACCURACY).alias("estimates"),
-    )
-    estimates = F.map_from_arrays(F.lit(list(percents)), "estimates")
-    return summaries.select("*", F.explode(estimates).alias("percent", "estimate")).select(
-        *by, "percent", "n_rows", "estimate"
+    sketches = rows.groupBy(*by).agg(F.kll_sketch_agg_double(value, _SKETCH_SIZE).alias("sketch"))
+    if totals:
+        merged = F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch")
+        sketches = sketches.cube(*by).agg(merged)
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit([n / 100 for n in percents]))
+    estimates = F.explode(F.map_from_arrays(F.lit(list(percents)), quantiles))
+    return (
+        sketches.withColumn("n_rows", F.kll_sketch_get_n_double("sketch"))
+        .select(*by, "n_rows", estimates.alias("percent", "estimate"))
+        .select(*by, "percent", "n_rows", "estimate")
     )
 
 

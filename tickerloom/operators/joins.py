@@ -47,7 +47,7 @@ def join_followers(
     """
     if fits_broadcast(followers):
         if spread_by is not None:
-            series = series.repartition(spread_by)
+            series = series.repartition(spread_by).sortWithinPartitions(spread_by)
         return series.join(F.broadcast(followers), "ticker")
 
     per_shard = max(1, GROUP_ROWS.get(series.sparkSession) // _ROWS_PER_FOLLOWER)

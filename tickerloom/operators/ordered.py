@@ -7,7 +7,7 @@ are range-partitioned into even slices, each slice is windowed by itself, and a
 each slice carries the result across the cuts.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -58,7 +58,7 @@ def group_sum(value: Column) -> Scan:
         over_rows=lambda window: F.sum(value).over(throughout(window)),
         summarize=lambda _order: F.sum(value),
         over_slices=lambda total, window: F.sum(total).over(throughout(window)),
-        combine=lambda _local, carried: carried,
+        combine=lambda local, carried: F.coalesce(carried, local),
     )
 
 
@@ -122,25 +122,39 @@ def scan(
     if fits_one_task(rows, largest):
         window = Window.partitionBy(*group).orderBy(*order)
         return rows.withColumns({name: how.over_rows(window) for name, how in columns.items()})
+    return _scan_in_slices(rows, group, order, columns)
 
-    in_ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *group, *order)
+
+def _scan_in_slices(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Mapping[str, Scan]
+) -> DataFrame:
+    def for_each(expression: Callable[[str, Scan], Column]) -> list[Column]:
+        return [expression(name, how).alias(name) for name, how in columns.items()]
+
+    n_slices = shuffle_partitions(rows.sparkSession)
+    in_ranges = rows.repartitionByRange(n_slices, *group, *order)
     # The cuts come from a sample, so they are written down before two branches rely on them.
     sliced = materialize(in_ranges.withColumn("_slice", F.spark_partition_id()))
     slice_key = [*group, "_slice"]
-    among_rows = Window.partitionBy(*slice_key).orderBy(*order)
+
     among_slices = Window.partitionBy(*group).orderBy("_slice")
-    summaries = sliced.groupBy(*slice_key).agg(
-        *(how.summarize(F.struct(*order)).alias(name) for name, how in columns.items())
+    carry = F.struct(*for_each(lambda name, how: how.over_slices(F.col(name), among_slices)))
+    is_cut = F.count("*").over(throughout(among_slices)) > 1
+    # Only the first and last group of a slice can be cut, so this is at most two rows per slice.
+    carried = F.broadcast(
+        sliced.groupBy(*slice_key)
+        .agg(*for_each(lambda _, how: how.summarize(F.struct(*order))))
+        .select(*slice_key, carry.alias("_carried"), is_cut.alias("_is_cut"))
+        .where("_is_cut")
     )
-    carried = F.struct(
-        *(how.over_slices(F.col(name), among_slices).alias(name) for name, how in columns.items())
+
+    among_rows = Window.partitionBy(*slice_key).orderBy(*order)
+    results = for_each(
+        lambda name, how: how.combine(how.over_rows(among_rows), F.col("_carried")[name])
     )
-    combined = {
-        name: how.combine(how.over_rows(among_rows), F.col("_carried")[name])
-        for name, how in columns.items()
-    }
+    kept = [name for name in rows.columns if name not in columns]
     return (
-        sliced.join(summaries.select(*slice_key, carried.alias("_carried")), slice_key)
-        .withColumns(combined)
-        .select(*dict.fromkeys([*rows.columns, *columns]))
+        sliced.repartitionById(n_slices, "_slice")
+        .join(carried, slice_key, "left")
+        .select(*kept, *results)
     )

@@ -40,7 +40,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         F.slice("rows", 2, F.size("rows")),
         lambda row: html.cell_text(F.get(html.row_cells(row), F.col("symbol_index"))),
     )
-    parsed = _evaluated_once(pages, "rows", html.table_rows(html.first_table(answered)))
+    parsed = _evaluated_once(pages, "markup", html.first_table(answered))
+    parsed = _evaluated_once(parsed, "rows", html.table_rows(F.col("markup")))
     parsed = _evaluated_once(parsed, "symbol_index", index)
     parsed = _evaluated_once(
         parsed, "cells", F.when(F.col("symbol_index") >= 0, cells).otherwise(F.array())
@@ -48,7 +49,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     verdict = """
         CASE WHEN http_status IS NULL THEN 'no_response'
              WHEN http_status >= 400 THEN 'http_error'
-             WHEN rows IS NULL THEN 'no_table'
+             WHEN markup IS NULL OR markup = '' THEN 'no_table'
              WHEN coalesce(symbol_index, -1) < 0 THEN 'no_symbol_column'
              WHEN size(symbols) = 0 THEN 'no_symbols'
              ELSE 'ok'
@@ -56,7 +57,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return (
         parsed.withColumn("symbols", F.array_distinct(F.filter("cells", lambda cell: cell != "")))
         .withColumn("verdict", F.expr(verdict))
-        .drop("html", "rows", "symbol_index")
+        .drop("html", "markup", "rows", "symbol_index")
     )
 
 

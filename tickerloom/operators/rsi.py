@@ -69,12 +69,11 @@ def with_gain_loss(panel: DataFrame, window: int = RSI_WINDOW) -> DataFrame:
 
 def with_rsi_columns(panel: DataFrame, windows: Mapping[str, int]) -> DataFrame:
     """Add one named RSI column per window. All windows share the same two sorts."""
-    moves = _with_direction(panel).withColumns({name: _rolling_mean(n) for name, n in windows.items()})
-    indexes = {
-        name: strength_index(_latest(F.col(name), GAIN), _latest(F.col(name), LOSS))
-        for name in windows
-    }
-    return moves.withColumns(indexes).drop("direction")
+    means = {name: _rolling_mean(window) for name, window in windows.items()}
+    latest = {name: F.array(_latest(F.col(name), GAIN), _latest(F.col(name), LOSS)) for name in means}
+    indexes = {name: strength_index(F.col(name)[0], F.col(name)[1]) for name in means}
+    moves = _with_direction(panel).withColumns(means)
+    return moves.withColumns(latest).withColumns(indexes).drop("direction")
 
 
 def with_rsi(panel: DataFrame, window: int = RSI_WINDOW) -> DataFrame:

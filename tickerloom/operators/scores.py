@@ -7,14 +7,10 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numeric import is_finite
 from tickerloom.operators import ordered
-from tickerloom.operators.joins import best_as_of
 
 # The models that are bought.
 MODEL_NAMES = ("drift", "tone", "crowding")
 
-# How long after its publication a score may still be traded.
-ENTRY_DAYS = 7
-
 SERIES = ["ticker", "model_name"]
 
 
@@ -78,67 +74,3 @@ def with_known_scores(
 
     columns = {model: known(model) for model in models}
     return timeline.withColumns(columns).where("_is_day").select(*days.columns, *models)
-
-
-def tradable_quotes(quotes: DataFrame) -> DataFrame:
-    """The closes that were fetched soon enough after their date to be any score's entry price."""
-    return quotes.where(F.col("trade_date") > F.date_sub(F.col("fetched_at").cast("date"), ENTRY_DAYS))
-
-
-def by_publication_day(quotes: DataFrame) -> DataFrame:
-    """Each tradable close once for every day, `published_on`, whose scores it could serve."""
-    fetched_on = F.col("fetched_at").cast("date")
-    first_day = F.date_sub(fetched_on, ENTRY_DAYS)
-    last_day = F.least(fetched_on, F.date_sub("trade_date", 1))
-    days = F.sequence(F.unix_date(first_day), F.unix_date(last_day))
-    return (
-        tradable_quotes(quotes)
-        .withColumn("published_on", F.explode(days))
-        .withColumn("published_on", F.date_from_unix_date("published_on"))
-    )
-
-
-def entry_prices(messages: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Match (score_id, ticker, published_at) rows with the first close they could be traded at.
-
-    That is the earliest date after the day of publication, in its newest download, among the closes
-    fetched after publication and within `ENTRY_DAYS`.
-
-    A range join would pair every score of a busy ticker with every close of that week. But within
-    one day of publication, a close only ever opens (a week before its fetch) or only expires (at
-    its fetch). So the match is an as-of lookup forwards in time for the first kind of close and
-    backwards in time for the second, and no pairs are formed.
-    """
-    day = ["ticker", "published_on"]
-    messages = messages.withColumn("published_on", F.col("published_at").cast("date"))
-    offers = by_publication_day(quotes).join(messages.select(*day).distinct(), day, "left_semi")
-    midnight = F.col("published_on").cast("timestamp_ntz")
-    expires = F.col("published_on") == F.col("fetched_at").cast("date")
-    fetched, published = F.col("fetched_at") - midnight, F.col("published_at") - midnight
-    events = offers.select(
-        *day,
-        expires.alias("backwards"),
-        F.when(expires, F.expr("INTERVAL 1 MICROSECOND") - fetched)
-        .otherwise(fetched - F.make_dt_interval(F.lit(ENTRY_DAYS)))
-        .alias("clock"),
-        F.struct(
-            (-F.unix_date("trade_date")).alias("earliness"), "download_id", "close_price"
-        ).alias("offer"),
-    )
-    probes = messages.withColumn("backwards", F.explode(F.lit([False, True]))).withColumn(
-        "clock", F.when(F.col("backwards"), -published).otherwise(published)
-    )
-    largest = ordered.largest_group(quotes.select("ticker").union(messages.select("ticker")), "ticker")
-    return (
-        best_as_of(probes, events.distinct(), [*day, "backwards"], "clock", "offer", largest)
-        .groupBy("score_id", "ticker", "published_at")
-        .agg(F.max("offer").alias("offer"))
-        .select(
-            "score_id",
-            "ticker",
-            "published_at",
-            F.date_from_unix_date(-F.col("offer.earliness")).alias("entry_date"),
-            "offer.download_id",
-            F.col("offer.close_price").alias("entry_price"),
-        )
-    )

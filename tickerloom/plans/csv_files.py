@@ -46,8 +46,8 @@ def read_price_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     output = OutputFolder(spark, output_dir)
     texts = read_table(spark, data_dir, "price_files")
-    folder = output.save_files("csv_files", lambda path: wide_csv.write_texts(texts, path))
-    return _import(wide_csv.read_texts(spark, folder, "file_id bigint"), _FILE, output)
+    folder = output.save_files("csv_files", lambda path: wide_csv.write_cached_files(texts, path))
+    return _import(wide_csv.read_cached_files(spark, folder), _FILE, output)
 
 
 def wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:

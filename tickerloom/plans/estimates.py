@@ -16,7 +16,7 @@ from tickerloom.sources.tables import read_table
 
 
 def approx_oversold_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles of the oversold rows in one pass, to a ten-thousandth of the rows."""
+    """Estimate the quartiles of the oversold rows in one pass, to a thousandth of the rows."""
     oversold = stored_rsi_panel(spark, data_dir).where(is_oversold())
     values = distribution.stack_values(oversold, ["fwd_ret_1d", "ret_1d", "rsi"])
     return distribution.estimate_percentiles(values, "value", (25, 50, 75), ["column_name"])

@@ -29,8 +29,8 @@ def write_report(
     With a `recipe`, tables that were finished from the same one are kept.
     """
     curve = output.save("growth_curve", performance.with_growth(daily, by), recipe)
-    return Report(
-        curve,
-        output.save("calendar_returns", performance.yearly_returns(curve, by), recipe),
-        output.save("metrics", performance.metrics(curve, by, base), recipe),
-    )
+    summaries = {
+        "calendar_returns": performance.yearly_returns(curve, by),
+        "metrics": performance.metrics(curve, by, base),
+    }
+    return Report(curve, *output.save_all(summaries, recipe))

@@ -52,8 +52,11 @@ def strategy_performance(
     held = strategy.with_positions(stored_rsi_panel(spark, data_dir), rule, indicator)
     daily = strategy.versus_benchmark(output.save("positions", held), indicator)
     curves, years, metrics = write_report(output, daily)
-    output.save("growth_comparison", beside_benchmark(curves, ["trade_date"], growth="growth"))
-    output.save("calendar_comparison", beside_benchmark(years, ["year"], pct="return_pct"))
+    comparisons = {
+        "growth_comparison": beside_benchmark(curves, ["trade_date"], growth="growth"),
+        "calendar_comparison": beside_benchmark(years, ["year"], pct="return_pct"),
+    }
+    output.save_all(comparisons)
     return metrics.drop("years")
 
 

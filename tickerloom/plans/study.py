@@ -39,13 +39,16 @@ def signal_study(
     The panel is computed once. Stores `rsi_histogram`, `rsi_return_density`, `correlation_matrix`,
     `oversold_summary` and `bucket_returns`.
     """
-    output = OutputFolder(spark, output_dir)
     panel = materialize(stored_rsi_panel(spark, data_dir, window).drop(*DAY))
-    output.save("rsi_histogram", distribution.histogram(panel, "rsi"))
-    output.save("rsi_return_density", distribution.joint_histogram(panel, _GRID))
-    output.save("correlation_matrix", distribution.correlations(panel, _PAIR))
-    output.save("oversold_summary", distribution.describe(_oversold(panel), _DESCRIBED))
-    return output.save("bucket_returns", distribution.bucket_means(panel, bucket()))
+    tables = {
+        "bucket_returns": distribution.bucket_means(panel, bucket()),
+        "rsi_histogram": distribution.histogram(panel, "rsi"),
+        "rsi_return_density": distribution.joint_histogram(panel, _GRID),
+        "correlation_matrix": distribution.correlations(panel, _PAIR),
+        "oversold_summary": distribution.describe(_oversold(panel), _DESCRIBED),
+    }
+    bucket_returns, *_ = OutputFolder(spark, output_dir).save_all(tables)
+    return bucket_returns
 
 
 def rsi_buckets(
@@ -124,9 +127,11 @@ def momentum_quintile_returns(
     """Sort tickers daily into momentum quintiles, and measure what each quintile earns next."""
     prices = stored_prices(spark, data_dir)
     panel = with_returns(align(prices), sorted({1, *lookbacks})).dropna(subset=_DAILY)
+    largest = count_tickers(prices)
+    panel = cross_section.gather_dates(panel, largest)
     momentum = stack_periods(panel, "ret", lookbacks, "lookback", keep=[*DAY, "fwd_ret_1d"])
     daily = (
-        cross_section.with_quantile(momentum, "ret", 5, count_tickers(prices), by=["lookback"])
+        cross_section.with_quantile(momentum, "ret", 5, largest, by=["lookback"])
         .groupBy("lookback", F.col("quantile").alias("quintile"), "trade_date")
         .agg(F.avg("fwd_ret_1d").alias("ret"))
     )

@@ -8,8 +8,10 @@ Nothing is overwritten or deleted. A table has one writer at a time.
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -175,6 +177,18 @@ class OutputFolder:
         table = self.table(name)
         return table.replace(rows) if recipe is None else table.reuse_or_build(recipe, lambda: rows)
 
+    def save_all(
+        self, tables: Mapping[str, DataFrame], recipe: dict | None = None
+    ) -> list[DataFrame]:
+        """Save independent tables at the same time, since one small table leaves a cluster idle."""
+        with ThreadPoolExecutor(len(tables)) as pool:
+            # Each write gets its own copy of the caller's job group and tags.
+            writes = [
+                pool.submit(inheritable_thread_target(self.spark)(self.save), name, rows, recipe)
+                for name, rows in tables.items()
+            ]
+        return [write.result() for write in writes]
+
     def save_files(self, name: str, write: Callable[[str], None]) -> str:
         """Replace an output of any format: `write` fills a new folder, whose path is returned."""
         versions = VersionedFolder(self.spark, self.path_of(name))

@@ -26,6 +26,8 @@ MAX_FILE_CELLS = 8_000_000
 # Characters that cannot stand in a header cell, and the escapes written in their place.
 _HEADER_ESCAPES = {"%": "%25", ",": "%2C", '"': "%22", "\t": "%09", "\r": "%0D", "\n": "%0A"}
 
+_MIN_SHARDS = 64
+
 _EXPORT_FILE = ["sector", "first_column", "first_line"]
 
 
@@ -87,11 +89,21 @@ def price_cells(lines: DataFrame, file: Sequence[str]) -> DataFrame:
     )
 
 
-def write_texts(texts: DataFrame, folder: str) -> None:
-    """Write each (file_id, csv_text) row as a file of its own, under `file_id=N`."""
-    width = shuffle_partitions(texts.sparkSession)
-    files = texts.select("file_id", F.regexp_replace("csv_text", r"\n\z", ""))
-    files.repartition(width, "file_id").write.partitionBy("file_id").text(folder)
+def write_cached_files(texts: DataFrame, folder: str) -> None:
+    """Write each (file_id, csv_text) row as a file of its own, under `shard=S/file_id=N`.
+
+    The shards keep any one folder small, and let Spark list the files with a task per shard.
+    """
+    n_tasks = shuffle_partitions(texts.sparkSession)
+    shard = F.pmod(F.xxhash64("file_id"), F.lit(max(n_tasks, _MIN_SHARDS))).cast("int")
+    # The writer ends every file with a line break of its own.
+    files = texts.select(shard.alias("shard"), "file_id", F.regexp_replace("csv_text", r"\n\z", ""))
+    files.repartitionById(n_tasks, "shard").write.partitionBy("shard", "file_id").text(folder)
+
+
+def read_cached_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The texts that `write_cached_files` wrote, with their `file_id`."""
+    return read_texts(spark, folder, "shard int, file_id bigint")
 
 
 def read_texts(spark: SparkSession, folder: str, partitions: str | None = None) -> DataFrame:

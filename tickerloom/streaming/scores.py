@@ -6,18 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.functions.numeric import is_finite
 from tickerloom.operators.bars import close_quotes
-from tickerloom.operators.scores import (
-    by_publication_day,
-    current_scores,
-    entry_prices,
-    tradable_quotes,
-)
+from tickerloom.operators.entry_prices import MESSAGE, entry_prices, tradable_quotes, within_reach
+from tickerloom.operators.scores import current_scores
 from tickerloom.operators.strategy import apply_rules
+from tickerloom.sources.scratch import materialize
 from tickerloom.sources.store import KeyedTable, OutputFolder
 from tickerloom.streaming.feeds import start_updates
 
-_MESSAGE = ["score_id", "ticker", "published_at"]
-
 
 def positions_table(output: OutputFolder) -> KeyedTable:
     """The target position of each rule in each ticker that its model scores."""
@@ -53,19 +48,16 @@ def follow_entry_prices(
     """
     log, entries = output.table("tradable_closes"), entries_table(output)
     quotes = tradable_quotes(close_quotes(bars))
-    usable = scores.where(is_finite("score")).select(*_MESSAGE)
+    usable = scores.where(is_finite("score")).select(*MESSAGE)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         new_quotes = batch.where("score_id IS NULL").select(*quotes.columns)
-        messages = batch.where("score_id IS NOT NULL").select(*_MESSAGE)
+        messages = batch.where("score_id IS NOT NULL").select(*MESSAGE)
         if batch_id > log.note.get("batch_id", -1):
-            log.append(new_quotes, {"batch_id": batch_id})
+            log.append(new_quotes.distinct(), {"batch_id": batch_id})
         if entries.exists:
-            days = by_publication_day(new_quotes).select("ticker", "published_on").distinct()
-            stored = entries.read().withColumn("published_on", F.col("published_at").cast("date"))
-            affected = stored.join(days, days.columns, "left_semi")
-            messages = messages.union(affected.select(*_MESSAGE))
-        entries.upsert(entry_prices(messages.distinct(), log.read()))
+            messages = messages.union(within_reach(entries.read().select(*MESSAGE), new_quotes))
+        entries.upsert(entry_prices(materialize(messages.distinct()), log.read()))
 
     both = usable.unionByName(quotes, allowMissingColumns=True)
     return start_updates(both, output, "entry_prices", update, interval)
