@@ -6,9 +6,9 @@ import importlib.util
 from pathlib import Path
 
 import duckdb
-import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from numpy.testing import assert_allclose
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.catalog import JOB_MODULES, jobs_of
@@ -146,6 +146,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert got.type == wanted.type, name
         if pa.types.is_floating(got.type):
             assert got.is_null().equals(wanted.is_null()), f"nulls of {name}"
-            np.testing.assert_allclose(got.drop_null(), wanted.drop_null(), 1e-9, 1e-11, False, name)
+            got, wanted = got.drop_null(), wanted.drop_null()
+            assert_allclose(got, wanted, rtol=1e-9, atol=1e-11, equal_nan=False, err_msg=name)
         elif not got.equals(wanted):
             assert got.to_pylist() == wanted.to_pylist(), name

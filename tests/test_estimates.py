@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day, frame, run_sql, tuples
 from tickerloom.models.bootstrap import sharpe_limits
+from tickerloom.operators.bars import DAY
 from tickerloom.operators.distribution import estimate_tickers_by_period, stratified_sample
 from tickerloom.plans import estimates
 
@@ -35,7 +36,8 @@ def test_return_tails_with_totals(spark, data_dir, panel):
     levels = [panel.assign(sector=s, year=y) for s in (sector, "(all)") for y in (year, 0)]
     groups = dict(list(pd.concat(levels).groupby(["sector", "year"]).ret_1d))
     rows = estimates.approx_return_tails(spark, data_dir).collect()
-    assert sorted(row[:3] for row in rows) == sorted((*g, p) for g in groups for p in (1, 5, 95, 99))
+    keys = [(*group, percent) for group in groups for percent in (1, 5, 95, 99)]
+    assert sorted(row[:3] for row in rows) == sorted(keys)
     for row in rows:
         assert_near_percentile(row, groups[row.sector, row.year])
 
@@ -67,14 +69,16 @@ def test_scatter_sample_resembles_each_bucket(spark, data_dir, panel):
     assert set(sample.bucket) == set(buckets.size().index)
     for number, whole in buckets:
         drawn = sample[sample.bucket == number]
-        matched = drawn.merge(whole, on=["ticker", "trade_date"], validate="one_to_one")
+        matched = drawn.merge(whole, on=DAY, suffixes=("_drawn", ""), validate="one_to_one")
         assert len(matched) == len(drawn) == min(len(whole), 1000)
-        np.testing.assert_allclose(matched.rsi_x, matched.rsi_y)
+        np.testing.assert_allclose(matched.rsi_drawn, matched.rsi)
         np.testing.assert_allclose(drawn.sample_weight, len(whole) / len(drawn))
         for name in ("rsi", "fwd_ret_1d", "trade_date"):
-            everything, chosen = np.sort(whole[name]), np.sort(matched.get(f"{name}_y", drawn[name]))
-            shares = [np.searchsorted(v, everything, "right") / len(v) for v in (everything, chosen)]
-            assert np.abs(shares[0] - shares[1]).max() <= 0.08
+            true_shares, sample_shares = (
+                np.searchsorted(np.sort(rows[name]), whole[name], "right") / len(rows)
+                for rows in (whole, matched)
+            )
+            assert np.abs(true_shares - sample_shares).max() <= 0.08
 
 
 def test_sample_depends_on_the_seed_but_not_on_partitioning(spark):

@@ -7,10 +7,20 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from tests.support import NAN, assert_same_rows, day, frame, moment, price_rows, tuples, write_tables
+from tests.support import (
+    NAN,
+    assert_same_rows,
+    day,
+    frame,
+    moment,
+    price_rows,
+    tuples,
+    write_tables,
+)
 from tickerloom.models.direction import fit_probability
 from tickerloom.models.regression import fit_per_ticker
 from tickerloom.models.styles import with_clusters
+from tickerloom.operators.bars import DAY
 from tickerloom.plans import forecasts
 from tickerloom.sources.store import OutputFolder, VersionedFolder
 
@@ -28,7 +38,7 @@ def least_squares(rows):
 
 
 def test_ticker_regressions(spark, data_dir, panel):
-    tickers = {ticker: rows for ticker, rows in panel.dropna().groupby("ticker") if len(rows) >= 100}
+    tickers = {name: rows for name, rows in panel.dropna().groupby("ticker") if len(rows) >= 100}
     fitted = forecasts.ticker_return_regressions(spark, data_dir).collect()
     assert sorted(row.ticker for row in fitted) == sorted(tickers)
     for row in fitted:
@@ -68,15 +78,17 @@ def test_walk_forward_models_see_only_earlier_years(spark, data_dir, panel):
 
 
 def test_direction_classifier_finds_the_maximum_likelihood(spark, data_dir, panel):
-    rows = panel.dropna().sort_values(["ticker", "trade_date"])
+    rows = panel.dropna().sort_values(DAY)
     training, scored = rows[rows.trade_date < "2025-01-01"], rows[rows.trade_date >= "2025-01-01"]
     x, coefficients = design(training), np.zeros(3)
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ coefficients))
-        coefficients += np.linalg.solve(x.T * (p * (1 - p)) @ x, x.T @ ((training.fwd_ret_1d > 0) - p))
-    found = forecasts.direction_classifier(spark, data_dir).orderBy("ticker", "trade_date").toArrow()
+        errors = (training.fwd_ret_1d > 0) - p
+        coefficients += np.linalg.solve(x.T * (p * (1 - p)) @ x, x.T @ errors)
+    found = forecasts.direction_classifier(spark, data_dir).orderBy(*DAY).toArrow()
     assert found["went_up"].to_pylist() == list(scored.fwd_ret_1d > 0)
-    np.testing.assert_allclose(found["prob_up"], 1 / (1 + np.exp(-design(scored) @ coefficients)), 1e-8)
+    expected = 1 / (1 + np.exp(-design(scored) @ coefficients))
+    np.testing.assert_allclose(found["prob_up"], expected, rtol=1e-8)
 
 
 @pytest.mark.parametrize("labels", [(1, 1, 1, 1), (0, 0, 1, 1)], ids=["one class", "separable"])
@@ -87,7 +99,8 @@ def test_direction_classifier_survives_without_a_finite_fit(spark, labels):
 
 
 def spread(points, labels):
-    return sum(points[labels == label].var(axis=0).sum() * (labels == label).sum() for label in set(labels))
+    groups = [points[labels == label] for label in set(labels)]
+    return sum(len(group) * group.var(axis=0).sum() for group in groups)
 
 
 def test_styles_are_settled_and_repeatable(spark, data_dir, panel):
@@ -101,16 +114,17 @@ def test_styles_are_settled_and_repeatable(spark, data_dir, panel):
     means = np.array([points[found.style_id == style].mean(axis=0) for style in range(5)])
     nearest = np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1)
     assert np.mean(nearest == found.style_id) >= 0.99
-    again = with_clusters(styles.drop("style_id").repartition(5), styles.columns[1:3], "style_id", 5)
-    assert_same_rows(again, styles)
+    shuffled = styles.drop("style_id").repartition(5)
+    assert_same_rows(with_clusters(shuffled, ["ann_return", "ann_vol"], "style_id", 5), styles)
 
 
 def test_styles_are_near_the_best_of_all_groupings(spark):
     points = np.random.default_rng(3).standard_cauchy((8, 2))
-    rows = frame(spark, "id int, x double, y double", [(n, *point) for n, point in enumerate(points)])
+    rows = frame(spark, "id int, x double, y double", zip(range(8), *points.T))
     labels = np.array(tuples(with_clusters(rows, ["x", "y"], "label", 3), "id", "label"))[:, 1]
     points /= points.std(axis=0)
-    best = min(spread(points, np.array([0, *rest])) for rest in itertools.product(range(3), repeat=7))
+    groupings = itertools.product(range(3), repeat=8)
+    best = min(spread(points, np.array(grouping)) for grouping in groupings)
     assert spread(points, labels) <= 1.05 * best
 
 
@@ -142,7 +156,8 @@ def test_boosted_trees_learn_from_known_scores_but_not_from_late_ones(spark, tmp
         for model, values, delay in (("drift", drift, 0), ("tone", tone, 1))
         for (i, t), score in np.ndenumerate(values)
     ]
-    tables = write_tables(tmp_path / "in", price_history=planted_prices(returns), model_scores=scores)
+    prices = planted_prices(returns)
+    tables = write_tables(tmp_path / "in", price_history=prices, model_scores=scores)
     output = OutputFolder(spark, str(tmp_path / "out"))
     found = forecasts.boosted_return_model(spark, tables, output.path, depths=[1, 2]).toPandas()
     planted = found[found.ticker.str.startswith("T")]
@@ -159,7 +174,8 @@ def test_boosted_trees_learn_from_known_scores_but_not_from_late_ones(spark, tmp
 def test_regimes_recover_planted_spells(spark, tmp_path):
     random = np.random.default_rng(8)
     truth = np.array([random.permutation([0, 1, 2] * 3).repeat(60) for _ in range(15)])
-    returns = random.normal(np.array([-0.015, 0, 0.015])[truth], np.array([0.02, 0.005, 0.02])[truth])
+    means, deviations = np.array([[-0.015, 0, 0.015], [0.02, 0.005, 0.02]])
+    returns = random.normal(means[truth], deviations[truth])
     tables = write_tables(tmp_path / "in", price_history=planted_prices(returns))
     output = OutputFolder(spark, str(tmp_path / "out"))
     labels = forecasts.return_regimes(spark, tables, output.path).collect()
@@ -172,6 +188,7 @@ def test_regimes_recover_planted_spells(spark, tmp_path):
     ]
     assert len(hits) == 15 * 539 and np.mean(hits) > 0.9
     assert all(1 / 3 <= row.probability <= 1 for row in labels)
-    assert sum(row.n_rows for row in output.table("signal_by_regime").read().collect()) == len(labels)
-    for number, row in enumerate(output.table("regime_model").read().orderBy("mean_move").collect()):
-        assert row.transition[number] > 0.97
+    outcomes = output.table("signal_by_regime").read().collect()
+    assert sum(row.n_rows for row in outcomes) == len(labels)
+    model = output.table("regime_model").read().orderBy("mean_move").collect()
+    assert all(row.transition[number] > 0.97 for number, row in enumerate(model))

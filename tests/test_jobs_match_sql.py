@@ -52,7 +52,8 @@ def results(request, spark):
                 session.conf.set(key, value)
         return JOBS[name](session, data_dir).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in items]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["tables"], case["plan"], case["name"]): pool.submit(
@@ -67,6 +68,7 @@ def results(request, spark):
 def test_job(request, results, tables, plan, name):
     result = results.pop((tables, plan, name)).result()
     if name in STATEMENTS:
-        assert_same_rows(result, run_sql(STATEMENTS[name], request.getfixturevalue(f"{tables}_dir")))
+        data_dir = request.getfixturevalue(f"{tables}_dir")
+        assert_same_rows(result, run_sql(STATEMENTS[name], data_dir))
     else:
         assert result.num_rows == 0

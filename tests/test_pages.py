@@ -31,7 +31,8 @@ def test_symbols_come_from_the_first_symbol_column_of_the_first_real_table(spark
         <tr><td>x</td><td>&lt;b&gt; &amp;amp;</td></tr>
         <tr><td>x</td><td>AAA</td></tr>
         </TABLE >{table("LATER")}"""
-    assert tuples(pages.listed_symbols(parse(spark, (200, page))), "row_no", "ticker", "excluded") == [
+    symbols = pages.listed_symbols(parse(spark, (200, page)))
+    assert tuples(symbols, "row_no", "ticker", "excluded") == [
         (1, "AAA", False),
         (5, "b.B", True),
         (6, "<b> &amp;", False),

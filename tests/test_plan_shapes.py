@@ -1,4 +1,4 @@
-"""Plans keep the shape that lets them grow: few shuffles, pushed filters, no products, no Python."""
+"""Plans keep a shape that can grow: few shuffles, pushed filters, no products and no Python."""
 
 import inspect
 import re
@@ -23,8 +23,10 @@ def plan_of(rows) -> str:
 
 
 def shuffle_keys(rows) -> list[str]:
-    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_of(rows))
-    return [re.sub(r"#\d+L?", "", key) for key in keys]
+    """The keys of all hash shuffles but the calendar's, which moves only distinct dates."""
+    plan = re.sub(r"#\d+L?", "", plan_of(rows))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\).*\n(.*)", plan)
+    return [key for key, child in shuffles if "keys=[trade_date], functions=[]" not in child]
 
 
 @pytest.mark.parametrize("name", LAZY_JOBS)

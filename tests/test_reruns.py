@@ -6,7 +6,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import awkward_tables
-from tests.support import arrow_table, assert_same_rows, day, moment, run_sql, statements, tuples, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    day,
+    moment,
+    run_sql,
+    statements,
+    tuples,
+    write_tables,
+)
 from tickerloom.catalog import all_jobs
 from tickerloom.operators.requests import check_requests
 from tickerloom.plans import downloads, indicators, loaders, strategy
@@ -50,14 +59,14 @@ def output(spark, tmp_path):
     return OutputFolder(spark, str(tmp_path / "out"))
 
 
-def test_loader_reuses_a_store_only_for_the_same_source_and_arguments(spark, tmp_path, output, commits):
+def test_loader_reuses_only_for_the_same_source_and_arguments(spark, tmp_path, output, commits):
     def download(close):
-        bars = [(1, ticker, day(n), "Close", close, moment(9)) for ticker in "AB" for n in (1, 2, 3)]
+        bars = [(1, ticker, day(n), "Close", close, moment(9)) for ticker in "AB" for n in range(4)]
         return write_tables(tmp_path / "in", bars=bars)
 
     def load(tickers, end):
-        dates = {"start_date": day(1), "end_date": end}
-        return tuples(loaders.recent_universe_prices(spark, tables, output.path, tickers=tickers, **dates))
+        wanted = {"tickers": tickers, "start_date": day(1), "end_date": end}
+        return tuples(loaders.recent_universe_prices(spark, tables, output.path, **wanted))
 
     tables = download(1.0)
     assert load(["A", "?"], day(2)) == [("?", day(1), None), ("A", day(1), 1.0)]
@@ -72,7 +81,8 @@ def test_loader_reuses_a_store_only_for_the_same_source_and_arguments(spark, tmp
 
 
 @pytest.mark.parametrize(
-    "arguments", [{"tickers": []}, {"tickers": "AAA"}, {"end_date": "2025-10-01"}, {"end_date": "soon"}]
+    "arguments",
+    [{"tickers": []}, {"tickers": "AAA"}, {"end_date": "2025-10-01"}, {"end_date": "soon"}],
 )
 def test_loader_rejects_bad_arguments(spark, empty_dir, arguments):
     with pytest.raises(ValueError):
@@ -103,7 +113,7 @@ def test_research_run_checks_schemas_before_any_write(spark, tmp_path, output):
     assert not Path(output.path).exists()
 
 
-def test_cache_serves_only_complete_entries_and_builds_them_once(spark, awkward_dir, output, commits):
+def test_cache_builds_once_and_serves_only_complete_entries(spark, awkward_dir, output, commits):
     commits.stop_at = "cache_entries", 1
     with pytest.raises(Stopped):
         loaders.request_cache(spark, awkward_dir, output.path)
@@ -140,19 +150,20 @@ def test_refreshing_in_steps_equals_a_full_rebuild(spark, tmp_path, output, comm
     cutoff = max(row[1] for row in tables["price_history"])
     new_dates = sorted({row[2] for row in tables["bars"] if row[2] > cutoff})
 
-    def refresh_through(last_date):
-        bars = [row for row in tables["bars"] if row[2] <= last_date]
-        pq.write_table(arrow_table("bars", bars), table_path(data_dir, "bars"))
-        return indicators.rsi_panel_refresh(spark, data_dir, output.path)
+    def refresh(bars):
+        if bars is not None:
+            pq.write_table(arrow_table("bars", bars), table_path(data_dir, "bars"))
+        added = indicators.rsi_panel_refresh(spark, data_dir, output.path)
+        assert_same_rows(added, run_sql(SQL["rsi_panel_refresh"], data_dir))
 
-    assert refresh_through(cutoff).isEmpty()
-    (original,) = output.table("rsi_panel").folders
-    refresh_through(new_dates[0])
+    # The second delivery both corrects the dates of the first and adds later ones.
+    refresh([row for row in tables["bars"][::2] if row[2] <= new_dates[5]])
+    original = output.table("rsi_panel").folders[0]
     commits.stop_at = "rsi_panel", 3
     with pytest.raises(Stopped):
-        refresh_through(new_dates[-1])
-    for _ in range(2):
-        assert_same_rows(refresh_through(new_dates[-1]), run_sql(SQL["rsi_panel_refresh"], data_dir))
+        refresh(tables["bars"])
+    refresh(None)
+    refresh(None)
     assert len(commits) == 3 and output.table("rsi_panel").folders[0] == original
     assert_same_rows(spark.read.parquet(original), run_sql(SQL["rsi_panel"], data_dir))
 

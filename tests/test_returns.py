@@ -58,7 +58,12 @@ def test_a_gap_gives_a_zero_return_and_then_a_jump(prices):
 
 @pytest.mark.parametrize(
     ("periods", "fill", "counts"),
-    [([1], True, [4, 4, 2]), ([1, 2], True, [3, 3, 1]), ([], True, [6, 6, 6]), ([1], False, [4, 2])],
+    [
+        ([1], True, [4, 4, 2]),
+        ([1, 2], True, [3, 3, 1]),
+        ([], True, [6, 6, 6]),
+        ([1], False, [4, 2]),
+    ],
 )
 def test_rows_kept_per_ticker(prices, periods, fill, counts):
     panel = returns.momentum_panel(prices, periods, fill)
@@ -104,7 +109,8 @@ def test_undefined_metrics_are_null(spark):
         ruined_early=[0.1, -1.0, 0.1],
         ruined_late=[0.1, 0.1, -1.0],
     )
-    measured = performance.metrics(frame(spark, "series string, trade_date date, ret double", series))
+    daily = frame(spark, "series string, trade_date date, ret double", series)
+    measured = performance.metrics(daily)
     assert values(measured, "cagr_pct", "series") == [0, None, None, None, -100]
     assert values(measured.where("sharpe IS NULL"), "series", "series") == ["constant", "one_date"]
 
@@ -122,8 +128,9 @@ def test_wide_layout_round_trip_keeps_gaps_and_odd_names(spark):
 def test_all_ways_to_the_daily_panel_agree_with_pandas(spark, histories, start):
     rows = price_rows(**histories, ANCHOR=[None] * 4)
     long = pd.DataFrame(rows, columns=["ticker", "trade_date", "close"]).astype({"close": float})
-    wide = long.pivot(index="trade_date", columns="ticker", values="close").replace(INF, NAN).ffill()
-    daily = wide / wide.shift().replace(0, NAN) - 1
+    wide = long.pivot(index="trade_date", columns="ticker", values="close")
+    filled = wide.replace(INF, NAN).ffill()
+    daily = filled / filled.shift().replace(0, NAN) - 1
     both = pd.DataFrame({"forward": daily.shift(-1).unstack(), "daily": daily.unstack()}).dropna()
     expected = sorted(both.reset_index().itertuples(index=False, name=None))
 

@@ -127,7 +127,7 @@ def test_risk_parity(spark, data_dir, last_year):
 
 
 @pytest.mark.parametrize("block_size", [1000, 25], ids=["in one task", "across tasks"])
-def test_risk_parity_of_a_list_with_hedges_and_more_members_than_dates(spark, configure, block_size):
+def test_risk_parity_with_hedges_and_more_members_than_dates(spark, configure, block_size):
     configure(BLOCK_SERIES.key, block_size)
     random = np.random.default_rng(4)
     market = random.standard_normal((20, 1)) * random.uniform(-1, 4, 80)

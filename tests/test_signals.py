@@ -139,7 +139,8 @@ def test_a_callers_shorter_series_is_aligned_back_by_date(daily):
 
 def test_smoothed_rsi_needs_a_full_window():
     assert callbacks.smoothed_rsi(pd.Series([0.1, -0.1]), window=3).empty
-    assert callbacks.smoothed_rsi(pd.Series([0.3, -0.1, 0.4]), 2).tolist() == pytest.approx([75, 275 / 3])
+    smoothed = callbacks.smoothed_rsi(pd.Series([0.3, -0.1, 0.4]), window=2)
+    assert smoothed.tolist() == pytest.approx([75, 275 / 3])
 
 
 def test_callers_date_functions_agree_with_the_built_in_ones(daily):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, day, frame, moment, tuples
 from tickerloom.operators import ordered
 from tickerloom.operators.entry_prices import entry_prices
-from tickerloom.operators.joins import best_as_of, fits_broadcast, join_followers
+from tickerloom.operators.joins import best_as_of, fits_broadcast, join_followers, look_up
 from tickerloom.settings import BROADCAST_BYTES
 
 
@@ -55,6 +55,16 @@ def test_followers_of_one_ticker_are_shared_among_tasks(spark, either_plan, conf
     assert busiest_share(joined) < 0.3
 
 
+def test_lookups_of_one_key_are_shared_among_tasks(spark, either_plan, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    key = "CASE WHEN id < 800 THEN 0 WHEN id < 900 THEN id % 7 END AS key"
+    rows = spark.range(1000, numPartitions=8).selectExpr(key, "id")
+    table = spark.range(5).selectExpr("id AS key", "id * 10 AS value")
+    joined = look_up(rows, table, ["key"], "left")
+    assert_same_rows(joined, rows.join(table, "key", "left"))
+    assert busiest_share(joined) < 0.3
+
+
 def test_broadcast_check_counts_bytes_not_rows(spark, configure):
     configure(BROADCAST_BYTES.key, 1000)
     assert fits_broadcast(frame(spark, "ticker string", [("A",), (None,)] * 20))

@@ -29,9 +29,10 @@ def test_import_reads_each_file_by_its_own_header_and_quarantines_bad_lines(spar
 
 def exported(spark, output_dir) -> dict[str, str]:
     (folder,) = map(Path, VersionedFolder(spark, f"{output_dir}/sector_csv").folders)
-    files = [(file.relative_to(folder).parts[0], file.read_text()) for file in folder.rglob("*.csv")]
-    assert len(dict(files)) == len(files)
-    return dict(files)
+    files = list(folder.rglob("*.csv"))
+    texts = {file.relative_to(folder).parts[0]: file.read_text() for file in files}
+    assert len(texts) == len(files)
+    return texts
 
 
 def test_export_writes_one_file_per_sector_and_replaces_the_earlier_export(spark, tmp_path):

@@ -14,6 +14,7 @@ from tickerloom.operators.calendar import align, trading_calendar
 from tickerloom.operators.returns import with_returns
 from tickerloom.operators.rsi import with_rsi
 from tickerloom.operators.scores import MODEL_NAMES, with_known_scores
+from tickerloom.threads import map_concurrently
 
 MOMENTUM_PERIODS = (1, 5, 21, 63)
 
@@ -76,12 +77,14 @@ def tune(
     training: DataFrame, validation: DataFrame, depths: Sequence[int], max_trees: int, seed: int = 0
 ) -> list[Trial]:
     """Score every depth with every number of trees, best first. Each depth is fitted only once."""
-    trials = []
-    for depth in depths:
+
+    def try_depth(depth: int) -> list[Trial]:
         model = _trees(depth, max_trees, seed).fit(_examples(training))
         errors = model.evaluateEachIteration(_examples(validation), "squared")
-        trials += [Trial(error**0.5, depth, n) for n, error in enumerate(errors, start=1)]
-    return sorted(trials)
+        return [Trial(error**0.5, depth, n) for n, error in enumerate(errors, start=1)]
+
+    by_depth = map_concurrently(training.sparkSession, try_depth, depths)
+    return sorted(trial for trials in by_depth for trial in trials)
 
 
 def fit(training: DataFrame, setting: Trial, seed: int = 0) -> PipelineModel:

@@ -59,7 +59,8 @@ def fit_probability(training: DataFrame, label: str, features: Sequence[str]) ->
             continue
         # Scaling keeps a feature with small values from being mistaken for a redundant one.
         scale = np.sqrt(np.where(hessian.diagonal() > 0, hessian.diagonal(), 1))
-        step = np.linalg.lstsq(hessian / np.outer(scale, scale), -gradient / scale, 1e-12)[0] / scale
+        inverse = np.linalg.pinv(hessian / np.outer(scale, scale), rcond=1e-12)
+        step = -(inverse @ (gradient / scale)) / scale
         coefficients, lowest = coefficients + step, loss
         if -gradient @ step < _FINAL_GAIN:
             break

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.statistics import TRADING_DAYS
 from tickerloom.models.arrays import sum_arrays
-from tickerloom.operators.joins import join_followers
+from tickerloom.operators.joins import join_followers, look_up
 from tickerloom.operators.similarity import as_matrix
 from tickerloom.settings import BLOCK_SERIES
 from tickerloom.sources.scratch import materialize
@@ -141,7 +141,7 @@ def _solve_long_lists(members: DataFrame, block_size: int) -> DataFrame:
 
     holdings = materialize(over_blocks(states, _block_holdings, "ticker string, holding double"))
     capital = holdings.groupBy(_LIST).agg(F.sum("holding").alias("capital"))
-    return holdings.join(capital, _LIST).select(
+    return look_up(holdings, capital, [_LIST]).select(
         _LIST,
         "ticker",
         (F.col("holding") / F.col("capital")).alias("weight"),
@@ -155,12 +155,12 @@ def equal_risk_weights(entries: DataFrame, vectors: DataFrame) -> DataFrame:
     A list's weights are positive and sum to 1; `portfolio_vol` is its annual volatility under them.
     """
     block_size = BLOCK_SERIES.get(entries.sparkSession)
-    eligible = entries.join(vectors, "ticker", "left_semi")
+    eligible = look_up(entries, vectors.select("ticker"), ["ticker"])
     sizes = eligible.groupBy(_LIST).agg(F.count("*").alias("n_members"))
-    sized = materialize(eligible.join(sizes, _LIST))
+    sized = materialize(look_up(eligible, sizes, [_LIST]))
     is_short = F.col("n_members") <= block_size
-    short, long = sized.where(is_short), sized.where(~is_short)
-    weights = join_followers(vectors, short).groupBy(_LIST).applyInArrow(_solve_short_list, _WEIGHTS)
+    short, long = join_followers(vectors, sized.where(is_short)), sized.where(~is_short)
+    weights = short.groupBy(_LIST).applyInArrow(_solve_short_list, _WEIGHTS)
     if long.isEmpty():
         return weights
     return weights.union(_solve_long_lists(join_followers(vectors, long), block_size))

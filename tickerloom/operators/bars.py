@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numeric import is_finite
 from tickerloom.operators import ordered
-from tickerloom.operators.joins import best_as_of
+from tickerloom.operators.joins import best_as_of, look_up
 from tickerloom.sources.scratch import materialize
 
 # The fields of a bar and the columns that they become.
@@ -138,9 +138,10 @@ def with_known_close(lookups: DataFrame, bars: DataFrame, time: str) -> DataFram
     quotes = close_quotes(bars)
     newest = F.max(F.struct("trade_date", "download_id", F.col("close_price").alias("known_close")))
     fetches = quotes.groupBy("ticker", F.col("fetched_at").alias(time)).agg(newest.alias("known"))
-    largest = ordered.largest_group(quotes.select("ticker").union(lookups.select("ticker")), "ticker")
+    tickers = quotes.select("ticker").union(lookups.select("ticker"))
+    largest = ordered.largest_group(tickers, "ticker")
     known = best_as_of(lookups, fetches, ["ticker"], time, "known", largest)
     known = materialize(known.select(*lookups.columns, "known.*"))
-    final = current_closes(bars).join(known, DAY, "left_semi")
-    final = final.select(*DAY, F.col("close_price").alias("final_close"))
-    return known.join(final, DAY, "left").select(*known.columns, "final_close")
+    final = current_closes(bars).join(known.select(*DAY).distinct(), DAY, "left_semi")
+    final = materialize(final.select(*DAY, F.col("close_price").alias("final_close")))
+    return look_up(known, final, DAY, "left").select(*known.columns, "final_close")

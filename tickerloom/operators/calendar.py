@@ -23,7 +23,8 @@ MIN_OBSERVATIONS = 100
 
 def trading_calendar(dated: DataFrame) -> DataFrame:
     """The distinct `trade_date` values, each with its `date_no` from 1 and the total `n_dates`."""
-    dates = dated.agg(F.sort_array(F.collect_set("trade_date")).alias("dates"))
+    distinct = dated.select("trade_date").distinct()
+    dates = distinct.agg(F.sort_array(F.collect_list("trade_date")).alias("dates"))
     checked = F.when(F.size("dates") <= MAX_CALENDAR_DATES, F.col("dates")).otherwise(
         F.raise_error(f"the calendar has more than {MAX_CALENDAR_DATES} dates")
     )

@@ -4,20 +4,22 @@ and beyond", 2014). Chains shrink geometrically, and no node's neighbours are ev
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.joins import look_up
 from tickerloom.sources.scratch import materialize
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to the least node that it knows."""
     least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return links.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    known = look_up(links, least, ["root"], "left")
+    return known.selectExpr("node", "coalesce(least, root) AS root").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
-    moved = links.join(least, "node").selectExpr("IF(root = least, node, root) AS node", "least AS root")
-    return moved.distinct()
+    known = look_up(links, least, ["node"])
+    return known.selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct()
 
 
 def _is_settled(links: DataFrame) -> bool:
@@ -38,11 +40,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _is_settled(stars):
-        stars = materialize(_small_star(_large_star(stars)))
+        stars = materialize(_small_star(materialize(_large_star(stars))))
     sizes = stars.groupBy("root").agg((F.count("*") + 1).alias("size"))
-    return (
-        nodes.join(stars, "node", "left")
-        .select("node", F.coalesce("root", "node").alias("root"))
-        .join(sizes, "root", "left")
-        .select("node", "root", F.coalesce("size", F.lit(1)).alias("size"))
-    )
+    rooted = nodes.join(stars, "node", "left").selectExpr("node", "coalesce(root, node) AS root")
+    sized = look_up(rooted, sizes, ["root"], "left")
+    return sized.selectExpr("node", "root", "coalesce(size, 1) AS size")

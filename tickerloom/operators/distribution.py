@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions import statistics as stats
 from tickerloom.operators import ordered
+from tickerloom.operators.joins import look_up
 
 BINS = 50
 
@@ -191,9 +192,9 @@ def estimate_tickers_by_period(dated: DataFrame) -> DataFrame:
         F.hll_sketch_agg(F.xxhash64("ticker"), _DISTINCT_PRECISION).alias("sketch"),
     )
     day = F.col("trade_date").cast("string")
-    labels = F.array(day, F.substring_index(day, "-", 2), F.substring_index(day, "-", 1), F.lit("all"))
+    month, year = F.substring_index(day, "-", 2), F.substring_index(day, "-", 1)
     return (
-        days.withColumn("period_label", F.explode(labels))
+        days.withColumn("period_label", F.explode(F.array(day, month, year, F.lit("all"))))
         .groupBy("period_label")
         .agg(
             F.sum("n_rows").alias("n_rows"),
@@ -216,8 +217,8 @@ def stratified_sample(
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / 2.0**53
     lowest_first = Window.partitionBy(stratum).orderBy("_draw", *key)
     return (
-        rows.withColumn("_draw", draw)
-        .join(sizes, stratum)
+        look_up(rows, sizes, [stratum])
+        .withColumn("_draw", draw)
         .where(F.col("_draw") * F.col("_n_rows") < contenders)
         .withColumn("_place", F.row_number().over(lowest_first))
         .where(F.col("_place") <= size)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tickerloom.operators import ordered
 from tickerloom.settings import BROADCAST_BYTES, GROUP_ROWS
 
-# A ticker outside the most followed 10,000 holds under a ten-thousandth of the followers.
-_MAX_SPLIT_TICKERS = 10_000
+# A key outside the 10,000 most frequent holds under a ten-thousandth of the rows, and stays whole.
+_MAX_SHARDED_KEYS = 10_000
 
 # The order of magnitude of rows that one follower draws from a ticker's history.
 _ROWS_PER_FOLLOWER = 1_000
@@ -24,48 +24,61 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(width)).first()[0] or 0) <= BROADCAST_BYTES.get(rows.sparkSession)
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan of a few well-compressed files before costly per-row work.
+def _join_in_shards(
+    many: DataFrame, few: DataFrame, key: Sequence[str], per_shard: int, how: str
+) -> DataFrame:
+    """Cut each frequent key of `many` into shards, and copy its rows of `few` into every shard."""
+    key = list(key)
+    frequent = F.broadcast(
+        many.groupBy(*key)
+        .agg(F.ceil(F.count("*") / per_shard).alias("_shards"))
+        .where(F.col("_shards") > 1)
+        .orderBy(F.desc("_shards"), *key)
+        .limit(_MAX_SHARDED_KEYS)
+    )
+    shards = F.coalesce("_shards", F.lit(1))
+    split = many.join(frequent, key, "left").select(
+        *many.columns, F.pmod(F.xxhash64(*many.columns), shards).alias("_shard")
+    )
+    copies = few.join(frequent, key, "left").select(
+        *few.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
+    )
+    return split.join(copies.hint("merge"), [*key, "_shard"], how).drop("_shard")
+
 
-    A scan that already has a partition for each core is returned as it is.
+def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join distinct rows, of which any share may have one key, with a table of one row per key.
+
+    Adaptive execution does not split a skewed join whose other side is an aggregate, which such a
+    table usually is. So the table is broadcast if it fits, and frequent keys are sharded if not.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(key), how)
+    return _join_in_shards(rows, table, key, GROUP_ROWS.get(rows.sparkSession), how)
 
 
 def join_followers(
-    series: DataFrame, followers: DataFrame, spread_by: str | None = None
+    series: DataFrame,
+    followers: DataFrame,
+    key: Sequence[str] = ("ticker",),
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Give each follower of a ticker (a list entry, request or index member) that ticker's rows.
 
-    `series` has a bounded number of rows per ticker, but one ticker may have most followers, and
-    adaptive execution cannot see that skew because it lies in the join's output.
+    `series` has a bounded number of rows per key, but one key may have most followers, and adaptive
+    execution cannot see that skew because it lies in the join's output.
 
-    Followers that fit are broadcast. Dealing the series out by its `spread_by` column first shares
-    a popular ticker among all tasks, and lets an aggregation by that column finish in place.
-    Otherwise each popular ticker's followers are cut into shards with a copy of the series each.
+    Followers that fit are broadcast. Dealing the followed series out by their `spread_by` column
+    first shares a popular one among all tasks, and lets an aggregation by that column finish in
+    place. More followers than that are sharded.
     """
-    if fits_broadcast(followers):
-        if spread_by is not None:
-            series = series.repartition(spread_by).sortWithinPartitions(spread_by)
-        return series.join(F.broadcast(followers), "ticker")
-
-    per_shard = max(1, GROUP_ROWS.get(series.sparkSession) // _ROWS_PER_FOLLOWER)
-    popular = F.broadcast(
-        followers.groupBy("ticker")
-        .agg(F.ceil(F.count("*") / per_shard).alias("_shards"))
-        .where(F.col("_shards") > 1)
-        .orderBy(F.desc("_shards"), "ticker")
-        .limit(_MAX_SPLIT_TICKERS)
-    )
-    shards = F.coalesce("_shards", F.lit(1))
-    split = followers.join(popular, "ticker", "left").select(
-        *followers.columns, F.pmod(F.xxhash64(*followers.columns), shards).alias("_shard")
-    )
-    copies = series.join(popular, "ticker", "left").select(
-        *series.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
-    )
-    return copies.join(split.hint("merge"), ["ticker", "_shard"]).drop("_shard")
+    if not fits_broadcast(followers):
+        per_shard = max(1, GROUP_ROWS.get(series.sparkSession) // _ROWS_PER_FOLLOWER)
+        return _join_in_shards(followers, series, key, per_shard, "inner")
+    if spread_by is not None:
+        followed = series.join(F.broadcast(followers), list(key), "left_semi")
+        series = followed.repartition(spread_by).sortWithinPartitions(spread_by)
+    return F.broadcast(followers).join(series, list(key))
 
 
 def best_as_of(

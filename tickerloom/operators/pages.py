@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions import html
 from tickerloom.operators import ordered
+from tickerloom.operators.parsing import with_columns_once
 
 SYMBOL_HEADER = "Symbol"
 
@@ -22,11 +23,6 @@ def investable(symbols: Column | str) -> Column:
     return F.filter(symbols, lambda symbol: ~is_excluded(symbol))
 
 
-def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    # Filters are not pushed through a generator, so they cannot make Spark parse a page again.
-    return rows.withColumn(name, F.explode_outer(F.array(value)))
-
-
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Reduce each page, of a batch or a stream, to its symbols and a `verdict`.
 
@@ -40,11 +36,11 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         F.slice("rows", 2, F.size("rows")),
         lambda row: html.cell_text(F.get(html.row_cells(row), F.col("symbol_index"))),
     )
-    parsed = _evaluated_once(pages, "markup", html.first_table(answered))
-    parsed = _evaluated_once(parsed, "rows", html.table_rows(F.col("markup")))
-    parsed = _evaluated_once(parsed, "symbol_index", index)
-    parsed = _evaluated_once(
-        parsed, "cells", F.when(F.col("symbol_index") >= 0, cells).otherwise(F.array())
+    parsed = with_columns_once(pages, markup=html.first_table(answered))
+    parsed = with_columns_once(parsed, rows=html.table_rows(F.col("markup")))
+    parsed = with_columns_once(parsed, symbol_index=index)
+    parsed = with_columns_once(
+        parsed, cells=F.when(F.col("symbol_index") >= 0, cells).otherwise(F.array())
     )
     verdict = """
         CASE WHEN http_status IS NULL THEN 'no_response'
@@ -127,7 +123,8 @@ def membership_spells(pages: DataFrame, largest: int) -> DataFrame:
         )
 
     now, earlier = F.col("symbols"), F.coalesce("listed_before", F.array())
-    joined, left = moves(F.array_except(now, earlier), True), moves(F.array_except(earlier, now), False)
+    joined = moves(F.array_except(now, earlier), joins=True)
+    left = moves(F.array_except(earlier, now), joins=False)
     changes = numbered.select(
         "index_code", "page_id", "fetched_at", "page_no", "n_all", F.inline(F.concat(joined, left))
     )

@@ -65,7 +65,7 @@ def requested_rows(daily: DataFrame, requests: DataFrame, owner: str) -> DataFra
 
 
 def _slots(found: DataFrame, lists: DataFrame, owner: str) -> DataFrame:
-    """Per list and date with any found row, `slots` of (ticker, close_price) for all its tickers."""
+    """Per list and date with a found row, `slots` of (ticker, close_price) for all its tickers."""
     present = found.groupBy(owner, "trade_date").agg(
         F.collect_list(F.struct("ticker", "close_price")).alias("present")
     )

@@ -38,7 +38,9 @@ def with_returns(
     check_periods(periods)
     check_periods(horizons)
     history = by_date(*series)
-    ahead = {f"fwd_ret_{n}d": simple_return(F.lead(price, n).over(history), price) for n in horizons}
+    ahead = {
+        f"fwd_ret_{n}d": simple_return(F.lead(price, n).over(history), price) for n in horizons
+    }
     behind = {f"ret_{n}d": simple_return(price, F.lag(price, n).over(history)) for n in periods}
     return aligned.withColumns(ahead | behind)
 
@@ -101,7 +103,10 @@ def month_end_returns(prices: DataFrame) -> DataFrame:
     priced = (
         prices.where(is_finite("close_price"))
         .groupBy("ticker", F.trunc("trade_date", "month").alias("month_start"))
-        .agg(F.count("*").alias("n_obs"), F.max_by("close_price", "trade_date").alias("month_close"))
+        .agg(
+            F.count("*").alias("n_obs"),
+            F.max_by("close_price", "trade_date").alias("month_close"),
+        )
     )
     last_month = F.coalesce(F.add_months(F.lead("month_start").over(months), -1), "month_start")
     covered = F.sequence(F.lit(0), F.months_between("last_month", "month_start").cast("int"))

@@ -70,7 +70,9 @@ def with_gain_loss(panel: DataFrame, window: int = RSI_WINDOW) -> DataFrame:
 def with_rsi_columns(panel: DataFrame, windows: Mapping[str, int]) -> DataFrame:
     """Add one named RSI column per window. All windows share the same two sorts."""
     means = {name: _rolling_mean(window) for name, window in windows.items()}
-    latest = {name: F.array(_latest(F.col(name), GAIN), _latest(F.col(name), LOSS)) for name in means}
+    latest = {
+        name: F.array(_latest(F.col(name), GAIN), _latest(F.col(name), LOSS)) for name in means
+    }
     indexes = {name: strength_index(F.col(name)[0], F.col(name)[1]) for name in means}
     moves = _with_direction(panel).withColumns(means)
     return moves.withColumns(latest).withColumns(indexes).drop("direction")
@@ -103,4 +105,5 @@ def continue_rsi(earlier: DataFrame, later: DataFrame, window: int = RSI_WINDOW)
 def current_rsi(returns: DataFrame, window: int = RSI_WINDOW) -> DataFrame:
     """Each ticker's last row, with its RSI."""
     is_last = F.lead("trade_date").over(by_date("ticker")).isNull()
-    return with_rsi(returns, window).withColumn("_is_last", is_last).where("_is_last").drop("_is_last")
+    marked = with_rsi(returns, window).withColumn("_is_last", is_last)
+    return marked.where("_is_last").drop("_is_last")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions import statistics as stats
 from tickerloom.functions.dates import date_literal
 from tickerloom.operators.calendar import last_dates, prices_since
+from tickerloom.operators.joins import look_up
 from tickerloom.operators.returns import daily_panel
 from tickerloom.settings import BLOCK_SERIES
 from tickerloom.sources.scratch import materialize
@@ -86,7 +87,7 @@ def map_tiles(
     block_size = BLOCK_SERIES.get(vectors.sparkSession)
     sizes = vectors.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
     copies = (
-        vectors.join(sizes, list(group))
+        look_up(vectors, sizes, group)
         .withColumn("block", F.pmod(F.xxhash64("ticker"), "n_blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .select(
@@ -115,7 +116,9 @@ def map_tiles(
     return copies.groupBy(*group, "low", "high").applyInArrow(compare, schema)
 
 
-def _best_per_row(names: pa.Array, peers: pa.Array, correlations: np.ndarray, count: int) -> pa.Table:
+def _best_per_row(
+    names: pa.Array, peers: pa.Array, correlations: np.ndarray, count: int
+) -> pa.Table:
     closeness = np.round(correlations, TIE_DECIMALS)
     rows, picks = np.arange(len(names)), []
     for _ in range(min(count, len(peers))):
@@ -219,10 +222,12 @@ def similar_pairs(
             }
         )
 
-    bucketed = vectors.select("*", F.posexplode(signatures("vector")).alias("band", "bucket"))
+    signed = materialize(vectors.select("ticker", "vector", signatures("vector").alias("codes")))
+    bucketed = signed.select("ticker", "vector", F.posexplode("codes").alias("band", "bucket"))
     schema = "one string, other string, correlation double"
     return (
         map_tiles(bucketed, ["band", "bucket"], strong_pairs, schema)
-        .groupBy(F.least("one", "other").alias("ticker_a"), F.greatest("one", "other").alias("ticker_b"))
+        .withColumns({"ticker_a": F.least("one", "other"), "ticker_b": F.greatest("one", "other")})
+        .groupBy("ticker_a", "ticker_b")
         .agg(F.max("correlation").alias("correlation"))
     )

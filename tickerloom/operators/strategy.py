@@ -18,7 +18,9 @@ from tickerloom.settings import shuffle_partitions
 COST_RATE = 0.001
 
 
-def with_positions(panel: DataFrame, rule: Rule = buy_oversold, indicator: str = "rsi") -> DataFrame:
+def with_positions(
+    panel: DataFrame, rule: Rule = buy_oversold, indicator: str = "rsi"
+) -> DataFrame:
     """Add the rule's `position`, flat where it gives null, and the `strategy_ret` that it earns."""
     position = F.coalesce(rule(F.col(indicator)).cast("double"), F.lit(0.0))
     # Adding zero turns the -0.0 of a flat position on a falling day into 0.0.
@@ -39,7 +41,8 @@ def with_rule_verdict(rules: DataFrame, indicators: DataFrame) -> DataFrame:
         .when(is_finite("weight"), None)
         .otherwise("invalid_weight")
     )
-    return rules.join(known, "indicator_name", "left").select(*rules.columns, reason.alias("reason"))
+    matched = rules.join(known, "indicator_name", "left")
+    return matched.select(*rules.columns, reason.alias("reason"))
 
 
 def apply_rules(readings: DataFrame, rules: DataFrame) -> DataFrame:
@@ -86,7 +89,7 @@ def evaluate_rules(panel: DataFrame, readings: DataFrame, rules: DataFrame) -> D
         .withColumn("n_days", dates.agg(F.count("*")).scalar())
     )
     mean = F.expr("busy_mean * n_busy / n_days")
-    squares = F.expr("n_busy * (busy_variance + busy_mean * busy_mean * (n_days - n_busy) / n_days)")
+    squares = F.expr("n_busy * (busy_variance + pow(busy_mean, 2) * (n_days - n_busy) / n_days)")
     deviation = F.sqrt(F.try_divide(squares, F.col("n_days") - 1))
     return rules.join(active, "rule_id", "left").select(
         "rule_id",
@@ -170,9 +173,10 @@ def net_of_costs(panel: DataFrame, is_long: Column, cost_rate: float = COST_RATE
 
 
 def follow_last_years_best(yearly: DataFrame, choice: str) -> DataFrame:
-    """For each year, the `choice` that did best the year before (the lowest on ties), and its result.
+    """For each year, the `choice` that did best the year before, and how it did this year.
 
-    `yearly` has one `return_pct` per year for each of a short list of choices.
+    `yearly` has one `return_pct` per year for each of a short list of choices. The lowest choice
+    wins a tie.
     """
     years = Window.partitionBy(choice).orderBy("year")
     is_next_year = F.lag("year").over(years) == F.col("year") - 1

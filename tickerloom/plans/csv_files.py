@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators.bars import DAY
-from tickerloom.operators.joins import use_all_cores, with_sector
+from tickerloom.operators.joins import with_sector
 from tickerloom.operators.merging import consolidate_files
+from tickerloom.operators.parsing import use_all_cores
 from tickerloom.operators.performance import equal_weight_returns
 from tickerloom.operators.returns import matrix_panel
 from tickerloom.plans.inputs import stored_prices

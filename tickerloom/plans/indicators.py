@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.functions.dates import date_literal
 from tickerloom.operators import rsi as strength
 from tickerloom.operators.bars import DAY, current_closes
 from tickerloom.operators.calendar import last_dates, prices_since
@@ -13,6 +14,7 @@ from tickerloom.operators.returns import daily_panel
 from tickerloom.operators.rsi import RSI_WINDOW
 from tickerloom.plans.inputs import stored_panel, stored_prices, stored_rsi_panel
 from tickerloom.plans.reports import write_report
+from tickerloom.sources.scratch import materialize
 from tickerloom.sources.store import OutputFolder
 from tickerloom.sources.tables import fingerprint, read_table
 
@@ -35,29 +37,27 @@ def rsi_panel_refresh(
 ) -> DataFrame:
     """Extend the stored `rsi_panel` with closes dated after the price history's last date.
 
-    The panel of the price history alone is stored first, unless it is there already. New rows are
-    then computed from each ticker's last prices, gains and losses, and appended; they equal those
-    of a full rebuild. The table records how far it has come, so no run adds a row twice. Returns
-    the rows from the history's last date on.
+    The panel of the price history alone is stored first, unless it is there already, and is never
+    rewritten. The rows from the history's last date on, which are returned, are computed from each
+    ticker's last prices, gains and losses and equal those of a full rebuild. They take the place of
+    an earlier refresh's rows, so corrected closes count and no row is added twice.
     """
     history = stored_prices(spark, data_dir)
     table = OutputFolder(spark, output_dir).table("rsi_panel")
     base = {"source": fingerprint(spark, data_dir, "price_history"), "window": window}
     if table.note.get("base") != base:
-        dates = [str(day) for day in last_dates(history, 2)]
-        note = {"base": base, "cutoff": max(dates, default=str(dt.date.min)), "last_dates": dates}
-        table.replace(stored_rsi_panel(spark, data_dir, window), note)
-
-    cutoff, done = table.note["cutoff"], table.note["last_dates"]
-    date = F.col("trade_date")
-    closes = current_closes(read_table(spark, data_dir, "bars").where(date > cutoff))
-    reached = sorted({*done, *map(str, last_dates(closes, 2))})[-2:]
-    if reached[-1:] != done[-1:]:
-        prices = history.union(closes.select(*history.columns))
-        # The last date seen had no forward return yet, so the new rows begin with it.
-        recent = prices_since(prices, done[0]) if done else prices
-        added = strength.continue_rsi(table.read(), daily_panel(recent), window)
-        table.append(added, table.note | {"last_dates": reached})
+        table.replace(stored_rsi_panel(spark, data_dir, window), {"base": base})
+
+    # The history's last date has no forward return yet, so the new rows begin with it.
+    dates = last_dates(history, 2) or [dt.date.min]
+    date, cutoff = F.col("trade_date"), date_literal(dates[-1])
+    refreshed = {"base": base, "bars": fingerprint(spark, data_dir, "bars")}
+    if table.note != refreshed:
+        closes = current_closes(read_table(spark, data_dir, "bars").where(date > cutoff))
+        recent = materialize(prices_since(history, dates[0]).union(closes.select(*history.columns)))
+        earlier = table.read().where(date < cutoff)
+        added = strength.continue_rsi(earlier, daily_panel(recent), window)
+        table.replace_additions(added, refreshed)
     return table.read().where(date >= cutoff)
 
 

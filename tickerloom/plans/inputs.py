@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.operators.joins import use_all_cores
 from tickerloom.operators.pages import parse_pages
+from tickerloom.operators.parsing import use_all_cores
 from tickerloom.operators.returns import daily_panel
 from tickerloom.operators.rsi import RSI_WINDOW, with_rsi
 from tickerloom.operators.strategy import versus_benchmark, with_positions

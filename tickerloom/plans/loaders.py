@@ -127,7 +127,7 @@ def request_cache(spark: SparkSession, data_dir: str, output_dir: str | None = N
     keyed = cache.with_keys(requests.check_requests(read_table(spark, data_dir, "price_requests")))
     build_no = cache.fill(keyed, current_closes(read_table(spark, data_dir, "bars")))
     is_builder = F.expr("request_id = served_by") & (F.col("build_no") == F.lit(build_no))
-    served = keyed.join(cache.entries(), "entry_key").select(
+    served = cache.entries_for(keyed).select(
         "request_id",
         F.when(is_builder, "built").otherwise("reused").alias("outcome"),
         "served_by",

@@ -30,7 +30,7 @@ def write_report(
     """
     curve = output.save("growth_curve", performance.with_growth(daily, by), recipe)
     summaries = {
-        "calendar_returns": performance.yearly_returns(curve, by),
-        "metrics": performance.metrics(curve, by, base),
+        "calendar_returns": lambda: performance.yearly_returns(curve, by),
+        "metrics": lambda: performance.metrics(curve, by, base),
     }
     return Report(curve, *output.save_all(summaries, recipe))

@@ -53,8 +53,8 @@ def strategy_performance(
     daily = strategy.versus_benchmark(output.save("positions", held), indicator)
     curves, years, metrics = write_report(output, daily)
     comparisons = {
-        "growth_comparison": beside_benchmark(curves, ["trade_date"], growth="growth"),
-        "calendar_comparison": beside_benchmark(years, ["year"], pct="return_pct"),
+        "growth_comparison": lambda: beside_benchmark(curves, ["trade_date"], growth="growth"),
+        "calendar_comparison": lambda: beside_benchmark(years, ["year"], pct="return_pct"),
     }
     output.save_all(comparisons)
     return metrics.drop("years")

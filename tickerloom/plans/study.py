@@ -41,11 +41,11 @@ def signal_study(
     """
     panel = materialize(stored_rsi_panel(spark, data_dir, window).drop(*DAY))
     tables = {
-        "bucket_returns": distribution.bucket_means(panel, bucket()),
-        "rsi_histogram": distribution.histogram(panel, "rsi"),
-        "rsi_return_density": distribution.joint_histogram(panel, _GRID),
-        "correlation_matrix": distribution.correlations(panel, _PAIR),
-        "oversold_summary": distribution.describe(_oversold(panel), _DESCRIBED),
+        "bucket_returns": lambda: distribution.bucket_means(panel, bucket()),
+        "rsi_histogram": lambda: distribution.histogram(panel, "rsi"),
+        "rsi_return_density": lambda: distribution.joint_histogram(panel, _GRID),
+        "correlation_matrix": lambda: distribution.correlations(panel, _PAIR),
+        "oversold_summary": lambda: distribution.describe(_oversold(panel), _DESCRIBED),
     }
     bucket_returns, *_ = OutputFolder(spark, output_dir).save_all(tables)
     return bucket_returns

@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     # A ticker's history has more rows than the default of 4,096, beyond which every window
     # partition allocates a spillable sorter of its own.
     "spark.sql.windowExec.buffer.in.memory.threshold": "32768",
+    # Prices compress so well that a few megabytes are already worth splitting among tasks.
+    "spark.sql.files.openCostInBytes": "256k",
     # Sketches are kept per date; the default of 128 groups would turn them into a full sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Recording a Python call site for each expression costs more than building the expression.

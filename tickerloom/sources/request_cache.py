@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.bars import DAY
+from tickerloom.operators.joins import join_followers, look_up
 from tickerloom.operators.requests import requested_rows
 from tickerloom.sources.scratch import materialize
 from tickerloom.sources.store import OutputFolder
@@ -54,12 +55,15 @@ class RequestCache:
         )
         return build_no
 
-    def entries(self) -> DataFrame:
-        """The complete entries, each with the request it was built for and its number of closes."""
-        return self._entries.read().select("entry_key", "served_by", "n_closes", "build_no")
+    def entries_for(self, keyed: DataFrame) -> DataFrame:
+        """Each request that has a complete entry, with the request that the entry was built for."""
+        accepted = keyed.select("request_id", "entry_key").dropna()
+        entries = self._entries.read().select("entry_key", "served_by", "n_closes", "build_no")
+        return look_up(accepted, entries, ["entry_key"])
 
     def closes_for(self, keyed: DataFrame) -> DataFrame:
         """The cached closes of each request that has a complete entry."""
-        served = keyed.select("request_id", "entry_key").join(self.entries(), "entry_key")
-        found = served.join(self._closes.read(), ["build_no", "served_by"])
+        entry = ["build_no", "served_by"]
+        served = self.entries_for(keyed).select("request_id", *entry)
+        found = join_followers(self._closes.read(), served, entry, spread_by="trade_date")
         return found.select("request_id", *DAY, "close_price")

@@ -9,15 +9,14 @@ import json
 import posixpath
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom.sources import files
 from tickerloom.sources.scratch import scratch_folder
+from tickerloom.threads import map_concurrently
 
 # A table that is appended to is rewritten into fewer folders when it has more than this many.
 MAX_FOLDERS = 16
@@ -99,6 +98,11 @@ class StoredTable(VersionedFolder):
         self.commit(folders, note, schema=rows.schema.jsonValue())
         return self.read()
 
+    def replace_additions(self, rows: DataFrame, note: dict | None = None) -> DataFrame:
+        """Keep the files of the last `replace`, and put the rows in place of all added since."""
+        self.commit([self.folders[0], self._write(rows)], note, schema=rows.schema.jsonValue())
+        return self.read()
+
     def reuse_or_build(self, recipe: dict, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table if it was finished from the same recipe, else a newly built one."""
         recipe = json.loads(json.dumps(recipe, default=str))
@@ -178,16 +182,12 @@ class OutputFolder:
         return table.replace(rows) if recipe is None else table.reuse_or_build(recipe, lambda: rows)
 
     def save_all(
-        self, tables: Mapping[str, DataFrame], recipe: dict | None = None
+        self, builders: Mapping[str, Callable[[], DataFrame]], recipe: dict | None = None
     ) -> list[DataFrame]:
-        """Save independent tables at the same time, since one small table leaves a cluster idle."""
-        with ThreadPoolExecutor(len(tables)) as pool:
-            # Each write gets its own copy of the caller's job group and tags.
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(self.save), name, rows, recipe)
-                for name, rows in tables.items()
-            ]
-        return [write.result() for write in writes]
+        """Build and save independent tables at the same time."""
+        return map_concurrently(
+            self.spark, lambda name: self.save(name, builders[name](), recipe), list(builders)
+        )
 
     def save_files(self, name: str, write: Callable[[str], None]) -> str:
         """Replace an output of any format: `write` fills a new folder, whose path is returned."""

@@ -14,6 +14,7 @@ from tickerloom.functions.dates import parse_date
 from tickerloom.functions.numeric import parse_number
 from tickerloom.operators import ordered
 from tickerloom.operators.calendar import align, trading_calendar
+from tickerloom.operators.parsing import with_columns_once
 from tickerloom.settings import shuffle_partitions
 from tickerloom.sources.files import any_match
 from tickerloom.sources.scratch import materialize
@@ -38,19 +39,17 @@ def split_lines(texts: DataFrame, file: Sequence[str]) -> DataFrame:
     """
     lines = F.split(F.regexp_replace("csv_text", r"\r?\n\z", ""), r"\r?\n")
     numbered = (
-        texts.select(*file, lines.alias("lines"))
-        .select("*", F.explode(F.array(F.split(F.get("lines", 0), ","))).alias("header"))
+        with_columns_once(texts.select(*file, lines.alias("lines")), header=F.get("lines", 0))
         .select(*file, "header", F.posexplode("lines").alias("line_no", "line"))
         .where(F.col("line_no") > 0)
         .withColumn("trade_date", parse_date(F.substring_index("line", ",", 1)))
     )
-    reason = """
-        CASE WHEN line = '' THEN 'blank'
-             WHEN trade_date IS NULL THEN 'invalid_date'
-             WHEN octet_length(line) - octet_length(replace(line, ',')) >= size(header)
-                 THEN 'surplus_cells'
-        END"""
-    return numbered.withColumn("reason", F.expr(reason))
+    reason = (
+        F.when(F.col("line") == "", "blank")
+        .when(F.col("trade_date").isNull(), "invalid_date")
+        .when(F.size(F.split("line", ",")) > F.size(F.split("header", ",")), "surplus_cells")
+    )
+    return numbered.withColumn("reason", reason)
 
 
 def bad_lines(lines: DataFrame, file: Sequence[str]) -> DataFrame:
@@ -71,11 +70,12 @@ def price_cells(lines: DataFrame, file: Sequence[str]) -> DataFrame:
         .repartition(shuffle_partitions(lines.sparkSession), *file, "trade_date")
         .select(*file, "trade_date", "last.*")
     )
-    repeats = F.size(F.array_distinct("header")) < F.size("header")
-    later_names = F.slice("header", F.col("column_no") + 2, F.size("header"))
+    names = F.split("header", ",")
+    repeats = F.size(F.array_distinct(names)) < F.size(names)
+    later_names = F.slice("names", F.col("column_no") + 2, F.size("names"))
     return (
-        last.select("*", F.inline(F.array(F.struct(F.split("line", ","), repeats))).alias("cells", "repeats"))
-        .select("*", F.posexplode("header").alias("column_no", "ticker"))
+        with_columns_once(last, names=names, repeats=repeats, cells=F.split("line", ","))
+        .select("*", F.posexplode("names").alias("column_no", "ticker"))
         .where(F.col("column_no") > 0)
         .where(~(F.col("repeats") & F.array_contains(later_names, F.col("ticker"))))
         .select(

@@ -36,7 +36,8 @@ def replay(
     copy = VersionedFolder(spark, output.path_of(f"feed_{table}"))
     if not copy.exists:
         rows, folder = read_table(spark, data_dir, table), copy.new_folder()
-        file_rows = min(math.ceil(rows.count() / batches), _MAX_FILE_ROWS)
+        n_tasks = batches * spark.sparkContext.defaultParallelism
+        file_rows = min(math.ceil(rows.count() / n_tasks), _MAX_FILE_ROWS)
         rows.write.option("maxRecordsPerFile", file_rows).parquet(folder)
         n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
         copy.commit([folder], {"source": source, "n_files": n_files})
