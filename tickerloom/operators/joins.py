@@ -74,11 +74,12 @@ def join_followers(
     """
     if not fits_broadcast(followers):
         per_shard = max(1, GROUP_ROWS.get(series.sparkSession) // _ROWS_PER_FOLLOWER)
-        return _join_in_shards(followers, series, key, per_shard, "inner")
+        columns = dict.fromkeys([*key, *series.columns, *followers.columns])
+        return _join_in_shards(followers, series, key, per_shard, "inner").select(*columns)
     if spread_by is not None:
         followed = series.join(F.broadcast(followers), list(key), "left_semi")
         series = followed.repartition(spread_by).sortWithinPartitions(spread_by)
-    return F.broadcast(followers).join(series, list(key))
+    return series.join(F.broadcast(followers), list(key))
 
 
 def best_as_of(
