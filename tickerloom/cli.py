@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 
 from tickerloom.catalog import JOB_MODULES, all_jobs, jobs_of
@@ -69,6 +70,8 @@ def _run(given: argparse.Namespace) -> None:
     job, options = all_jobs()[given.job], dict(given.set)
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = given.output
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tickerloom").setLevel(logging.INFO)
     spark = build_session(given.master)
     result = job(spark, given.data, **options)
     if given.output:

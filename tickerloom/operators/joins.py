@@ -57,6 +57,11 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "i
     return _join_in_shards(rows, table, key, GROUP_ROWS.get(rows.sparkSession), how)
 
 
+def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the distinct `keys`, without a shuffle if these are few."""
+    return look_up(rows, keys, keys.columns, "left_semi").select(*rows.columns)
+
+
 def join_followers(
     series: DataFrame,
     followers: DataFrame,

@@ -13,6 +13,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Sketches are kept per date; the default of 128 groups would turn them into a full sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # Most jobs share stages. These let them also share the compiled, warmed-up code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a Python call site for each expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

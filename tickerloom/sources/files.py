@@ -1,6 +1,7 @@
 """Small file operations through Hadoop, so that every path may be local, HDFS or object storage."""
 
 import posixpath
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,10 +21,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a glob pattern."""
-    system, location = _locate(spark, pattern)
-    return bool(system.globStatus(location))
+def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The path of the folder's last entry, in name order, that matches a glob pattern."""
+    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    system, location = _locate(spark, posixpath.join(literal_folder, pattern))
+    found = system.globStatus(location)
+    return posixpath.join(folder, found[len(found) - 1].getPath().getName()) if found else None
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -6,6 +6,7 @@ Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
 import json
+import logging
 import posixpath
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -18,6 +19,8 @@ from tickerloom.sources import files
 from tickerloom.sources.scratch import scratch_folder
 from tickerloom.threads import map_concurrently
 
+_log = logging.getLogger(__name__)
+
 # A table that is appended to is rewritten into fewer folders when it has more than this many.
 MAX_FOLDERS = 16
 
@@ -28,11 +31,10 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._log = posixpath.join(path, "_commits")
+        self._commits = posixpath.join(path, "_commits")
         self._commit = {"version": 0, "folders": [], "note": {}}
-        names = [name for name in files.list_names(spark, self._log) if name.endswith(".json")]
-        if names:
-            self._commit = json.loads(files.read_text(spark, posixpath.join(self._log, names[-1])))
+        if newest := files.last_match(spark, self._commits, "*.json"):
+            self._commit = json.loads(files.read_text(spark, newest))
 
     @property
     def version(self) -> int:
@@ -71,9 +73,10 @@ class VersionedFolder:
             "note": note or {},
             **details,
         }
-        path = posixpath.join(self._log, f"{commit['version']:012d}.json")
+        path = posixpath.join(self._commits, f"{commit['version']:012d}.json")
         files.publish_text(self.spark, path, json.dumps(commit))
         self._commit = commit
+        _log.info("Stored version %d of %s", self.version, self.path)
 
 
 class StoredTable(VersionedFolder):
@@ -107,6 +110,7 @@ class StoredTable(VersionedFolder):
         """The stored table if it was finished from the same recipe, else a newly built one."""
         recipe = json.loads(json.dumps(recipe, default=str))
         if self.exists and self.note == recipe:
+            _log.info("Reusing version %d of %s", self.version, self.path)
             return self.read()
         return self.replace(build(), recipe)
 
@@ -142,19 +146,28 @@ class KeyedTable(StoredTable):
         self.rank = rank or self._WRITTEN
 
     def read(self) -> DataFrame:
+        """The current row of each key."""
         return super().read().drop(self._WRITTEN)
 
+    def versions(self) -> DataFrame:
+        """The stored rows, superseded ones included, to filter before `newest` shuffles them."""
+        return super()._read(self.folders)
+
+    def newest(self, versions: DataFrame) -> DataFrame:
+        """The winning version of each key."""
+        values = [name for name in versions.columns if name not in self.key]
+        winners = [F.max_by(name, self.rank).alias(name) for name in values]
+        return versions.groupBy(*self.key).agg(*winners).select(*versions.columns)
+
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Insert or update rows, at most one per key, and return the whole table as read back."""
-        return self.append(changes.withColumn(self._WRITTEN, F.lit(self.version + 1)))
+        if self.rank == self._WRITTEN:
+            changes = changes.withColumn(self._WRITTEN, F.lit(self.version + 1))
+        return self.append(changes)
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
-        rows = super()._read(folders)
-        if len(folders) == 1:
-            return rows
-        values = [name for name in rows.columns if name not in self.key]
-        newest = [F.max_by(name, self.rank).alias(name) for name in values]
-        return rows.groupBy(*self.key).agg(*newest).select(*rows.columns)
+        versions = super()._read(folders)
+        return versions if len(folders) == 1 else self.newest(versions)
 
 
 class OutputFolder:

@@ -4,7 +4,6 @@ Spark's CSV reader applies one schema to a whole folder, but here each file has
 So files are read as text and split by expressions. The format has no quoting and no trimming.
 """
 
-import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +15,7 @@ from tickerloom.operators import ordered
 from tickerloom.operators.calendar import align, trading_calendar
 from tickerloom.operators.parsing import with_columns_once
 from tickerloom.settings import shuffle_partitions
-from tickerloom.sources.files import any_match
+from tickerloom.sources.files import last_match
 from tickerloom.sources.scratch import materialize
 
 # A sector beyond these sizes continues in further files, each complete with its own header.
@@ -112,7 +111,7 @@ def read_texts(spark: SparkSession, folder: str, partitions: str | None = None)
     `partitions` declares the columns that `name=value` folders stand for, such as "file_id bigint".
     """
     schema = "value string" if partitions is None else f"value string, {partitions}"
-    if partitions is not None and not any_match(spark, posixpath.join(folder, "*=*")):
+    if partitions is not None and last_match(spark, folder, "*=*") is None:
         # Without a single such folder, Spark would look for these columns inside the files.
         texts = spark.createDataFrame([], f"{schema}, file_path string")
     else:

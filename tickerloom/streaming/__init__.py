@@ -1,7 +1,8 @@
 """Tables that follow a feed.
 
 Each `follow_*` function starts a streaming query from any streaming DataFrame with the feed's
-schema. Each `stream_*` job in `replays` drives one of them with a stored table, as a backfill.
+schema, and needs an output folder of its own. Each `stream_*` job in `replays` feeds one of them a
+stored table, as a backfill.
 
 Corrections count however late they come, so there are no watermarks. What is one row per key lives
 in Spark's state store; history lives in Parquet tables, to which a batch adds only its changes.

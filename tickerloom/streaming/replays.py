@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.sources.store import OutputFolder
 from tickerloom.sources.tables import read_table
-from tickerloom.streaming import prices, scores, universe
+from tickerloom.streaming import activity, closes, curve, scores, universe
 from tickerloom.streaming.feeds import REPLAY_BATCHES, replay
 
 
@@ -17,8 +17,8 @@ def stream_close_upsert(
 ) -> DataFrame:
     """Keep a table of current closes up to date as downloads arrive."""
     output = OutputFolder(spark, output_dir)
-    prices.follow_closes(replay(output, data_dir, "bars", batches), output).awaitTermination()
-    return prices.closes_table(output).read()
+    closes.follow_closes(replay(output, data_dir, "bars", batches), output).awaitTermination()
+    return closes.closes_table(output).read()
 
 
 def stream_feed_activity(
@@ -26,8 +26,8 @@ def stream_feed_activity(
 ) -> DataFrame:
     """Monitor the download feed by hour: values received, repeated, missing and backdated."""
     output = OutputFolder(spark, output_dir)
-    prices.follow_activity(replay(output, data_dir, "bars", batches), output).awaitTermination()
-    return prices.activity_table(output).read()
+    activity.follow_activity(replay(output, data_dir, "bars", batches), output).awaitTermination()
+    return activity.activity_table(output).read()
 
 
 def stream_rsi_signals(
@@ -35,8 +35,8 @@ def stream_rsi_signals(
 ) -> DataFrame:
     """Keep each ticker's RSI and buy signal up to date as new and corrected closes arrive."""
     output = OutputFolder(spark, output_dir)
-    prices.follow_signals(replay(output, data_dir, "bars", batches), output).awaitTermination()
-    return prices.signals_table(output).read()
+    closes.follow_signals(replay(output, data_dir, "bars", batches), output).awaitTermination()
+    return closes.signals_table(output).read()
 
 
 def stream_benchmark_curve(
@@ -44,8 +44,8 @@ def stream_benchmark_curve(
 ) -> DataFrame:
     """Keep the benchmark's returns and growth up to date as closes arrive and are corrected."""
     output = OutputFolder(spark, output_dir)
-    prices.follow_curve(replay(output, data_dir, "bars", batches), output).awaitTermination()
-    return prices.curve_table(output).read()
+    curve.follow_curve(replay(output, data_dir, "bars", batches), output).awaitTermination()
+    return curve.current_curve(output)
 
 
 def stream_current_universe(
