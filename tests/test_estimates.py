@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day, frame, run_sql, tuples
 from tickerloom.models.bootstrap import sharpe_limits
-from tickerloom.operators.bars import DAY
+from tickerloom.operators.calendar import DAY
 from tickerloom.operators.distribution import estimate_tickers_by_period, stratified_sample
 from tickerloom.plans import estimates
 

@@ -20,7 +20,7 @@ from tests.support import (
 from tickerloom.models.direction import fit_probability
 from tickerloom.models.regression import fit_per_ticker
 from tickerloom.models.styles import with_clusters
-from tickerloom.operators.bars import DAY
+from tickerloom.operators.calendar import DAY
 from tickerloom.plans import forecasts
 from tickerloom.sources.store import OutputFolder, VersionedFolder
 

@@ -10,7 +10,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.calendar import align, trading_calendar
+from tickerloom.operators.calendar import DAY, align, trading_calendar
 from tickerloom.operators.returns import with_returns
 from tickerloom.operators.rsi import with_rsi
 from tickerloom.operators.scores import MODEL_NAMES, with_known_scores
@@ -42,8 +42,8 @@ def feature_table(prices: DataFrame, scores: DataFrame) -> DataFrame:
     """Every panel row with its target and the features that were known on its date."""
     momentum = with_returns(align(prices), MOMENTUM_PERIODS)
     panel = with_rsi(momentum.dropna(subset=["fwd_ret_1d", "ret_1d"]))
-    known = with_known_scores(panel, scores).fillna(NEUTRAL_VALUES)
-    return known.select("ticker", "trade_date", "fwd_ret_1d", *NEUTRAL_VALUES)
+    known = with_known_scores(panel, scores, {model: model for model in MODEL_NAMES})
+    return known.select(*DAY, "fwd_ret_1d", *NEUTRAL_VALUES).fillna(NEUTRAL_VALUES)
 
 
 def split_dates(features: DataFrame, held_out: float) -> tuple[dt.date, dt.date] | None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numeric import is_finite
 from tickerloom.operators import ordered
+from tickerloom.operators.calendar import DAY
 from tickerloom.operators.joins import best_as_of, look_up
 from tickerloom.sources.scratch import materialize
 
@@ -21,8 +22,6 @@ FIELD_COLUMNS = {
     "Volume": "volume",
 }
 
-DAY = ["ticker", "trade_date"]
-
 
 def holds(field: str) -> Column:
     """Whether a row is a usable value of exactly this field."""

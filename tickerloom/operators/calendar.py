@@ -14,6 +14,9 @@ from tickerloom.functions.dates import DateLike, date_literal
 from tickerloom.functions.numeric import finite_or_null, is_finite
 from tickerloom.operators.ordered import so_far
 
+# The key of prices and panels.
+DAY = ["ticker", "trade_date"]
+
 # Over 270 years of days. A longer calendar means corrupt dates and stops the job.
 MAX_CALENDAR_DATES = 100_000
 

@@ -61,6 +61,7 @@ def with_z_score(panel: DataFrame, value: str, largest: int) -> DataFrame:
         }
         described = panel.withColumns(moments)
     else:
+        # One row per calendar date, which is what allows the broadcast below.
         dates = panel.groupBy("trade_date").agg(
             F.avg(value).alias("_mean"), stats.deviation(value).alias("_deviation")
         )

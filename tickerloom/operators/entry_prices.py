@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import date_literal
-from tickerloom.operators.bars import DAY
+from tickerloom.operators.calendar import DAY
 from tickerloom.operators.joins import best_as_of
 from tickerloom.operators.ordered import largest_group
 

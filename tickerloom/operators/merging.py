@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numeric import finite_or_null, is_finite
-from tickerloom.operators.bars import DAY
+from tickerloom.operators.calendar import DAY
 
 
 def _side(prices: DataFrame, name: str) -> DataFrame:

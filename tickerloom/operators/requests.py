@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import DateLike, as_date, date_literal, parse_date
-from tickerloom.operators.bars import DAY, current_bars, current_closes
-from tickerloom.operators.calendar import align, keep_dense, trading_calendar
+from tickerloom.operators.bars import current_bars, current_closes
+from tickerloom.operators.calendar import DAY, align, keep_dense, trading_calendar
 from tickerloom.operators.joins import join_followers
 
 # The loader's default range, with the end excluded.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numeric import finite_or_null
-from tickerloom.operators.bars import DAY
+from tickerloom.operators.calendar import DAY
 
 
 def to_wide(prices: DataFrame, tickers: Sequence[str]) -> DataFrame:

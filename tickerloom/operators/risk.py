@@ -1,4 +1,4 @@
-"""Risk of single tickers: drawdowns, and rolling volatility and beta."""
+"""Risk of single tickers: price spikes, drawdowns, and rolling volatility and beta."""
 
 import math
 
@@ -11,6 +11,24 @@ from tickerloom.operators.ordered import so_far
 from tickerloom.operators.returns import by_date
 
 
+def spikes(prices: DataFrame, factor: float) -> DataFrame:
+    """Prices more than `factor` times above or below both of their positive neighbours."""
+    if factor <= 1:
+        raise ValueError(f"factor must be above 1, got {factor}")
+    history, price = by_date("ticker"), F.col("close_price")
+    neighbours = {
+        "price_before": F.lag(price).over(history),
+        "price_after": F.lead(price).over(history),
+    }
+    lower, higher = F.least(*neighbours), F.greatest(*neighbours)
+    return (
+        prices.where(is_finite(price))
+        .withColumns(neighbours)
+        .where("price_before > 0 AND price_after > 0")
+        .where((price > factor * higher) | (factor * price < lower))
+    )
+
+
 def drawdowns(prices: DataFrame) -> DataFrame:
     """One row per run of a ticker's positive prices below its highest earlier price."""
     history = by_date("ticker")
@@ -51,6 +69,7 @@ def rolling_volatility_and_beta(panel: DataFrame, window: int = TRADING_DAYS) ->
     """
     if window < 2:
         raise ValueError(f"window must be at least 2, got {window}")
+    # One row per calendar date, which is what allows the broadcast below.
     market = panel.groupBy("trade_date").agg(F.avg("ret_1d").alias("market"))
     rows = (
         panel.select("ticker", "trade_date", "ret_1d")

@@ -1,6 +1,6 @@
 """Scores of outside models: sparse, revised and published late."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,11 +60,9 @@ def scores_as_of(days: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def with_known_scores(
-    days: DataFrame, scores: DataFrame, models: Sequence[str] = MODEL_NAMES
-) -> DataFrame:
-    """Add a column per model with the score known on each date, or null. No row is lost."""
-    news = _score_news(scores.where(F.col("model_name").isin(*models)))
+def with_known_scores(days: DataFrame, scores: DataFrame, models: Mapping[str, str]) -> DataFrame:
+    """Add the score known on each date, or null. `models` maps each new column to its model."""
+    news = _score_news(scores.where(F.col("model_name").isin(*models.values())))
     timeline = days.withColumn("_is_day", F.lit(True)).unionByName(news, allowMissingColumns=True)
     in_time = Window.partitionBy("ticker").orderBy("trade_date", F.asc_nulls_first("_is_day"))
 
@@ -72,5 +70,5 @@ def with_known_scores(
         of_model = F.when(F.col("model_name") == model, F.col("newest"))
         return F.max(of_model).over(ordered.so_far(in_time))["score"]
 
-    columns = {model: known(model) for model in models}
+    columns = {name: known(model) for name, model in models.items()}
     return timeline.withColumns(columns).where("_is_day").select(*days.columns, *models)

@@ -30,6 +30,8 @@ def with_positions(
 
 def versus_benchmark(positions: DataFrame, name: str = "rsi") -> DataFrame:
     """Daily returns of the series "benchmark" and of the rows' `position`, as the series `name`."""
+    if name == BENCHMARK:
+        raise ValueError(f"a strategy cannot be named {BENCHMARK!r}")
     return portfolio_returns(positions, {BENCHMARK: F.lit(1.0), name: F.col("position")})
 
 
@@ -70,6 +72,7 @@ def evaluate_rules(panel: DataFrame, readings: DataFrame, rules: DataFrame) -> D
     are aggregated. The dates on which a rule is idle enter its statistics as a block of zeros, so
     rules are never multiplied with dates.
     """
+    # One row per calendar date, which is what allows the broadcast below.
     dates = panel.groupBy("trade_date").agg(F.count("*").alias("n_tickers"))
     active = (
         apply_rules(readings, rules)

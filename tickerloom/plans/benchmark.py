@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions import statistics as stats
 from tickerloom.operators import pages, performance
-from tickerloom.operators.bars import DAY
-from tickerloom.operators.calendar import MAX_CALENDAR_DATES
+from tickerloom.operators.calendar import DAY, MAX_CALENDAR_DATES
 from tickerloom.operators.joins import join_followers
 from tickerloom.operators.performance import GrowthBase
 from tickerloom.operators.requests import list_members

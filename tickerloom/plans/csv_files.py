@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.operators.bars import DAY
+from tickerloom.operators.calendar import DAY
 from tickerloom.operators.joins import with_sector
 from tickerloom.operators.merging import consolidate_files
 from tickerloom.operators.parsing import use_all_cores

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import DateLike, traded_between
 from tickerloom.operators import bars
-from tickerloom.operators.calendar import trading_calendar
+from tickerloom.operators.calendar import DAY, trading_calendar
 from tickerloom.operators.merging import merge_closes, reconcile
 from tickerloom.operators.requests import RECENT_END, RECENT_START
 from tickerloom.operators.returns import daily_panel
@@ -30,7 +30,7 @@ def price_history_scan(
 
 def select_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep only the close of each downloaded ticker and date, null where its bars have none."""
-    return bars.current_bars(read_table(spark, data_dir, "bars")).select(*bars.DAY, "close_price")
+    return bars.current_bars(read_table(spark, data_dir, "bars")).select(*DAY, "close_price")
 
 
 def latest_closes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +44,10 @@ def bar_validation(spark: SparkSession, data_dir: str, output_dir: str | None =
     Each bar is stored once, in either `accepted_bars` or `bar_quarantine`.
     """
     output = OutputFolder(spark, output_dir)
-    judged = materialize(bars.validate_bars(read_table(spark, data_dir, "bars")))
-    output.save("accepted_bars", judged.where("reason IS NULL").drop("reason"))
-    failed = output.save("bar_quarantine", judged.where("reason IS NOT NULL"))
-    return failed.select("download_id", *bars.DAY, "reason", "close_price")
+    checked = materialize(bars.validate_bars(read_table(spark, data_dir, "bars")))
+    output.save("accepted_bars", checked.where("reason IS NULL").drop("reason"))
+    failed = output.save("bar_quarantine", checked.where("reason IS NOT NULL"))
+    return failed.select("download_id", *DAY, "reason", "close_price")
 
 
 def close_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tickerloom.functions.signals import bucket, is_oversold
 from tickerloom.models.bootstrap import RESAMPLES, sharpe_limits
 from tickerloom.operators import distribution
-from tickerloom.operators.bars import DAY, close_quotes
+from tickerloom.operators.bars import close_quotes
+from tickerloom.operators.calendar import DAY
 from tickerloom.operators.joins import with_sector
 from tickerloom.plans.inputs import standard_series, stored_panel, stored_rsi_panel
 from tickerloom.sources.scratch import materialize

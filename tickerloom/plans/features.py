@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numeric import is_finite
 from tickerloom.operators import callbacks, returns, scores
-from tickerloom.operators.bars import DAY
-from tickerloom.operators.calendar import align, count_tickers
+from tickerloom.operators.calendar import DAY, align, count_tickers
 from tickerloom.operators.callbacks import SeriesFunction
 from tickerloom.operators.cross_section import standardize_and_rank
 from tickerloom.operators.reshape import join_features

@@ -11,8 +11,7 @@ from tickerloom.functions import statistics as stats
 from tickerloom.functions.dates import DateLike, date_literal
 from tickerloom.functions.signals import is_oversold
 from tickerloom.models import boosting, direction, regimes, regression, styles
-from tickerloom.operators.bars import DAY
-from tickerloom.operators.calendar import MIN_OBSERVATIONS
+from tickerloom.operators.calendar import DAY, MIN_OBSERVATIONS
 from tickerloom.plans.inputs import stored_panel, stored_prices, stored_rsi_panel
 from tickerloom.sources.scratch import materialize
 from tickerloom.sources.store import OutputFolder

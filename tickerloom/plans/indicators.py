@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import date_literal
 from tickerloom.operators import rsi as strength
-from tickerloom.operators.bars import DAY, current_closes
-from tickerloom.operators.calendar import last_dates, prices_since
+from tickerloom.operators.bars import current_closes
+from tickerloom.operators.calendar import DAY, last_dates, prices_since
 from tickerloom.operators.performance import benchmark_returns
 from tickerloom.operators.returns import daily_panel
 from tickerloom.operators.rsi import RSI_WINDOW

@@ -11,8 +11,9 @@ from tickerloom.models.factor import leading_factor
 from tickerloom.models.risk_parity import equal_risk_weights
 from tickerloom.operators import risk, similarity
 from tickerloom.operators.components import connected_components
+from tickerloom.operators.performance import with_growth
 from tickerloom.operators.requests import list_members
-from tickerloom.plans.inputs import stored_panel, stored_prices
+from tickerloom.plans.inputs import standard_series, stored_panel, stored_prices
 from tickerloom.sources.tables import read_table
 
 
@@ -24,11 +25,26 @@ def _sectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listings").select("ticker", "sector").dropna()
 
 
+def price_spikes(spark: SparkSession, data_dir: str, *, factor: float = 1.5) -> DataFrame:
+    """List prices that jump and come straight back, and so are probably wrong.
+
+    Each adds a huge gain and a huge loss to its ticker's RSI, and a false profit to the benchmark.
+    """
+    return risk.spikes(stored_prices(spark, data_dir), factor)
+
+
 def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every fall of each ticker from a previous high, with its depth and recovery."""
     return risk.drawdowns(stored_prices(spark, data_dir))
 
 
+def strategy_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find every fall of the benchmark's and the oversold strategy's growth from its last high."""
+    curves = with_growth(standard_series(spark, data_dir))
+    values = curves.selectExpr("series AS ticker", "trade_date", "growth AS close_price")
+    return risk.drawdowns(values).withColumnRenamed("ticker", "series")
+
+
 def rolling_risk(spark: SparkSession, data_dir: str, *, window: int = TRADING_DAYS) -> DataFrame:
     """Track each ticker's trailing volatility and its beta to the equal-weighted market."""
     return risk.rolling_volatility_and_beta(stored_panel(spark, data_dir), window)

@@ -1,12 +1,23 @@
 """The results of `risk` in DuckDB SQL, where SQL can state them."""
 
+from tickerloom.plans.comparison_sql import CUMULATIVE_GROWTH
 from tickerloom.plans.inputs_sql import BY_TICKER, PANEL
 
-DRAWDOWN_EPISODES = f"""
+PRICE_SPIKES = f"""
+SELECT *, lag(close_price) OVER {BY_TICKER} AS price_before,
+       lead(close_price) OVER {BY_TICKER} AS price_after
+FROM price_history WHERE isfinite(close_price)
+QUALIFY price_before > 0 AND price_after > 0
+    AND (close_price > 1.5 * price_before AND close_price > 1.5 * price_after
+         OR 1.5 * close_price < price_before AND 1.5 * close_price < price_after)"""
+
+
+def _drawdowns(prices: str) -> str:
+    return f"""
 WITH highs AS (
     SELECT *, max(close_price) OVER {BY_TICKER} AS high,
            if(close_price = high, trade_date, NULL) AS high_date
-    FROM price_history WHERE isfinite(close_price) AND close_price > 0),
+    FROM {prices} WHERE isfinite(close_price) AND close_price > 0),
 framed AS (
     SELECT *, max(high_date) OVER {BY_TICKER} AS peak_date,
            min(high_date) OVER (PARTITION BY ticker ORDER BY trade_date DESC) AS recovery_date
@@ -15,6 +26,13 @@ SELECT ticker, peak_date, first(trade_date ORDER BY close_price, trade_date) AS
        recovery_date, min(close_price) / max(high) - 1 AS depth, count(*) AS n_obs
 FROM framed WHERE close_price < high GROUP BY ALL"""
 
+
+DRAWDOWN_EPISODES = _drawdowns("price_history")
+
+_CURVES = f"({CUMULATIVE_GROWTH}) curves(ticker, trade_date, close_price)"
+
+STRATEGY_DRAWDOWNS = f"SELECT * RENAME (ticker AS series) FROM ({_drawdowns(_CURVES)})"
+
 ROLLING_RISK = f"""WITH {PANEL}
 SELECT ticker, trade_date, sqrt(252) * stddev_samp(ret_1d) OVER w AS ann_vol,
        if(min(market) OVER w < max(market) OVER w,

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from tickerloom.functions import statistics as stats
 from tickerloom.functions.signals import OVERSOLD_BELOW, Rule, buy_oversold, is_oversold
 from tickerloom.operators import strategy
-from tickerloom.operators.bars import DAY
+from tickerloom.operators.calendar import DAY
 from tickerloom.operators.performance import beside_benchmark, portfolio_returns, yearly_returns
 from tickerloom.operators.returns import check_periods, daily_panel
 from tickerloom.operators.rsi import RSI_WINDOW, with_rsi, with_rsi_columns
-from tickerloom.operators.scores import scores_as_of
+from tickerloom.operators.scores import scores_as_of, with_known_scores
 from tickerloom.plans.inputs import stored_panel, stored_rsi_panel
 from tickerloom.plans.loaders import universe_prices
 from tickerloom.plans.reports import write_report
@@ -32,6 +32,18 @@ THRESHOLDS = (20, 25, 30, 35, 40)
 PANEL_INDICATORS = ["rsi", "ret_1d"]
 
 
+def _with_indicator(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The panel's forward returns beside the named `indicator`."""
+    if name in PANEL_INDICATORS:
+        panel = stored_rsi_panel(spark, data_dir).withColumnRenamed(name, "indicator")
+    else:
+        scores = read_table(spark, data_dir, "model_scores")
+        if scores.where(F.col("model_name") == name).isEmpty():
+            raise ValueError(f"{name!r} is neither one of {PANEL_INDICATORS} nor a model")
+        panel = with_known_scores(stored_panel(spark, data_dir), scores, {"indicator": name})
+    return panel.select(*DAY, "fwd_ret_1d", "indicator")
+
+
 def strategy_performance(
     spark: SparkSession,
     data_dir: str,
@@ -42,14 +54,13 @@ def strategy_performance(
 ) -> DataFrame:
     """Report a rule beside the benchmark, and return the metrics of both.
 
-    `rule` turns the `indicator` column into a position; `callbacks.python_rule` makes one from a
-    plain function. Stores `positions`, the report of both series, and the two side by side in
+    `indicator` is "rsi", "ret_1d" or the name of an outside model, whose scores count from the day
+    they were known. `rule` turns its column into a position; `callbacks.python_rule` makes one from
+    a plain function. Stores `positions`, the report of both series, and the two side by side in
     `growth_comparison` and `calendar_comparison`.
     """
-    if indicator not in PANEL_INDICATORS:
-        raise ValueError(f"indicator must be one of {PANEL_INDICATORS}, got {indicator!r}")
     output = OutputFolder(spark, output_dir)
-    held = strategy.with_positions(stored_rsi_panel(spark, data_dir), rule, indicator)
+    held = strategy.with_positions(_with_indicator(spark, data_dir, indicator), rule, "indicator")
     daily = strategy.versus_benchmark(output.save("positions", held), indicator)
     curves, years, metrics = write_report(output, daily)
     comparisons = {

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions import statistics as stats
 from tickerloom.functions.signals import OVERSOLD_BELOW, RSI_EDGES, bucket, is_oversold
 from tickerloom.operators import cross_section, distribution
-from tickerloom.operators.bars import DAY
-from tickerloom.operators.calendar import align, count_tickers
+from tickerloom.operators.calendar import DAY, align, count_tickers
 from tickerloom.operators.distribution import BINS
 from tickerloom.operators.joins import with_sector
 from tickerloom.operators.performance import growth

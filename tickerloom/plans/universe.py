@@ -21,7 +21,7 @@ def exclude_share_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge every fetched page, so that a failed fetch or a changed layout is noticed.
+    """Check every fetched page, so that a failed fetch or a changed layout is noticed.
 
     Stores `page_verdicts`, and the failures in `page_quarantine`.
     """
@@ -30,8 +30,8 @@ def page_validation(spark: SparkSession, data_dir: str, output_dir: str | None =
         "n_symbols": F.size("symbols").cast("bigint"),
         "n_excluded": F.size(F.filter("symbols", pages.is_excluded)).cast("bigint"),
     }
-    judged = parsed_pages(spark, data_dir).withColumns(counts).drop("cells", "symbols")
-    verdicts = output.save("page_verdicts", judged)
+    checked = parsed_pages(spark, data_dir).withColumns(counts).drop("cells", "symbols")
+    verdicts = output.save("page_verdicts", checked)
     output.save("page_quarantine", pages.failed_pages(verdicts))
     return verdicts.select("page_id", "index_code", "verdict", *counts)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.bars import DAY
+from tickerloom.operators.calendar import DAY
 from tickerloom.operators.joins import join_followers, look_up
 from tickerloom.operators.requests import requested_rows
 from tickerloom.sources.scratch import materialize

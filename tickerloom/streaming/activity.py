@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.functions.dates import hour_start
 from tickerloom.functions.numeric import finite_or_null
-from tickerloom.operators.bars import DAY
+from tickerloom.operators.calendar import DAY
 from tickerloom.operators.joins import keep_keys
 from tickerloom.sources.scratch import materialize
 from tickerloom.sources.store import KeyedTable, OutputFolder

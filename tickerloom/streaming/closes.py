@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerloom.functions.dates import date_literal
 from tickerloom.functions.numeric import simple_return
 from tickerloom.functions.signals import buy_oversold
-from tickerloom.operators.bars import DAY, close_quotes, current_closes
+from tickerloom.operators.bars import close_quotes, current_closes
+from tickerloom.operators.calendar import DAY
 from tickerloom.operators.joins import keep_keys
 from tickerloom.operators.returns import by_date
 from tickerloom.operators.rsi import current_rsi

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.functions.dates import date_literal
-from tickerloom.operators.bars import DAY, current_closes
-from tickerloom.operators.calendar import trading_calendar
+from tickerloom.operators.bars import current_closes
+from tickerloom.operators.calendar import DAY, trading_calendar
 from tickerloom.operators.joins import keep_keys
 from tickerloom.operators.performance import growth
 from tickerloom.operators.returns import daily_panel

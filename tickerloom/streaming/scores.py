@@ -1,7 +1,6 @@
 """Tables that follow the feed of outside model scores."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.functions.numeric import is_finite
