@@ -86,7 +86,7 @@ def test_hashing_finds_borderline_pairs_among_many_tickers(spark, configure):
     first, noise = np.random.default_rng(1).standard_normal((2, 100, 600))
     returns = pd.DataFrame(np.hstack([first, first + 0.7 * noise])).add_prefix("T")
     expected = true_pairs(returns, 0.8)
-    assert len(expected) > 300 and similarity.hashing_plan(1200, 0.8, 1e-3)[1] > 1
+    assert len(expected) > 300 and similarity.hashing_plan(1200 / 150, 0.8, 1e-3)[1] > 1
     pairs = similarity.similar_pairs(vector_table(spark, returns), 0.8).collect()
     assert_mostly_found(pairs, expected)
     assert len(pairs) >= 0.99 * len(expected)

@@ -17,8 +17,8 @@ from tickerloom.operators.ordered import so_far
 # The key of prices and panels.
 DAY = ["ticker", "trade_date"]
 
-# Over 270 years of days. A longer calendar means corrupt dates and stops the job.
-MAX_CALENDAR_DATES = 100_000
+# Every day of the years 1 to 9999. A longer calendar means corrupt dates and stops the job.
+MAX_CALENDAR_DATES = dt.date.max.toordinal()
 
 # Prices that a ticker needs in order to count as dense.
 MIN_OBSERVATIONS = 100

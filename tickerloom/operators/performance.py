@@ -119,10 +119,9 @@ def beside_benchmark(rows: DataFrame, index: Sequence[str], **values: str) -> Da
     Each keyword `suffix=column` gives the columns `benchmark_{suffix}` and `strategy_{suffix}`.
     """
     is_benchmark = F.col("series") == BENCHMARK
-    return rows.groupBy(*index).agg(
-        *(
-            F.max(F.when(is_side, F.col(column))).alias(f"{side}_{suffix}")
-            for suffix, column in values.items()
-            for side, is_side in (("benchmark", is_benchmark), ("strategy", ~is_benchmark))
-        )
-    )
+    sides = [
+        F.max(F.when(is_side, F.col(column))).alias(f"{side}_{suffix}")
+        for suffix, column in values.items()
+        for side, is_side in (("benchmark", is_benchmark), ("strategy", ~is_benchmark))
+    ]
+    return rows.groupBy(*index).agg(*sides).sortWithinPartitions(*index)

@@ -27,9 +27,6 @@ from tickerloom.sources.scratch import materialize
 # Correlations that agree to this many decimals are tied.
 TIE_DECIMALS = 9
 
-# Hash buckets are made about this large: small enough to be cheap, large enough to multiply well.
-_BUCKET_SERIES = 256
-
 
 def return_vectors(prices: DataFrame, n_dates: int = stats.TRADING_DAYS) -> DataFrame:
     """The `vector` and daily `volatility` of each ticker over the panel's last `n_dates` dates.
@@ -184,9 +181,12 @@ def spanning_links(vectors: DataFrame, group: Sequence[str], threshold: float) -
     return map_tiles(vectors, group, forest, "node string, neighbour string")
 
 
-def hashing_plan(n_series: int, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """The bands, and bits per band, that miss a pair at the threshold with at most `miss_rate`."""
-    bits = math.ceil(math.log2(max(n_series / _BUCKET_SERIES, 1)))
+def hashing_plan(n_blocks: float, threshold: float, miss_rate: float) -> tuple[int, int]:
+    """The bands, and bits per band, that miss a pair at the threshold with at most `miss_rate`.
+
+    There are enough bits for the average bucket to fill at most half a block.
+    """
+    bits = math.ceil(math.log2(max(2 * n_blocks, 1)))
     same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
     bands = 1 if same_bucket == 1 else math.ceil(math.log(miss_rate) / math.log1p(-same_bucket))
     return bands, bits
@@ -202,7 +202,8 @@ def similar_pairs(
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
         raise ValueError("threshold must be in (0, 1] and miss_rate in (0, 1)")
-    bands, bits = hashing_plan(vectors.count(), threshold, miss_rate)
+    n_blocks = vectors.count() / BLOCK_SERIES.get(vectors.sparkSession)
+    bands, bits = hashing_plan(n_blocks, threshold, miss_rate)
 
     @F.arrow_udf("array<bigint>")
     def signatures(batch: pa.Array) -> pa.Array:

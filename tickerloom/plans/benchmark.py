@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions import statistics as stats
 from tickerloom.operators import pages, performance
-from tickerloom.operators.calendar import DAY, MAX_CALENDAR_DATES
+from tickerloom.operators.calendar import DAY
 from tickerloom.operators.joins import join_followers
+from tickerloom.operators.ordered import largest_group
 from tickerloom.operators.performance import GrowthBase
 from tickerloom.operators.requests import list_members
 from tickerloom.operators.returns import by_date, daily_panel
@@ -99,7 +100,7 @@ def point_in_time_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     the basis "current" they come from the newest page of all.
     """
     in_force = materialize(pages.pages_in_force(pages.usable_pages(parsed_pages(spark, data_dir))))
-    spells = pages.membership_spells(in_force, MAX_CALENDAR_DATES)
+    spells = pages.membership_spells(in_force, largest_group(in_force, "index_code"))
     as_listed = spells.where(~pages.is_excluded(F.col("ticker"))).selectExpr(
         "index_code",
         "ticker",

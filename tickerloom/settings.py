@@ -1,12 +1,14 @@
 """Size limits that choose between a simple plan and one that splits the work further.
 
-Each is a Spark setting, so it can be tuned per session. They change plans, never results.
+Each is a Spark setting, so it can be tuned per session. They never change an exact result.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -34,4 +36,4 @@ BLOCK_SERIES = Limit("spark.tickerloom.blockSeries", 2_048)
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for stages whose cost is not visible in their input size."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -1,17 +1,21 @@
 """Reading feeds as streams and running queries on them."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickerloom.settings import SHUFFLE_PARTITIONS, shuffle_partitions
+from tickerloom.sources.files import size_in_bytes
 from tickerloom.sources.store import OutputFolder, VersionedFolder
-from tickerloom.sources.tables import SCHEMAS, fingerprint, read_table
+from tickerloom.sources.tables import SCHEMAS, fingerprint, read_table, table_path
 
 REPLAY_BATCHES = 3
 
 _MAX_FILE_ROWS = 5_000_000
+_STATE_PARTITION_BYTES = 16 * 1024 * 1024
 
 
 def read_feed(
@@ -32,6 +36,8 @@ def replay(
     A stream advances by whole files, so the table is copied once into files small enough. A restart
     finds the same copy. If the table has changed since, the old checkpoint no longer fits it.
     """
+    if batches < 1:
+        raise ValueError(f"batches must be positive, got {batches}")
     spark, source = output.spark, fingerprint(output.spark, data_dir, table)
     copy = VersionedFolder(spark, output.path_of(f"feed_{table}"))
     if not copy.exists:
@@ -46,6 +52,23 @@ def replay(
     return read_feed(spark, copy.folders[0], table, math.ceil(copy.note["n_files"] / batches))
 
 
+@contextmanager
+def state_sized_for(spark: SparkSession, data_dir: str, table: str) -> Iterator[None]:
+    """Let queries started inside keep no more state partitions than a table and the cores need.
+
+    A stateful query has a store per shuffle partition, writes to each of them in every batch, and
+    gets no help from adaptive execution. It copies the session's settings when it starts.
+    """
+    configured = shuffle_partitions(spark)
+    by_size = size_in_bytes(spark, table_path(data_dir, table)) // _STATE_PARTITION_BYTES
+    needed = max(by_size, spark.sparkContext.defaultParallelism)
+    spark.conf.set(SHUFFLE_PARTITIONS, min(configured, needed))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+
+
 def start_updates(
     stream: DataFrame,
     output: OutputFolder,

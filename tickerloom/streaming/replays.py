@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.sources.store import OutputFolder
 from tickerloom.sources.tables import read_table
 from tickerloom.streaming import activity, closes, curve, scores, universe
-from tickerloom.streaming.feeds import REPLAY_BATCHES, replay
+from tickerloom.streaming.feeds import REPLAY_BATCHES, replay, state_sized_for
 
 
 def stream_close_upsert(
@@ -54,7 +54,9 @@ def stream_current_universe(
     """Keep each index's member list up to date as pages arrive, removing members that left."""
     output = OutputFolder(spark, output_dir)
     pages = replay(output, data_dir, "constituent_pages", batches)
-    universe.follow_members(pages, output).awaitTermination()
+    with state_sized_for(spark, data_dir, "constituent_pages"):
+        query = universe.follow_members(pages, output)
+    query.awaitTermination()
     return universe.current_members(output)
 
 
@@ -65,7 +67,9 @@ def stream_score_positions(
     output = OutputFolder(spark, output_dir)
     feed = replay(output, data_dir, "model_scores", batches)
     rules = read_table(spark, data_dir, "strategy_rules")
-    scores.follow_positions(feed, rules, output).awaitTermination()
+    with state_sized_for(spark, data_dir, "model_scores"):
+        query = scores.follow_positions(feed, rules, output)
+    query.awaitTermination()
     return scores.positions_table(output).read()
 
 
