@@ -175,6 +175,7 @@ def test_refreshing_in_steps_equals_a_full_rebuild(spark, tmp_path, output, comm
         ("stream_feed_activity", "feed_activity"),
         ("stream_rsi_signals", "signals"),
         ("stream_benchmark_curve", "benchmark_curve"),
+        ("stream_benchmark_curve", "closes"),
         ("stream_current_universe", "members"),
         ("stream_score_positions", "positions"),
         ("stream_score_entry_prices", "entry_prices"),

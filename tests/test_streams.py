@@ -79,25 +79,32 @@ def test_signals_follow_a_live_feed(spark, tmp_path, output):
         query.stop()
 
 
+EXTREME_CORRECTIONS = [
+    downloaded(1, price_rows(A=[1, 2, 1e-14, 3, 4, 5, 6], B=[3, 4, 5, 7, 6, 5, 4])),
+    downloaded(2, [("A", day(3), 2.5)]),
+    downloaded(3, [("A", day(3), 0.0), ("B", day(3), 0.0)]),
+    downloaded(0, [("A", day(3), 9.0), ("B", day(0), 2.0)]),
+]
+
+
 @pytest.mark.parametrize(
-    "batches",
-    [
-        deliveries(),
-        [
-            downloaded(1, price_rows(A=[1, 2, 1e-14, 3, 4, 5, 6], B=[3, 4, 5, 7, 6, 5, 4])),
-            downloaded(2, [("A", day(3), 2.5)]),
-            downloaded(3, [("A", day(3), 0.0), ("B", day(3), 0.0)]),
-            downloaded(0, [("A", day(3), 9.0), ("B", day(0), 2.0)]),
-        ],
-    ],
+    ("batches", "incremental"),
+    [(deliveries(), [True, True, True]), (EXTREME_CORRECTIONS, [False, True, False])],
     ids=["corrections and late dates", "an outlier withdrawn, dates emptied, an earlier start"],
 )
-def test_curve_is_revised(spark, tmp_path, output, batches):
-    landing = Landing(spark, tmp_path, "bars")
+def test_curve_is_revised(spark, tmp_path, output, monkeypatch, batches, incremental):
+    landing, revisions, revise = Landing(spark, tmp_path, "bars"), [], curve._revise
+
+    def recorded_revise(*arguments):
+        revisions.append(revise(*arguments))
+        return revisions[-1]
+
+    monkeypatch.setattr(curve, "_revise", recorded_revise)
     for rows in batches:
         landing.deliver(rows)
         curve.follow_curve(landing.stream, output).awaitTermination()
         assert_same_rows(curve.current_curve(output), landing.expected("stream_benchmark_curve"))
+    assert [revision is not None for revision in revisions] == incremental
 
 
 def test_members_leave_and_return_but_old_and_failed_pages_change_nothing(spark, tmp_path, output):

@@ -66,13 +66,13 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 class Tile(NamedTuple):
-    """The correlations between two blocks of tickers, each in code-point order.
+    """Two blocks of rows, each in ticker order, and the correlations between them.
 
     A block that meets itself `is_diagonal`; a ticker's entry for itself is then minus infinity.
     """
 
-    left: pa.Array
-    right: pa.Array
+    left: pa.Table
+    right: pa.Table
     correlations: np.ndarray
     is_diagonal: bool
 
@@ -88,13 +88,11 @@ def map_tiles(
         .withColumn("block", F.pmod(F.xxhash64("ticker"), "n_blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .select(
-            *group,
+            *vectors.columns,
             F.least("block", "partner").alias("low"),
             F.greatest("block", "partner").alias("high"),
             (F.col("block") <= F.col("partner")).alias("is_left"),
             (F.col("block") >= F.col("partner")).alias("is_right"),
-            "ticker",
-            "vector",
         )
     )
 
@@ -107,15 +105,13 @@ def map_tiles(
         is_diagonal = rows["low"][0] == rows["high"][0]
         if is_diagonal:
             np.fill_diagonal(correlations, -np.inf)
-        names = left["ticker"].combine_chunks(), right["ticker"].combine_chunks()
-        return reduce(Tile(*names, correlations, is_diagonal))
+        return reduce(Tile(left, right, correlations, is_diagonal))
 
     return copies.groupBy(*group, "low", "high").applyInArrow(compare, schema)
 
 
-def _best_per_row(
-    names: pa.Array, peers: pa.Array, correlations: np.ndarray, count: int
-) -> pa.Table:
+def _best_per_row(own: pa.Table, other: pa.Table, correlations: np.ndarray, count: int) -> pa.Table:
+    names, peers = own["ticker"], other["ticker"]
     closeness = np.round(correlations, TIE_DECIMALS)
     rows, picks = np.arange(len(names)), []
     for _ in range(min(count, len(peers))):
@@ -172,7 +168,8 @@ def spanning_links(vectors: DataFrame, group: Sequence[str], threshold: float) -
     """
 
     def forest(tile: Tile) -> pa.Table:
-        names = tile.left if tile.is_diagonal else pa.concat_arrays([tile.left, tile.right])
+        blocks = [tile.left] if tile.is_diagonal else [tile.left, tile.right]
+        names = pa.concat_tables(blocks)["ticker"]
         heads, tails = np.nonzero(tile.correlations >= threshold)
         roots = _component_labels(len(names), heads, tails + len(names) - len(tile.right))
         links = pa.table({"node": names, "neighbour": names.take(roots)})
@@ -215,20 +212,24 @@ def similar_pairs(
     def strong_pairs(tile: Tile) -> pa.Table:
         is_strong = tile.correlations >= threshold
         rows, columns = np.nonzero(np.triu(is_strong) if tile.is_diagonal else is_strong)
+        # A pair belongs to the first band in which it shares a bucket, so it is emitted only once.
+        left_codes, right_codes = as_matrix(tile.left["codes"]), as_matrix(tile.right["codes"])
+        for earlier in range(tile.left["band"][0].as_py()):
+            were_apart = left_codes[rows, earlier] != right_codes[columns, earlier]
+            rows, columns = rows[were_apart], columns[were_apart]
         return pa.table(
             {
-                "one": tile.left.take(rows),
-                "other": tile.right.take(columns),
+                "one": tile.left["ticker"].take(rows),
+                "other": tile.right["ticker"].take(columns),
                 "correlation": tile.correlations[rows, columns],
             }
         )
 
     signed = materialize(vectors.select("ticker", "vector", signatures("vector").alias("codes")))
-    bucketed = signed.select("ticker", "vector", F.posexplode("codes").alias("band", "bucket"))
+    bucketed = signed.select("*", F.posexplode("codes").alias("band", "bucket"))
     schema = "one string, other string, correlation double"
-    return (
-        map_tiles(bucketed, ["band", "bucket"], strong_pairs, schema)
-        .withColumns({"ticker_a": F.least("one", "other"), "ticker_b": F.greatest("one", "other")})
-        .groupBy("ticker_a", "ticker_b")
-        .agg(F.max("correlation").alias("correlation"))
+    return map_tiles(bucketed, ["band", "bucket"], strong_pairs, schema).select(
+        F.least("one", "other").alias("ticker_a"),
+        F.greatest("one", "other").alias("ticker_b"),
+        "correlation",
     )

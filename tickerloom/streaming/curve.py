@@ -22,6 +22,9 @@ from tickerloom.sources.store import KeyedTable, OutputFolder
 from tickerloom.streaming.closes import closes_table
 from tickerloom.streaming.feeds import start_updates
 
+# A batch larger than this share of the stored closes is a backfill, for which a rebuild is cheaper.
+_MAX_REVISED_SHARE = 0.2
+
 # Taking a larger return out of a total would leave a visible error, so it forces a rebuild.
 _MAX_RETRACTED_RETURN = 1_000
 
@@ -55,6 +58,8 @@ def _closes_since(closes: KeyedTable, versions: DataFrame, start: dt.date) -> Da
 def _revise(stored: DataFrame, closes: KeyedTable, changes: DataFrame) -> DataFrame | None:
     """The stored daily totals after changes that `closes` still lacks; None asks for a rebuild."""
     old = closes.versions()
+    if changes.count() > _MAX_REVISED_SHARE * old.count():
+        return None
     new, date = old.unionByName(changes), F.col("trade_date")
     old_dates = materialize(old.select("trade_date").distinct())
     known = _dates(old_dates)
