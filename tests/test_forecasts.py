@@ -56,11 +56,13 @@ def test_regression_without_a_unique_minimum_or_without_variance(spark):
         *(("constant feature", x * x, x, 33.3) for x in steps),
         *(("constant target", 0.1, x, 1000 * x * x) for x in steps),
         ("constant target", 9.0, 9.0, None),
+        *(("rounding noise", x * x, x, math.nextafter(50, 50 + x)) for x in steps),
     ]
     assert tuples(fit_per_ticker(frame(spark, RSI_PANEL, rows), min_rows=5)) == [
         ("collinear", 5, None, None, None, None),
         ("constant feature", 5, None, None, None, None),
         pytest.approx(("constant target", 5, 0.1, 0, 0, None)),
+        ("rounding noise", 5, None, None, None, None),
     ]
 
 
@@ -192,3 +194,16 @@ def test_regimes_recover_planted_spells(spark, tmp_path):
     assert sum(row.n_rows for row in outcomes) == len(labels)
     model = output.table("regime_model").read().orderBy("mean_move").collect()
     assert all(row.transition[number] > 0.97 for number, row in enumerate(model))
+
+
+@pytest.mark.parametrize(
+    ("job", "options"),
+    [
+        (forecasts.boosted_return_model, {"depths": [2], "max_trees": 2}),
+        (forecasts.return_regimes, {}),
+    ],
+)
+def test_learned_models_give_finite_answers_on_awkward_tables(spark, awkward_dir, job, options):
+    found = job(spark, awkward_dir, **options).toPandas()
+    assert len(found) > 0 and not found.duplicated(DAY).any()
+    assert np.isfinite(found.select_dtypes(float)).all(axis=None)

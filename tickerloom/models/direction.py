@@ -17,6 +17,9 @@ _MAX_STEPS = 30
 # A step that is expected to gain less log likelihood per row than this is the last one needed.
 _FINAL_GAIN = 1e-13
 
+# A step was too long, and is halved, if it raised the mean loss by more than rounding can.
+_LOSS_NOISE = 1e-10
+
 
 def _log_odds(terms: Sequence[str], coefficients: np.ndarray) -> Column:
     products = zip(coefficients.tolist(), terms, strict=True)
@@ -53,7 +56,7 @@ def fit_probability(training: DataFrame, label: str, features: Sequence[str]) ->
         loss, gradient, hessian = _derivatives(training, label, terms, coefficients)
         if math.isnan(loss):
             return F.lit(None).cast("double")
-        if loss > lowest:
+        if loss > lowest + _LOSS_NOISE:
             step /= 2
             coefficients -= step
             continue

@@ -16,8 +16,8 @@ from tickerloom.operators.performance import portfolio_returns, yearly_returns
 _VARIABLES = {"a": "ret_1d", "b": "rsi", "y": "fwd_ret_1d"}
 _PAIRS = list(itertools.combinations_with_replacement(_VARIABLES, 2))
 
-# Features whose squared correlation is this close to 1 are taken to be collinear.
-_COLLINEAR = 1e-12
+# Features this close to being constant or collinear differ from that only by rounding error.
+_TOLERANCE = 1e-12
 
 COEFFICIENTS = ["intercept", "coef_ret_1d", "coef_rsi"]
 
@@ -37,8 +37,9 @@ def _moments() -> list[Column]:
 def _solve(moments: DataFrame) -> DataFrame:
     """Add the coefficients and `r_squared`, all null when the minimum is not unique."""
     determinant = f"""
-        CASE WHEN min_a < max_a AND min_b < max_b
-              AND cov_ab * cov_ab < (1 - {_COLLINEAR}) * cov_aa * cov_bb
+        CASE WHEN max_a - min_a > {_TOLERANCE} * abs(mean_a)
+              AND max_b - min_b > {_TOLERANCE} * abs(mean_b)
+              AND cov_ab * cov_ab < (1 - {_TOLERANCE}) * cov_aa * cov_bb
              THEN cov_aa * cov_bb - cov_ab * cov_ab
         END"""
     explained = "try_divide(coef_ret_1d * cov_ay + coef_rsi * cov_by, cov_yy)"
