@@ -33,6 +33,8 @@ ADAPTIVE_JOBS = [
     "write_price_csv",
 ]
 
+PLAN_SETTINGS = {"simple": {"spark.sql.shuffle.partitions": "3"}, "split": TINY_LIMITS}
+
 CASES = [
     *(("sample", "simple", name) for name in STATEMENTS),
     *(("awkward", "simple", name) for name in STATEMENTS),
@@ -47,9 +49,8 @@ def results(request, spark):
 
     def run(name, data_dir, plan):
         session = spark.newSession()
-        if plan == "split":
-            for key, value in TINY_LIMITS.items():
-                session.conf.set(key, value)
+        for key, value in PLAN_SETTINGS[plan].items():
+            session.conf.set(key, value)
         return JOBS[name](session, data_dir).toArrow()
 
     items = [item for item in request.session.items if item.module is request.module]

@@ -61,7 +61,8 @@ def deliveries():
             return 3
         if row[2] == dates[200]:
             return 2
-        return int(row[2] >= dates[-20] or row[1] == "GONE" or row[0] % 50 == 0)
+        is_correction = row[1] in ("ZUXQA", "ZEROS", "THIN") or row[2] >= dates[-30]
+        return int(row[2] >= dates[-20] or row[1] == "GONE" or (is_correction and row[0] % 5 == 0))
 
     return [list(rows) for _, rows in itertools.groupby(sorted(bars, key=turn), turn)]
 
@@ -80,7 +81,8 @@ def test_signals_follow_a_live_feed(spark, tmp_path, output):
 
 
 EXTREME_CORRECTIONS = [
-    downloaded(1, price_rows(A=[1, 2, 1e-14, 3, 4, 5, 6], B=[3, 4, 5, 7, 6, 5, 4])),
+    downloaded(1, price_rows(A=[1, 2, 1e-14, 3, 4, 5, 6], B=[3, 4, 5, 7, 6, 5, 4]))
+    + downloaded(1, price_rows(**{late: [...] * 7 + list(range(9, 40)) for late in "CDEFG"})),
     downloaded(2, [("A", day(3), 2.5)]),
     downloaded(3, [("A", day(3), 0.0), ("B", day(3), 0.0)]),
     downloaded(0, [("A", day(3), 9.0), ("B", day(0), 2.0)]),
@@ -136,3 +138,15 @@ def test_a_replay_refuses_to_resume_on_a_changed_table(spark, tmp_path, output):
     replays.stream_close_upsert(spark, tables, output.path)
     with pytest.raises(ValueError, match="has changed"):
         replays.stream_close_upsert(spark, write_tables(tmp_path / "in"), output.path)
+
+
+def test_a_table_of_many_files_is_streamed_in_place_and_may_grow(spark, tmp_path, output):
+    folder = tmp_path / "bars.parquet"
+    folder.mkdir()
+    for arrivals in ([1, 2, 3], [4]):
+        for n in arrivals:
+            rows = arrow_table("bars", downloaded(n, [("A", day(1), n)]))
+            pq.write_table(rows, folder / f"{n}.parquet")
+        counts = replays.stream_feed_activity(spark, str(tmp_path), output.path)
+        assert tuples(counts, "n_received") == [(arrivals[-1],)]
+    assert not output.table("feed_bars").exists

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.models.arrays import sum_over_batches
+from tickerloom.operators.calendar import DAY
 from tickerloom.sources.scratch import materialize
 
 REGIMES = ("falling", "calm", "rising")
@@ -56,19 +57,19 @@ def _first_guess() -> RegimeModel:
     return RegimeModel(_shares(np.ones(3)), _shares(1 + 97 * np.eye(3)), emission)
 
 
-def _passes(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Slices of histories with their dates-by-tickers symbols and the mask of real dates."""
-    for offset in range(0, len(batch), _HISTORIES_PER_PASS):
-        part = batch.slice(offset, _HISTORIES_PER_PASS)
-        lengths = pc.list_value_length(part["returns"]).to_numpy()
+def _passes(histories: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each slice of return histories, dates-by-tickers symbols and the mask of real dates."""
+    for offset in range(0, len(histories), _HISTORIES_PER_PASS):
+        part = histories.slice(offset, _HISTORIES_PER_PASS)
+        lengths = pc.list_value_length(part).to_numpy()
         symbols = np.full((lengths.max(), len(part)), _UNOBSERVED)
-        for column, history in enumerate(part["returns"]):
+        for column, history in enumerate(part):
             returns = history.values.to_numpy()
             moved = np.flatnonzero(returns)
             if len(moved):
                 scaled = returns[moved] / np.median(np.abs(returns[moved]))
                 symbols[moved, column] = np.searchsorted(_SYMBOL_EDGES, scaled)
-        yield part, symbols, np.arange(len(symbols))[:, None] < lengths
+        yield symbols, np.arange(len(symbols))[:, None] < lengths
 
 
 def _forward(model: RegimeModel, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,19 +102,18 @@ def _expected_counts(model: RegimeModel, symbols: np.ndarray, is_real: np.ndarra
 
 
 def ticker_histories(panel: DataFrame) -> DataFrame:
-    """Each ticker's `dates` and daily `returns` as arrays, stored once for the passes to come."""
-    history = F.sort_array(F.collect_list(F.struct("trade_date", "ret_1d"))).alias("history")
-    histories = panel.groupBy("ticker").agg(history)
-    return materialize(
-        histories.selectExpr("ticker", "history.trade_date AS dates", "history.ret_1d AS returns")
-    )
+    """Each ticker's panel rows as the array `days`, and their `returns`, stored for many passes."""
+    others = [name for name in panel.columns if name not in DAY]
+    days = F.sort_array(F.collect_list(F.struct("trade_date", *others))).alias("days")
+    histories = panel.groupBy("ticker").agg(days)
+    return materialize(histories.withColumn("returns", F.col("days.ret_1d")))
 
 
 def _improve(histories: DataFrame, model: RegimeModel) -> tuple[RegimeModel, float]:
     """The re-estimated model, and the log likelihood per observed return of the given one."""
     totals = sum_over_batches(
         histories.select("returns"),
-        lambda batch: sum(_expected_counts(model, *found[1:]) for found in _passes(batch)),
+        lambda batch: sum(_expected_counts(model, *found) for found in _passes(batch["returns"])),
     )
     if not totals.size:
         return model, 0.0
@@ -139,24 +139,26 @@ def fit_regimes(
 
 
 def label_regimes(histories: DataFrame, model: RegimeModel) -> DataFrame:
-    """Each ticker's likeliest `regime` on each date, with its `probability`.
+    """The panel rows, each with its likeliest `regime` and that regime's `probability`.
 
     The model and a ticker's median move come from all dates. Given those, a label uses the returns
     through its own date only, so that it can be set against later ones.
     """
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, symbols, is_real in _passes(batch):
-                beliefs = _forward(model, symbols)[0].transpose(1, 0, 2)[is_real.T]
-                yield pa.record_batch(
-                    {
-                        "ticker": part["ticker"].take(np.nonzero(is_real.T)[0]),
-                        "trade_date": pc.list_flatten(part["dates"]),
-                        "regime": pa.array(REGIMES).take(beliefs.argmax(axis=1)),
-                        "probability": beliefs.max(axis=1),
-                    }
-                )
-
-    schema = "ticker string, trade_date date, regime string, probability double"
-    return histories.mapInArrow(label, schema)
+    @F.arrow_udf("array<struct<regime: string, probability: double>>")
+    def labels(returns: pa.Array) -> pa.Array:
+        beliefs = np.concatenate(
+            [
+                _forward(model, symbols)[0].transpose(1, 0, 2)[is_real.T]
+                for symbols, is_real in _passes(returns)
+            ]
+        )
+        best = pa.array(REGIMES).take(beliefs.argmax(axis=1)), beliefs.max(axis=1)
+        offsets = np.append(0, np.cumsum(pc.list_value_length(returns)))
+        days = pa.StructArray.from_arrays(best, ["regime", "probability"])
+        return pa.ListArray.from_arrays(offsets, days)
+
+    labelled = histories.withColumn("labels", labels("returns"))
+    return labelled.select("ticker", F.inline(F.arrays_zip("days", "labels"))).select(
+        "ticker", "days.*", "labels.*"
+    )

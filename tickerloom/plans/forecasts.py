@@ -96,24 +96,19 @@ def boosted_return_model(
 def return_regimes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn calm, falling and rising regimes from all returns, and label each ticker's days.
 
-    Stores the model in `regime_model` and the labels, which are returned, in `regimes`. To show
-    when the oversold signal works, `signal_by_regime` compares the next-day return of oversold and
-    other rows within each regime.
+    Stores the model in `regime_model` and the labelled panel in `regimes`. To show when the
+    oversold signal works, `signal_by_regime` compares the next-day return of oversold and other
+    rows within each regime.
     """
     output = OutputFolder(spark, output_dir)
-    panel = stored_rsi_panel(spark, data_dir)
-    histories = regimes.ticker_histories(panel)
+    histories = regimes.ticker_histories(stored_rsi_panel(spark, data_dir))
     model = regimes.fit_regimes(histories)
     output.save("regime_model", regimes.describe_model(spark, model))
     labels = output.save("regimes", regimes.label_regimes(histories, model))
-    outcomes = (
-        panel.join(labels, DAY)
-        .groupBy("regime", is_oversold().alias("is_oversold"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.avg("fwd_ret_1d").alias("mean_fwd_ret"),
-            F.expr("count_if(fwd_ret_1d > 0) / count(*) AS hit_rate"),
-        )
+    outcomes = labels.groupBy("regime", is_oversold().alias("is_oversold")).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("fwd_ret_1d").alias("mean_fwd_ret"),
+        F.expr("count_if(fwd_ret_1d > 0) / count(*) AS hit_rate"),
     )
     output.save("signal_by_regime", outcomes)
-    return labels
+    return labels.select(*DAY, "regime", "probability")

@@ -1,8 +1,9 @@
 """The benchmark curve that follows the feed of downloaded bars.
 
-A batch changes the curve in two ways. A new date concerns every ticker, so the curve is recomputed
-from just before the first new date. An older close concerns only its own ticker, whose returns are
-taken out of the stored daily totals and put back in as corrected. Neither sorts the whole history.
+A batch changes the curve in two ways. New dates and the final prices of the last weeks concern
+nearly every ticker, so that stretch is recomputed. An older close concerns only its own ticker,
+whose returns are taken out of the stored daily totals and put back in as corrected. Neither step
+shuffles the whole history.
 """
 
 import datetime as dt
@@ -22,8 +23,11 @@ from tickerloom.sources.store import KeyedTable, OutputFolder
 from tickerloom.streaming.closes import closes_table
 from tickerloom.streaming.feeds import start_updates
 
-# A batch larger than this share of the stored closes is a backfill, for which a rebuild is cheaper.
-_MAX_REVISED_SHARE = 0.2
+# The latest stored dates, which are recomputed with every batch.
+_RECENT_DATES = 21
+
+# When more than this share of the tickers has older corrections, a rebuild is cheaper.
+_MAX_CORRECTED_SHARE = 1 / 3
 
 # Taking a larger return out of a total would leave a visible error, so it forces a rebuild.
 _MAX_RETRACTED_RETURN = 1_000
@@ -58,13 +62,11 @@ def _closes_since(closes: KeyedTable, versions: DataFrame, start: dt.date) -> Da
 def _revise(stored: DataFrame, closes: KeyedTable, changes: DataFrame) -> DataFrame | None:
     """The stored daily totals after changes that `closes` still lacks; None asks for a rebuild."""
     old = closes.versions()
-    if changes.count() > _MAX_REVISED_SHARE * old.count():
-        return None
     new, date = old.unionByName(changes), F.col("trade_date")
     old_dates = materialize(old.select("trade_date").distinct())
     known = _dates(old_dates)
     first_new = min(_dates(changes) - known, default=dt.date.max)
-    undisturbed = sorted(day for day in known if day < first_new)
+    undisturbed = [day for day in sorted(known)[:-_RECENT_DATES] if day < first_new]
     if len(undisturbed) < 2:
         return None
 
@@ -72,6 +74,9 @@ def _revise(stored: DataFrame, closes: KeyedTable, changes: DataFrame) -> DataFr
     last_kept, last_used = undisturbed[-2:]
     is_kept, is_used = date <= date_literal(last_kept), date <= date_literal(last_used)
     corrected = changes.where(is_used).select("ticker").distinct()
+    n_tickers = stored.agg(F.max("n_tickers")).first()[0] or 0
+    if corrected.count() > _MAX_CORRECTED_SHARE * n_tickers:
+        return None
     calendar = trading_calendar(old_dates.where(is_used))
 
     def contribution(versions: DataFrame, sign: int) -> DataFrame:

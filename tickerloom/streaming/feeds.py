@@ -14,7 +14,6 @@ from tickerloom.sources.tables import SCHEMAS, fingerprint, read_table, table_pa
 
 REPLAY_BATCHES = 3
 
-_MAX_FILE_ROWS = 5_000_000
 _STATE_PARTITION_BYTES = 16 * 1024 * 1024
 
 
@@ -28,28 +27,36 @@ def read_feed(
     return reader.parquet(folder)
 
 
+def _copy_once(rows: DataFrame, copy: VersionedFolder, source: str, batches: int) -> str:
+    """The folder of a copy that has a file for each batch and core."""
+    if not copy.exists:
+        n_files = batches * rows.sparkSession.sparkContext.defaultParallelism
+        folder = copy.new_folder()
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_files)).parquet(folder)
+        copy.commit([folder], {"source": source})
+    if copy.note["source"] != source:
+        raise ValueError(f"the table has changed since it was copied to {copy.path}")
+    return copy.folders[0]
+
+
 def replay(
     output: OutputFolder, data_dir: str, table: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """A stored table's rows, unchanged, as a stream of about `batches` batches.
 
-    A stream advances by whole files, so the table is copied once into files small enough. A restart
-    finds the same copy. If the table has changed since, the old checkpoint no longer fits it.
+    A stream advances by whole files. A table that has enough of them is streamed in place, and a
+    later run picks up the files added since. A table with fewer is copied once into smaller files;
+    a restart finds the same copy, and refuses to go on if the table has changed.
     """
     if batches < 1:
         raise ValueError(f"batches must be positive, got {batches}")
-    spark, source = output.spark, fingerprint(output.spark, data_dir, table)
+    spark = output.spark
+    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
     copy = VersionedFolder(spark, output.path_of(f"feed_{table}"))
-    if not copy.exists:
-        rows, folder = read_table(spark, data_dir, table), copy.new_folder()
-        n_tasks = batches * spark.sparkContext.defaultParallelism
-        file_rows = min(math.ceil(rows.count() / n_tasks), _MAX_FILE_ROWS)
-        rows.write.option("maxRecordsPerFile", file_rows).parquet(folder)
-        n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-        copy.commit([folder], {"source": source, "n_files": n_files})
-    if copy.note["source"] != source:
-        raise ValueError(f"{table} has changed since it was replayed into {output.path}")
-    return read_feed(spark, copy.folders[0], table, math.ceil(copy.note["n_files"] / batches))
+    if copy.exists or len(rows.inputFiles()) < max(batches, 2):
+        folder = _copy_once(rows, copy, fingerprint(spark, data_dir, table), batches)
+    n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    return read_feed(spark, folder, table, math.ceil(n_files / batches))
 
 
 @contextmanager
