@@ -9,6 +9,7 @@ import pytest
 from tests import awkward_tables
 from tests.support import TINY_LIMITS, run_sql, start_test_session, write_tables
 from tickerloom.plans.indicators_sql import RSI_PANEL
+from tickerloom.sources import scratch
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +20,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables. TEST_SCALE picks another folder of them than the smallest."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_SCALE", "sf0.001"))
 
 
@@ -52,6 +55,16 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def scratch_dir(configure, monkeypatch, tmp_path) -> Path:
+    """An empty folder that takes the place of the checkpoint directory for one test."""
+    folder = tmp_path / "scratch"
+    folder.mkdir()
+    monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "test.checkpoint.dir")
+    configure("test.checkpoint.dir", folder)
+    return folder
+
+
 @pytest.fixture
 def tiny_limits(configure):
     """Make small tables take the plans that are meant for huge ones."""

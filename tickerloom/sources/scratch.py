@@ -2,31 +2,73 @@
 
 import posixpath
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.sources.files import make_temporary_folder
+from tickerloom.sources.files import make_temporary_folder, remove_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_folders_in_scope: ContextVar[list[str] | None] = ContextVar("folders_in_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder in the cluster's checkpoint directory that lasts as long as the application."""
+    """A new folder in the cluster's checkpoint directory.
+
+    It lasts as long as the enclosing `scratch_scope`, or else as long as the application.
+    """
     context = spark.sparkContext
     parent = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not parent:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         parent = tempfile.gettempdir()
-    return make_temporary_folder(spark, parent)
+    folder = make_temporary_folder(spark, parent)
+    if (made := _folders_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once and return them from a scratch table, with their lineage cut.
 
     Later steps read only the columns they need, and the optimizer learns the table's real size.
     """
     spark = rows.sparkSession
     path = posixpath.join(scratch_folder(spark), "rows")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch folders made in a block as soon as it ends.
+
+    The block receives a form of `materialize` for the results that must outlast it.
+    """
+    outside, made = copy_context(), []
+    token = _folders_in_scope.set(made)
+    try:
+        yield lambda rows: outside.run(materialize, rows)
+    finally:
+        _folders_in_scope.reset(token)
+        for folder in made:
+            remove_temporary_folder(spark, folder)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files when it ends, not at a garbage collection.
+
+    This suits a chain of materialized steps, none of which reads an earlier one's shuffle again.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)

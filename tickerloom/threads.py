@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,6 +13,9 @@ _MAX_THREADS = 8
 def map_concurrently(spark: SparkSession, action: Callable, items: Sequence) -> list:
     """The action's result for each item, in order. A failure is raised once all have ended."""
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
-        # Wrapping anew gives each call its own copy of the caller's job group and tags.
-        calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        # Each call gets its own copy of the caller's job group, tags and scratch scope.
+        calls = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [call.result() for call in calls]
