@@ -29,10 +29,10 @@ def _is_settled(links: DataFrame) -> bool:
     return tangled.where("is_tangled").isEmpty()
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """For each distinct `node`, the `root` (least node) and `size` of its component.
+def linked_roots(links: DataFrame) -> DataFrame:
+    """The `root` (least node) of the component of each linked `node` that is not a root itself.
 
-    `links` are undirected (node, neighbour) pairs among these nodes.
+    `links` are undirected (node, neighbour) pairs.
     """
     stars = materialize(
         links.where("node != neighbour")
@@ -41,6 +41,12 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     )
     while not _is_settled(stars):
         stars = materialize(_small_star(materialize(_large_star(stars))))
+    return stars
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """For each distinct `node`, the `root` and `size` of its component under these `links`."""
+    stars = linked_roots(links)
     sizes = stars.groupBy("root").agg((F.count("*") + 1).alias("size"))
     rooted = nodes.join(stars, "node", "left").selectExpr("node", "coalesce(root, node) AS root")
     sized = look_up(rooted, sizes, ["root"], "left")

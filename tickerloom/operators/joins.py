@@ -16,11 +16,13 @@ _ROWS_PER_FOLLOWER = 1_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table of flat columns against the `BROADCAST_BYTES` limit."""
-    width = F.lit(8 * (len(rows.columns) + 1))
+    """Measure a table of flat columns and arrays of them against the `BROADCAST_BYTES` limit."""
+    width = F.lit(8 * (len(rows.columns) + 1)).cast("long")
     for name, kind in rows.dtypes:
-        if kind == "string":
-            width += F.coalesce(F.octet_length(name), F.lit(0))
+        if kind.startswith("array"):
+            width += 8 * F.coalesce(F.array_size(name), F.lit(0))
+        if kind in ("string", "array<string>"):
+            width += F.octet_length(F.concat_ws("", name))
     return (rows.agg(F.sum(width)).first()[0] or 0) <= BROADCAST_BYTES.get(rows.sparkSession)
 
 
