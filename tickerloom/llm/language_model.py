@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.arrays import cell
+from tickerloom.llm.arrays import cell, chain, scramble
 from tickerloom.llm.ngram_counts import (
     DELETED,
     RETAINED,
@@ -76,11 +76,13 @@ class _Counted:
 
 
 def _held_out_events(segment: Segment, answers: pa.Table, known: _Counted, order: int) -> pa.Table:
-    """The estimates `p` and buckets `b` of each order for the tokens of the deleted part."""
+    """The `count` of the deleted part's tokens by each order's estimate `p` and bucket `b`."""
     is_deleted, events = segment.uses == DELETED, {}
     for n, (_, estimates, buckets) in enumerate(known.estimates(segment, answers, order)):
         events |= {f"p{n}": estimates[is_deleted], f"b{n}": buckets[is_deleted]}
-    return pa.table(events)
+    hashes = [scramble(column.astype(float).view(np.uint64)) for column in events.values()]
+    _, firsts, counts = np.unique(reduce(chain, hashes), return_index=True, return_counts=True)
+    return pa.table(events).take(firsts).append_column("count", [counts])
 
 
 def _expected_counts(
@@ -206,8 +208,8 @@ def score_corpus(
             )
 
         event_schema = ", ".join(f"p{n} double, b{n} int" for n in range(order))
-        events = for_each_segment(_held_out_events, event_schema, retained, order)
-        events = materialize(events.groupBy(events.columns).count())
+        event_schema += ", count long"
+        events = materialize(for_each_segment(_held_out_events, event_schema, retained, order))
         uniform = 1 / (n_distinct + 1)
         weights, converged = fit_weights(events, order, uniform, tolerance, max_iterations)
         scores = keep(for_each_segment(_scores, _SCORE_SCHEMA, training, weights, n_distinct))
