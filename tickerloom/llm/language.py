@@ -142,10 +142,10 @@ def fit_languages(
         return LanguageIdentifier(languages.tolist() or [UNDETERMINED], no_bits, planes, no_bits)
 
     code, texts = codewords(len(languages)), sample["text"].combine_chunks()
-    rows = SparseRows.stack([_profiles(texts[part]) for part in even_slices(texts)])
-    bits = fit_hinge(rows, code[classes], cost)
+    parts = [_profiles(texts[part]) for part in even_slices(texts)]
+    bits = fit_hinge(SparseRows.stack(parts), code[classes], cost)
     n_right = np.ones(code.shape)
-    np.add.at(n_right, classes, bits.margins(rows) * code[classes] > 0)
+    np.add.at(n_right, classes, np.concatenate([*map(bits.margins, parts)]) * code[classes] > 0)
     loss_weights = n_right / n_right.sum(axis=1, keepdims=True)
     return LanguageIdentifier(languages.tolist(), code, bits, loss_weights)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tickerloom.llm.arrays import bounds_of, owners_of
 
 # Text that a task works on at a time, unless an operator needs larger units.
-BATCH_BYTES = 256 << 10
+BATCH_BYTES = 512 << 10
 
 # What a row counts for besides its text, so that batches of tiny texts stay bounded too.
 _ROW_BYTES = 128
