@@ -2,7 +2,7 @@
 
 import posixpath
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
@@ -33,14 +33,16 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(
+    rows: DataFrame, *partition_by: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute rows once and return them from a scratch table, with their lineage cut.
 
     Later steps read only the columns they need, and the optimizer learns the table's real size.
     """
     spark = rows.sparkSession
     path = posixpath.join(scratch_folder(spark), "rows")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**options or {}).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
