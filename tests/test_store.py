@@ -7,9 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, tuples
-from tickerloom.sources import store
-from tickerloom.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from tickerloom.sources import files, store
+from tickerloom.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+)
 from tickerloom.sources.store import OutputFolder
+from tickerloom.threads import map_concurrently
 
 
 @pytest.fixture
@@ -76,3 +82,12 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_scope_frees_its_own_scratch_and_nothing_else(spark, scratch_dir):
+    with scratch_scope(spark) as keep:
+        first, second = map_concurrently(spark, materialize, [spark.range(2), spark.range(3)])
+        kept = keep(first.union(second))
+        assert len(list(scratch_dir.iterdir())) == 3
+    files.remove_temporary_folder(spark, str(scratch_dir))
+    assert len(list(scratch_dir.iterdir())) == 1 and kept.count() == 5

@@ -1,11 +1,14 @@
 """Wide CSV files on disk. The corrupted lines are made up for the tests."""
 
+import csv
 from pathlib import Path
 
-from tests.support import NAN, assert_same_rows, day, frame, price_rows, tuples, write_tables
+import pytest
+
+from tests.support import NAN, day, price_rows, tuples, write_tables
 from tickerloom.plans import csv_files
 from tickerloom.sources import wide_csv
-from tickerloom.sources.store import OutputFolder, VersionedFolder
+from tickerloom.sources.store import OutputFolder, VersionedFolder, current_files
 
 
 def test_import_reads_each_file_by_its_own_header_and_quarantines_bad_lines(spark, tmp_path):
@@ -49,14 +52,31 @@ def test_export_writes_one_file_per_sector_and_replaces_the_earlier_export(spark
     tables = write_tables(tmp_path / "second", price_history=price_rows(b=[2]), listings=listings)
     csv_files.write_price_csv(spark, tables, output_dir)
     assert exported(spark, output_dir) == {"sector=Food": "Date,b\n2024-01-01,2.0\n"}
+    imported = csv_files.import_csv_folder(spark, f"{output_dir}/sector_csv")
+    assert tuples(imported.drop("file_path")) == [("b", day(1), 2)]
+
+
+def test_names_stand_unchanged_and_are_quoted_only_where_they_must_be(spark, tmp_path):
+    names = sorted(["A%B", "A,B", 'say "x"', "two\n2024-01-01,1\nlines", "\r", " pad\t", ""])
+    tables = write_tables(tmp_path / "in", price_history=[(name, day(1), 1) for name in names])
+    result = csv_files.write_price_csv(spark, tables, str(tmp_path))
+    assert tuples(result, "column_no", "ticker") == list(enumerate(names, 1))
+    (path,) = Path(current_files(spark, f"{tmp_path}/sector_csv")).rglob("*.csv")
+    with path.open(newline="") as file:
+        assert list(csv.reader(file)) == [["Date", *names], ["2024-01-01", *["1.0"] * len(names)]]
 
 
-def test_a_huge_sector_continues_in_further_files(spark, tmp_path):
-    closes = {f"T{n}": [n + step / 8 for step in range(7)] for n in range(5)}
-    prices = frame(spark, "price_history", price_rows(**closes))
-    sectors = frame(spark, "ticker string, sector string", [(ticker, "All") for ticker in closes])
-    whole, tiled = str(tmp_path / "whole"), str(tmp_path / "tiled")
-    wide_csv.write_sector_files(prices, sectors, whole)
-    wide_csv.write_sector_files(prices, sectors, tiled, max_columns=2, max_cells=6)
-    assert len(list(Path(tiled).rglob("*.csv"))) == 3 * 3
-    assert_same_rows(*(wide_csv.read_sector_files(spark, folder) for folder in (tiled, whole)))
+@pytest.mark.parametrize(("n_tickers", "n_dates"), [(1_300, 6_500), (17_000, 3)])
+def test_a_huge_sector_is_one_file(spark, tmp_path, n_tickers, n_dates):
+    prices = spark.range(n_tickers * n_dates).selectExpr(
+        f"string(100000 + id div {n_dates}) AS ticker",
+        f"date_from_unix_date(int(id % {n_dates})) AS trade_date",
+        "double(id) AS close_price",
+    )
+    sectors = prices.selectExpr("ticker", "'All' AS sector").distinct()
+    wide_csv.write_sector_files(prices, sectors, str(tmp_path / "export"))
+    assert [path.name for path in tmp_path.glob("export/*/[!.]*")] == ["prices.csv"]
+    is_in_place = f"""close_price = (column_no - 1) * {n_dates} + line_no - 1
+        AND int(ticker) = 99999 + column_no AND unix_date(trade_date) = line_no - 1"""
+    cells = wide_csv.read_sector_files(spark, str(tmp_path / "export"))
+    assert set(cells.selectExpr("count(*)", f"count_if({is_in_place})").first()) == {prices.count()}

@@ -12,7 +12,7 @@ from tickerloom.plans.inputs import stored_prices
 from tickerloom.plans.reports import write_report
 from tickerloom.sources import wide_csv
 from tickerloom.sources.scratch import materialize
-from tickerloom.sources.store import OutputFolder
+from tickerloom.sources.store import OutputFolder, current_files
 from tickerloom.sources.tables import fingerprint, read_table
 
 _FILE = ["file_id"]
@@ -33,9 +33,10 @@ def import_csv_folder(
 ) -> DataFrame:
     """Import any folder of wide CSV files as long rows, each with its `file_path`.
 
-    Here `data_dir` holds the CSV files themselves. Bad lines are stored in `line_quarantine`.
+    Here `data_dir` holds the CSV files themselves, or is an export such as `sector_csv`, of which
+    only the current version is read. Bad lines are stored in `line_quarantine`.
     """
-    texts = wide_csv.read_texts(spark, data_dir)
+    texts = wide_csv.read_texts(spark, current_files(spark, data_dir))
     return _import(texts, ["file_path"], OutputFolder(spark, output_dir))
 
 
@@ -60,7 +61,7 @@ def write_price_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Export the stored prices as one wide CSV per sector, and return the files as read back.
 
     The export becomes the current version of `sector_csv` only when all its files are written, and
-    it shares no file with an earlier export.
+    it shares no file with an earlier export. `store.current_files` gives its folder.
     """
     prices, listings = stored_prices(spark, data_dir), read_table(spark, data_dir, "listings")
     sectors = with_sector(prices.select("ticker").distinct(), listings)
@@ -88,7 +89,7 @@ def benchmark_from_csv(
     Stores `growth_curve`, `calendar_returns` and `metrics` by file, and `line_quarantine`.
     """
     output = OutputFolder(spark, output_dir)
-    lines = _cached_lines(spark, data_dir)
+    lines = materialize(_cached_lines(spark, data_dir))
     output.save("line_quarantine", wide_csv.bad_lines(lines, _FILE))
     daily = equal_weight_returns(matrix_panel(wide_csv.price_cells(lines, _FILE), *_FILE), _FILE)
     report = write_report(output, daily, _FILE)

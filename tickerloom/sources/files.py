@@ -13,6 +13,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path that exists is a folder."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     system, location = _locate(spark, folder)
@@ -21,14 +27,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The path of the folder's last entry, in name order, that matches a glob pattern."""
+def _matches(spark: SparkSession, folder: str, pattern: str):
     literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
     system, location = _locate(spark, posixpath.join(literal_folder, pattern))
-    found = system.globStatus(location)
+    return system.globStatus(location)
+
+
+def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The path of the folder's last entry, in name order, that matches a glob pattern."""
+    found = _matches(spark, folder, pattern)
     return posixpath.join(folder, found[len(found) - 1].getPath().getName()) if found else None
 
 
+def name_parts(spark: SparkSession, folder: str, name: str) -> None:
+    """Give a fixed name to the one file that Spark has just written for each partition."""
+    system, _ = _locate(spark, folder)
+    for status in _matches(spark, folder, "*=*/part-*"):
+        part = status.getPath()
+        if not system.rename(part, part.getParent().suffix(f"/{name}")):
+            raise OSError(f"could not rename {part.toString()}")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under a path."""
     system, location = _locate(spark, path)

@@ -79,6 +79,12 @@ class VersionedFolder:
         _log.info("Stored version %d of %s", self.version, self.path)
 
 
+def current_files(spark: SparkSession, path: str) -> str:
+    """The folder of the latest finished `save_files` at a path. Any other path is its own."""
+    versions = VersionedFolder(spark, path)
+    return versions.folders[-1] if versions.exists else path
+
+
 class StoredTable(VersionedFolder):
     """A Parquet table that is replaced or appended to atomically."""
 
@@ -135,15 +141,24 @@ class KeyedTable(StoredTable):
     """A table with one row per key, whose upserts write only the changed rows.
 
     Reading keeps each key's row with the highest `rank` column, or without one the row upserted
-    last. Repeating an upsert therefore changes nothing.
+    last. Repeating an upsert therefore changes nothing. With an `order` of SQL expressions, files
+    and their pages hold narrow ranges of these, so that a filter on `versions` skips most of them.
     """
 
     _WRITTEN = "_written_in"
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], rank: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        rank: str | None = None,
+        order: Sequence[str] = (),
+    ):
         super().__init__(spark, path)
         self.key = list(key)
         self.rank = rank or self._WRITTEN
+        self.order = list(order)
 
     def read(self) -> DataFrame:
         """The current row of each key."""
@@ -169,6 +184,11 @@ class KeyedTable(StoredTable):
         versions = super()._read(folders)
         return versions if len(folders) == 1 else self.newest(versions)
 
+    def _write(self, rows: DataFrame) -> str:
+        if order := [F.expr(expression) for expression in self.order]:
+            rows = rows.orderBy(*order)
+        return super()._write(rows)
+
 
 class OutputFolder:
     """Where a job keeps its tables. Without a path it is scratch space of this application."""
@@ -185,9 +205,11 @@ class OutputFolder:
         """Open a table, which need not exist yet."""
         return StoredTable(self.spark, self.path_of(name))
 
-    def keyed_table(self, name: str, key: Sequence[str], rank: str | None = None) -> KeyedTable:
+    def keyed_table(
+        self, name: str, key: Sequence[str], rank: str | None = None, order: Sequence[str] = ()
+    ) -> KeyedTable:
         """Open a table for upserts, which need not exist yet."""
-        return KeyedTable(self.spark, self.path_of(name), key, rank)
+        return KeyedTable(self.spark, self.path_of(name), key, rank, order)
 
     def save(self, name: str, rows: DataFrame, recipe: dict | None = None) -> DataFrame:
         """Replace a table, unless it was finished from the `recipe`, and return it as read back."""

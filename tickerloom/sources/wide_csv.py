@@ -1,34 +1,31 @@
 """Wide price CSV files: a header `Date,TICKER,...`, then one line of closes per date.
 
 Spark's CSV reader applies one schema to a whole folder, but here each file has tickers of its own.
-So files are read as text and split by expressions. The format has no quoting and no trimming.
+So files are read as text and split by expressions. Cached files have no quoting and no trimming.
+An export quotes only the tickers that hold a comma, a quote or a line break.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import parse_date
 from tickerloom.functions.numeric import parse_number
-from tickerloom.operators import ordered
-from tickerloom.operators.calendar import align, trading_calendar
+from tickerloom.operators.calendar import align
+from tickerloom.operators.joins import look_up
+from tickerloom.operators.ordered import so_far, throughout
 from tickerloom.operators.parsing import with_columns_once
 from tickerloom.settings import shuffle_partitions
-from tickerloom.sources.files import last_match
+from tickerloom.sources.files import last_match, name_parts
 from tickerloom.sources.scratch import materialize
 
-# A sector beyond these sizes continues in further files, each complete with its own header.
-# The column limit is the widest sheet that common spreadsheets open.
-MAX_FILE_COLUMNS = 16_383
-MAX_FILE_CELLS = 8_000_000
-
-# Characters that cannot stand in a header cell, and the escapes written in their place.
-_HEADER_ESCAPES = {"%": "%25", ",": "%2C", '"': "%22", "\t": "%09", "\r": "%0D", "\n": "%0A"}
-
 _MIN_SHARDS = 64
 
-_EXPORT_FILE = ["sector", "first_column", "first_line"]
+EXPORT_FILE_NAME = "prices.csv"
+
+# A comma and the header cell after it, which may be in quotes.
+_HEADER_CELL = r',((?:"[^"]*+")++|[^,]*+)'
 
 
 def split_lines(texts: DataFrame, file: Sequence[str]) -> DataFrame:
@@ -37,9 +34,10 @@ def split_lines(texts: DataFrame, file: Sequence[str]) -> DataFrame:
     `file` names the columns that identify a file. `line_no` counts from 1 after the header.
     """
     lines = F.split(F.regexp_replace("csv_text", r"\r?\n\z", ""), r"\r?\n")
+    header = F.get("lines", 0).alias("header")
     numbered = (
-        with_columns_once(texts.select(*file, lines.alias("lines")), header=F.get("lines", 0))
-        .select(*file, "header", F.posexplode("lines").alias("line_no", "line"))
+        with_columns_once(texts, lines=lines)
+        .select(*file, header, F.posexplode("lines").alias("line_no", "line"))
         .where(F.col("line_no") > 0)
         .withColumn("trade_date", parse_date(F.substring_index("line", ",", 1)))
     )
@@ -120,84 +118,85 @@ def read_texts(spark: SparkSession, folder: str, partitions: str | None = None)
     return texts.withColumnRenamed("value", "csv_text")
 
 
-def _replace_all(text: Column, pairs: Sequence[tuple[str, str]]) -> Column:
-    for old, new in pairs:
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
+def _quoted(name: Column) -> Column:
+    in_quotes = F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(name.rlike(r'[,"\r\n]'), in_quotes).otherwise(name)
+
+
+def _unquoted(cell: Column) -> Column:
+    inside = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), inside).otherwise(cell)
 
 
-def write_sector_files(
-    prices: DataFrame,
-    sectors: DataFrame,
-    folder: str,
-    max_columns: int = MAX_FILE_COLUMNS,
-    max_cells: int = MAX_FILE_CELLS,
-) -> None:
+def write_sector_files(prices: DataFrame, sectors: DataFrame, folder: str) -> None:
     """Write a wide CSV per sector, with its tickers in order and a line for every date of `prices`.
 
-    `sectors` has one (ticker, sector) row per ticker. Files lie under
-    `sector=S/first_column=C/first_line=L`, where C and L are 1 unless a sector needs several files.
+    `sectors` has one (ticker, sector) row per ticker. A sector is the file `sector=S/prices.csv`,
+    whatever its size. All tasks build its lines, and one then writes them out in order.
     """
-    sectors = materialize(sectors)
-    numbered = ordered.scan(
-        sectors,
-        ["sector"],
-        ["ticker"],
-        sectors.count(),
-        column_no=ordered.position(),
-        n_columns=ordered.group_size(),
-    )
-    columns = numbered.selectExpr(
-        "sector",
-        "ticker",
-        "column_no",
-        f"column_no - (column_no - 1) % {max_columns} AS first_column",
-        f"greatest({max_cells} DIV least(n_columns, {max_columns}), 1) AS lines_per_file",
-    )
 
     def joined(cell: Column) -> Column:
-        cells = F.sort_array(F.collect_list(F.struct("column_no", cell.alias("cell"))))
-        return F.array_join(cells["cell"], ",", "")
-
-    calendar = trading_calendar(prices)
-    sheet = ["sector", "first_column", "lines_per_file"]
-    body = (
-        align(prices, calendar)
-        .join(columns, "ticker")
-        .groupBy(*sheet, "trade_date")
-        .agg(joined(F.col("close_price").cast("string")).alias("cells"))
-        .join(F.broadcast(calendar), "trade_date")
-        .withColumn("first_line", F.expr("date_no - (date_no - 1) % lines_per_file"))
-        .select(*_EXPORT_FILE, "date_no", F.concat_ws(",", "trade_date", "cells").alias("line"))
-    )
-    headers = (
-        columns.groupBy(*sheet)
-        .agg(joined(_replace_all(F.col("ticker"), list(_HEADER_ESCAPES.items()))).alias("cells"))
-        .withColumn("n_dates", calendar.agg(F.count("*")).scalar())
-        .withColumn("first_line", F.explode(F.sequence(F.lit(1), "n_dates", "lines_per_file")))
-        .select(*_EXPORT_FILE, F.lit(0), F.concat(F.lit("Date,"), "cells"))
-    )
+        cells = F.sort_array(F.collect_list(F.struct("ticker", cell.alias("cell"))))
+        return F.array_join(cells["cell"], ",", "").alias("cells")
+
+    sectors = materialize(sectors)
+    body = align(prices).join(sectors, "ticker").groupBy("sector", "trade_date")
+    headers = sectors.groupBy("sector").agg(joined(_quoted(F.col("ticker"))))
+    first_cell = F.coalesce(F.col("trade_date").cast("string"), F.lit("Date"))
     (
-        body.union(headers)
-        .repartition(*_EXPORT_FILE)
-        .sortWithinPartitions(*_EXPORT_FILE, "date_no")
-        .drop("date_no")
-        .write.partitionBy(*_EXPORT_FILE)
-        # Each line is one value, so the separator is a character that no line contains.
-        .csv(folder, sep="\t", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        body.agg(joined(F.col("close_price").cast("string")))
+        .unionByName(headers, allowMissingColumns=True)
+        .repartition("sector")
+        .sortWithinPartitions("sector", F.asc_nulls_first("trade_date"))
+        .select("sector", F.concat_ws(",", first_cell, "cells"))
+        .write.partitionBy("sector")
+        .option("maxRecordsPerFile", 0)
+        .text(folder)
     )
+    name_parts(prices.sparkSession, folder, EXPORT_FILE_NAME)
+
+
+def _export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of an export, with `line_no` from 1 after the header and up to 0 within it."""
+    if last_match(spark, folder, "*=*") is None:
+        return spark.createDataFrame([], "sector string, line_no int, line string")
+    files = spark.read.schema("value string, sector string").text(folder, lineSep="\n")
+    lines = materialize(
+        files.select(
+            # Spark reads the folder of an empty name back as null.
+            F.coalesce("sector", F.lit("")).alias("sector"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("line_id"),
+            F.col("value").rlike('^Date,|"').alias("is_in_header"),
+            F.col("value").alias("line"),
+        )
+    )
+    # A quoted line break continues the header, so it reaches through the last line with a quote.
+    in_file = Window.partitionBy("sector").orderBy("split", "line_id")
+    numbered = lines.withColumn("number", F.count("*").over(so_far(in_file)))
+    header_end = F.max(F.when(F.col("is_in_header"), F.col("number"))).over(throughout(in_file))
+    line_no = (F.col("number") - header_end).cast("int").alias("line_no")
+    spread = lines.repartition(shuffle_partitions(spark), "line_id")
+    return spread.join(numbered.select("line_id", line_no), "line_id")
 
 
 def read_sector_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every cell of an export, with its `column_no` and `line_no` within its sector."""
-    texts = read_texts(spark, folder, "sector string, first_column int, first_line int")
-    unescapes = [(escape, text) for text, escape in reversed(_HEADER_ESCAPES.items())]
-    return price_cells(split_lines(texts, _EXPORT_FILE), _EXPORT_FILE).select(
-        # Spark reads the folder of an empty name back as null.
-        F.coalesce("sector", F.lit("")).alias("sector"),
-        _replace_all(F.col("ticker"), unescapes).alias("ticker"),
-        "trade_date",
-        F.expr("first_column + column_no - 1 AS column_no"),
-        F.expr("first_line + line_no - 1 AS line_no"),
-        "close_price",
+    """Every cell of an export, with its `column_no` and `line_no`. Tasks share a large file."""
+    lines = _export_lines(spark, folder)
+    header = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+    names = F.transform(F.regexp_extract_all(header, F.lit(_HEADER_CELL)), _unquoted)
+    headers = lines.where("line_no <= 0").groupBy("sector").agg(names.alias("names"))
+    columns = materialize(headers.select("sector", F.posexplode("names").alias("index", "ticker")))
+    cells = (
+        with_columns_once(lines.where("line_no > 0"), cells=F.split("line", ","))
+        .select("sector", "line_no", F.get("cells", 0).alias("date"), F.posexplode("cells"))
+        .withColumn("index", F.col("pos") - 1)
+    )
+    return look_up(cells, columns, ["sector", "index"]).select(
+        "sector",
+        "ticker",
+        F.col("date").try_cast("date").alias("trade_date"),
+        F.col("pos").alias("column_no"),
+        "line_no",
+        parse_number(F.col("col")).alias("close_price"),
     )
