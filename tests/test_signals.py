@@ -2,12 +2,23 @@
 
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tests.support import NAN, assert_same_rows, day, frame, price_rows, tuples, values
+from tests.support import (
+    NAN,
+    assert_same_rows,
+    day,
+    frame,
+    price_rows,
+    tuples,
+    values,
+    write_tables,
+)
 from tickerloom.functions.signals import bucket, buy_oversold, in_band, is_oversold
 from tickerloom.operators import callbacks, distribution, performance, rsi, strategy
 from tickerloom.operators.cross_section import standardize_and_rank
+from tickerloom.plans.features import per_date_transform
 
 PANEL = "ticker string, trade_date date, fwd_ret_1d double, ret_1d double"
 
@@ -148,15 +159,25 @@ def test_callers_date_functions_agree_with_the_built_in_ones(daily):
         "z_score": lambda values: (values - values.mean()) / values.std(),
         "pct_rank": lambda values: values.rank(pct=True).to_numpy(),
     }
-    found = callbacks.transform_by_date(daily, "ret_1d", functions, largest=2)
+    found = callbacks.transform_by_date(daily, "ret_1d", functions)
     assert_same_rows(found, standardize_and_rank(daily, "ret_1d", largest=2))
 
 
-def test_callers_date_functions_refuse_dates_too_large_for_a_task(daily):
-    with pytest.raises(ValueError, match="in one task"):
-        callbacks.transform_by_date(daily, "ret_1d", {"same": lambda x: x}, largest=10**9)
+def test_any_date_function_of_the_right_length_works_at_any_size(spark, tmp_path, tiny_limits):
+    prices = price_rows(**{ticker: [1, n + 2, 9] for n, ticker in enumerate("ABCDE")})
+    tables = write_tables(tmp_path, price_history=prices)
+    functions = {
+        "unlabelled": lambda returns: pd.Series(2 * returns.to_numpy()),
+        "reordered": lambda returns: 2 * returns.iloc[::-1],
+        "listed": lambda returns: [2 * value for value in returns],
+    }
+    found = per_date_transform(spark, tables, functions=functions)
+    assert tuples(found, "ret_1d", *functions) == [(n, 2 * n, 2 * n, 2 * n) for n in range(1, 6)]
+    with pytest.raises(PythonException, match="4 values for 5"):
+        per_date_transform(spark, tables, functions={"short": lambda x: x.iloc[1:]}).collect()
 
 
-def test_a_plain_python_rule_agrees_with_the_built_in_one(rated):
-    rule = callbacks.python_rule(lambda value: int(value < 30))
+@pytest.mark.parametrize("make_rule", [callbacks.python_rule, callbacks.series_rule])
+def test_a_python_rule_agrees_with_the_built_in_one(rated, make_rule):
+    rule = make_rule(lambda value: value < 30)
     assert_same_rows(strategy.with_positions(rated, rule), strategy.with_positions(rated))

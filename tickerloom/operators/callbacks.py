@@ -10,13 +10,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickerloom.functions.signals import Rule
-from tickerloom.operators.ordered import fits_one_task
 from tickerloom.operators.rsi import RSI_WINDOW
-from tickerloom.settings import GROUP_ROWS
 
 SeriesFunction = Callable[[pd.Series], pd.Series]
 
 
+def _aligned(result, labels: pd.Index, may_be_shorter: bool) -> np.ndarray:
+    """A result in the order of `labels`: by label if it carries theirs, and else by position."""
+    if isinstance(result, pd.Series) and result.index.is_unique and result.index.isin(labels).all():
+        if may_be_shorter or len(result) == len(labels):
+            result = result.reindex(labels)
+    values = pd.Series(result, labels if np.isscalar(result) else None, "float64").to_numpy()
+    if len(values) != len(labels):
+        raise ValueError(f"a function gave {len(values)} values for {len(labels)}")
+    return values
+
+
 def _transform(
     panel: DataFrame, group: str, index: str, value: str, functions: Mapping[str, SeriesFunction]
 ) -> DataFrame:
@@ -28,7 +37,7 @@ def _transform(
         labels = pd.Index(rows[index].to_numpy(), name=index)
         series = pd.Series(rows[value].to_numpy(), index=labels, name=value)
         for name, function in functions.items():
-            result = pd.Series(function(series.copy()), index=labels, dtype="float64")
+            result = _aligned(function(series.copy()), labels, may_be_shorter=group == "ticker")
             rows = rows.append_column(name, pa.Array.from_pandas(result))
         return rows
 
@@ -41,37 +50,39 @@ def transform_by_ticker(
 ) -> DataFrame:
     """Add a column per function of each ticker's `value` series, indexed by ascending date.
 
-    A result is aligned by date. It may be shorter than its input; the other rows get null.
+    A result is aligned by date. It may be shorter than its input; the other rows get null. One
+    that does not carry the dates is taken by position, and must be as long.
     """
     return _transform(panel, "ticker", "trade_date", value, functions)
 
 
 def transform_by_date(
-    panel: DataFrame, value: str, functions: Mapping[str, SeriesFunction], largest: int
+    panel: DataFrame, value: str, functions: Mapping[str, SeriesFunction]
 ) -> DataFrame:
-    """Add a column per function of each date's `value` series, indexed by ticker.
+    """Add a column per function of each date's `value` series, indexed by ascending ticker.
 
-    An opaque function must see the whole date at once, so this refuses to start when `largest`,
-    the number of tickers, is over the limit for one task. The `cross_section` operators have no
-    such limit.
+    A result must have as many values. It is aligned by ticker, or by position if it does not carry
+    the tickers. An opaque function must see a whole date in one task; the `cross_section`
+    operators can split one.
     """
-    if not fits_one_task(panel, largest):
-        raise ValueError(
-            f"a date may have {largest} rows, more than {GROUP_ROWS.key} allows in one task"
-        )
     return _transform(panel, "trade_date", "ticker", value, functions)
 
 
-def python_rule(decide: Callable[[float], float]) -> Rule:
-    """Make a rule of a plain function from one value to a position. A missing value is NaN."""
+def series_rule(decide: SeriesFunction) -> Rule:
+    """Make a rule of a function from a batch of values to as many positions. Missing is NaN."""
 
     @F.pandas_udf(DoubleType())
     def positions(values: pd.Series) -> pd.Series:
-        return values.astype("float64").map(decide).astype("float64")
+        return pd.Series(decide(values.astype("float64")), dtype="float64")
 
     return positions
 
 
+def python_rule(decide: Callable[[float], float]) -> Rule:
+    """Make a rule of a function from one value to a position. `series_rule` is much faster."""
+    return series_rule(lambda values: values.map(decide))
+
+
 def smoothed_rsi(returns: pd.Series, window: int = RSI_WINDOW) -> pd.Series:
     """Wilder's RSI, from the `window`-th return on: exponential means seeded with a plain mean."""
 

@@ -101,7 +101,6 @@ def per_date_transform(
     values to as many values, replace it and give a column under their key.
     """
     panel = stored_panel(spark, data_dir).drop("fwd_ret_1d")
-    largest = count_tickers(stored_prices(spark, data_dir))
     if functions:
-        return callbacks.transform_by_date(panel, "ret_1d", functions, largest)
-    return standardize_and_rank(panel, "ret_1d", largest)
+        return callbacks.transform_by_date(panel, "ret_1d", functions)
+    return standardize_and_rank(panel, "ret_1d", count_tickers(stored_prices(spark, data_dir)))
