@@ -24,9 +24,6 @@ NEUTRAL_VALUES = {
     **{name: 50.0 for name in ("rsi", *MODEL_NAMES)},
 }
 
-# Training targets are limited to this size, so that one wrong price cannot buy itself a tree.
-TARGET_LIMIT = 0.2
-
 LEARNING_RATE = 0.3
 
 
@@ -63,8 +60,20 @@ def _assembler() -> VectorAssembler:
 
 
 def _examples(features: DataFrame) -> DataFrame:
-    label = F.greatest(F.least("fwd_ret_1d", F.lit(TARGET_LIMIT)), F.lit(-TARGET_LIMIT))
-    return _assembler().transform(features).select("features", label.alias("label"))
+    return _assembler().transform(features).selectExpr("features", "fwd_ret_1d AS label")
+
+
+def limit_targets(training: DataFrame, limit: float) -> DataFrame:
+    """Cut training targets off at a size, so that one wrong price cannot buy itself a tree."""
+    if limit <= 0:
+        raise ValueError(f"the limit must be positive, got {limit}")
+    limited = F.greatest(F.least("fwd_ret_1d", F.lit(limit)), F.lit(-limit))
+    return training.withColumn("fwd_ret_1d", limited)
+
+
+def baseline_error(validation: DataFrame) -> float:
+    """The root mean squared error of always predicting zero, which a useful model must beat."""
+    return validation.agg(F.sqrt(F.avg(F.pow("fwd_ret_1d", 2)))).first()[0]
 
 
 def _trees(depth: int, n_trees: int, seed: int) -> GBTRegressor:

@@ -5,6 +5,7 @@ maximum to full precision. Spark ML's quasi-Newton solver takes several times as
 stops at eight digits.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -67,4 +68,6 @@ def fit_probability(training: DataFrame, label: str, features: Sequence[str]) ->
         coefficients, lowest = coefficients + step, loss
         if -gradient @ step < _FINAL_GAIN:
             break
+    else:
+        logging.getLogger(__name__).warning("no convergence in %d steps", _MAX_STEPS)
     return 1 / (1 + F.exp(-_log_odds(terms, coefficients)))

@@ -8,6 +8,7 @@ The model is fitted by expectation-maximization (Baum-Welch). Tasks run the forw
 over their tickers, Spark adds up the expected counts, and only those few numbers are collected.
 """
 
+import logging
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -134,6 +135,8 @@ def fit_regimes(
         if fit - best < tolerance:
             break
         best = fit
+    else:
+        logging.getLogger(__name__).warning("no convergence in %d iterations", max_iterations)
     order = np.argsort(model.emission @ _SYMBOL_MOVES, kind="stable")
     return RegimeModel(model.start[order], model.transition[order][:, order], model.emission[order])
 

@@ -5,6 +5,7 @@ cells find good centres, which Lloyd's iterations over all points then settle. U
 start, this does not depend on partitioning and does not overlook a far outlier.
 """
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -87,6 +88,7 @@ def _settle(points: DataFrame, axes: list[str], centres: list, k: int) -> list:
             return earlier
         else:
             earlier, centres = [centres[group.label] for group in groups], means
+    logging.getLogger(__name__).warning("no convergence in %d iterations", _MAX_ITERATIONS)
     return centres
 
 

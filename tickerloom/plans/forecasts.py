@@ -67,6 +67,7 @@ def boosted_return_model(
     depths: Sequence[int] = (2, 4),
     max_trees: int = 10,
     held_out: float = 0.08,
+    target_limit: float | None = None,
 ) -> DataFrame:
     """Tune boosted trees on momentum, RSI and outside scores, and predict next-day returns.
 
@@ -74,6 +75,9 @@ def boosted_return_model(
     best setting is refitted on everything before the test period. Stores the Spark ML model in
     `return_model`, every setting's error in `tuning_trials`, and the test period's predictions,
     which are returned, in `predictions`. With fewer than three dates nothing is predicted.
+
+    Errors are of the real returns, beside the `baseline_rmse` of predicting zero. A `target_limit`
+    cuts off only the returns that the trees are fitted to.
     """
     output = OutputFolder(spark, output_dir)
     scores = read_table(spark, data_dir, "model_scores")
@@ -84,8 +88,12 @@ def boosted_return_model(
 
     is_validated, is_tested = (F.col("trade_date") >= date_literal(start) for start in periods)
     known = rows.where(~is_tested)
-    trials = boosting.tune(known.where(~is_validated), known.where(is_validated), depths, max_trees)
+    validation = known.where(is_validated)
+    if target_limit is not None:
+        known = boosting.limit_targets(known, target_limit)
+    trials = boosting.tune(known.where(~is_validated), validation, depths, max_trees)
     tried = spark.createDataFrame(pa.Table.from_pylist([trial._asdict() for trial in trials]))
+    tried = tried.withColumn("baseline_rmse", F.lit(boosting.baseline_error(validation)))
     output.save("tuning_trials", tried.coalesce(1))
     folder = output.save_files("return_model", boosting.fit(known, trials[0]).save)
     scored = PipelineModel.load(folder).transform(rows.where(is_tested))
