@@ -12,7 +12,7 @@ from tickerloom.operators.returns import by_date
 
 
 def spikes(prices: DataFrame, factor: float) -> DataFrame:
-    """Prices more than `factor` times above or below both of their positive neighbours."""
+    """Prices over `factor` times above or below two positive neighbours that lie within it."""
     if factor <= 1:
         raise ValueError(f"factor must be above 1, got {factor}")
     history, price = by_date("ticker"), F.col("close_price")
@@ -26,16 +26,16 @@ def spikes(prices: DataFrame, factor: float) -> DataFrame:
         .withColumns(neighbours)
         .where("price_before > 0 AND price_after > 0")
         .where((price > factor * higher) | (factor * price < lower))
+        .where(higher <= factor * lower)
     )
 
 
-def drawdowns(prices: DataFrame) -> DataFrame:
-    """One row per run of a ticker's positive prices below its highest earlier price."""
+def _falls(prices: DataFrame) -> DataFrame:
     history = by_date("ticker")
     # Among equal highs the struct picks the latest date, so equalling the peak ends an episode.
     peak = F.max(F.struct("close_price", "trade_date")).over(so_far(history))
     return (
-        prices.where(is_finite("close_price") & (F.col("close_price") > 0))
+        prices.where(is_finite("close_price"))
         .withColumns({"peak": peak, "next_date": F.lead("trade_date").over(history)})
         .where("close_price < peak.close_price")
         .groupBy("ticker", F.col("peak.trade_date").alias("peak_date"))
@@ -48,6 +48,23 @@ def drawdowns(prices: DataFrame) -> DataFrame:
     )
 
 
+def drawdowns(prices: DataFrame) -> DataFrame:
+    """One row per run of a ticker's positive prices below its highest earlier price."""
+    return _falls(prices.where(F.col("close_price") > 0))
+
+
+def growth_drawdowns(curves: DataFrame) -> DataFrame:
+    """One row per run of a series' growth below its highest earlier value.
+
+    The first peak is the unit invested, dated the day before the curve. A total loss has depth -1.
+    """
+    values = curves.selectExpr("series AS ticker", "trade_date", "growth AS close_price")
+    values = values.withColumn("is_first", F.row_number().over(by_date("ticker")) == 1)
+    points = "stack(2, trade_date, close_price, trade_date - 1, IF(is_first, 1D, NULL))"
+    opened = values.selectExpr("ticker", f"{points} AS (trade_date, close_price)")
+    return _falls(opened).withColumnRenamed("ticker", "series")
+
+
 def _moments(frame: WindowSpec) -> Column:
     return F.struct(
         F.avg("ret_1d").over(frame).alias("own_mean"),

@@ -40,9 +40,7 @@ def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strategy_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every fall of the benchmark's and the oversold strategy's growth from its last high."""
-    curves = with_growth(standard_series(spark, data_dir))
-    values = curves.selectExpr("series AS ticker", "trade_date", "growth AS close_price")
-    return risk.drawdowns(values).withColumnRenamed("ticker", "series")
+    return risk.growth_drawdowns(with_growth(standard_series(spark, data_dir)))
 
 
 def rolling_risk(spark: SparkSession, data_dir: str, *, window: int = TRADING_DAYS) -> DataFrame:

@@ -8,6 +8,7 @@ SELECT *, lag(close_price) OVER {BY_TICKER} AS price_before,
        lead(close_price) OVER {BY_TICKER} AS price_after
 FROM price_history WHERE isfinite(close_price)
 QUALIFY price_before > 0 AND price_after > 0
+    AND price_before <= 1.5 * price_after AND price_after <= 1.5 * price_before
     AND (close_price > 1.5 * price_before AND close_price > 1.5 * price_after
          OR 1.5 * close_price < price_before AND 1.5 * close_price < price_after)"""
 
@@ -17,7 +18,7 @@ def _drawdowns(prices: str) -> str:
 WITH highs AS (
     SELECT *, max(close_price) OVER {BY_TICKER} AS high,
            if(close_price = high, trade_date, NULL) AS high_date
-    FROM {prices} WHERE isfinite(close_price) AND close_price > 0),
+    FROM {prices} WHERE isfinite(close_price)),
 framed AS (
     SELECT *, max(high_date) OVER {BY_TICKER} AS peak_date,
            min(high_date) OVER (PARTITION BY ticker ORDER BY trade_date DESC) AS recovery_date
@@ -27,9 +28,11 @@ SELECT ticker, peak_date, first(trade_date ORDER BY close_price, trade_date) AS
 FROM framed WHERE close_price < high GROUP BY ALL"""
 
 
-DRAWDOWN_EPISODES = _drawdowns("price_history")
+DRAWDOWN_EPISODES = _drawdowns("(FROM price_history WHERE close_price > 0)")
 
-_CURVES = f"({CUMULATIVE_GROWTH}) curves(ticker, trade_date, close_price)"
+_CURVES = f"""(
+    WITH points(ticker, trade_date, close_price) AS ({CUMULATIVE_GROWTH})
+    FROM points UNION ALL SELECT ticker, min(trade_date) - 1, 1 FROM points GROUP BY ticker)"""
 
 STRATEGY_DRAWDOWNS = f"SELECT * RENAME (ticker AS series) FROM ({_drawdowns(_CURVES)})"
 
