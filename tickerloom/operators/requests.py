@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import DateLike, as_date, date_literal, parse_date
 from tickerloom.operators.bars import current_bars, current_closes
 from tickerloom.operators.calendar import DAY, align, keep_dense, trading_calendar
 from tickerloom.operators.joins import join_followers
+from tickerloom.sources.scratch import materialize
 
 # The loader's default range, with the end excluded.
 RECENT_START = "2025-10-01"
@@ -51,14 +52,39 @@ def check_requests(
     return canonical.withColumn("reason", F.expr(reason))
 
 
+def with_request_key(checked: DataFrame, source: str = "") -> DataFrame:
+    """Add to checked requests the `entry_key` that equal ones share; null if rejected."""
+    wanted = F.struct(F.lit(source).alias("source"), "tickers", "start_date", "end_date")
+    digest = F.sha2(F.to_json(wanted), 256)
+    return checked.withColumn("entry_key", F.when(F.col("reason").isNull(), digest))
+
+
+def _month_no(date: Column | str) -> Column:
+    return 12 * F.year(date) + F.month(date)
+
+
 def requested_rows(daily: DataFrame, requests: DataFrame, owner: str) -> DataFrame:
-    """Each request's rows of a daily price table, under the request's `owner` column."""
-    asked = requests.select(owner, F.explode("tickers").alias("ticker"), "start_date", "end_date")
-    # The overall range reaches the scan, which then skips the years that nobody asked for.
-    first, end = map(date_literal, requests.agg(F.min("start_date"), F.max("end_date")).first())
-    wanted = daily.where((F.col("trade_date") >= first) & (F.col("trade_date") < end))
+    """Each request's rows of a daily price table, under the request's `owner` column.
+
+    The join is on ticker and month, so a request meets no row outside the months that it covers.
+    """
+    priced = daily.agg(F.struct(F.min("trade_date").alias("on"), F.max("trade_date").alias("to")))
+    overall = requests.agg(F.min("start_date").alias("first"), F.max("end_date").alias("end"))
+    overlap = overall.select(
+        F.greatest("first", priced.scalar()["on"]), F.least(F.col("end") - 1, priced.scalar()["to"])
+    )
+    # The overall range reaches the scan, and keeps a request for centuries from listing them all.
+    first, last = map(date_literal, overlap.first())
+    own_first, own_last = F.greatest("start_date", first), F.least(F.col("end_date") - 1, last)
+    asked = (
+        requests.where(own_first <= own_last)
+        .select(owner, F.explode("tickers").alias("ticker"), "start_date", "end_date")
+        .withColumn("month_no", F.explode(F.sequence(_month_no(own_first), _month_no(own_last))))
+    )
+    wanted = daily.where(F.col("trade_date").between(first, last))
+    wanted = wanted.select(*DAY, "close_price", _month_no("trade_date").alias("month_no"))
     return (
-        join_followers(wanted.select(*DAY, "close_price"), asked, spread_by="trade_date")
+        join_followers(wanted, asked, ["ticker", "month_no"], spread_by="trade_date")
         .where("trade_date >= start_date AND trade_date < end_date")
         .select(owner, *DAY, "close_price")
     )
@@ -81,13 +107,18 @@ def _slots(found: DataFrame, lists: DataFrame, owner: str) -> DataFrame:
 
 
 def serve_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
-    """Every asked ticker on every date on which one of the request's tickers has a bar."""
-    found = requested_rows(current_bars(bars), requests, "request_id")
-    return (
-        _slots(found, requests, "request_id")
-        .select("request_id", "trade_date", F.inline("slots"))
-        .select("request_id", *DAY, "close_price")
-    )
+    """Every asked ticker on every date on which one of the request's tickers has a bar.
+
+    `requests` are accepted ones with their `entry_key`. Equal ones are computed once.
+    """
+    key = ["entry_key"]
+    distinct = materialize(requests.select(*key, "tickers", "start_date", "end_date").distinct())
+    found = materialize(requested_rows(current_bars(bars), distinct, *key))
+    asked = distinct.select(*key, F.explode("tickers").alias("ticker"))
+    grid = found.select(*key, "trade_date").distinct().join(asked, key)
+    served = grid.join(found, [*key, *DAY], "left")
+    callers = requests.select(*key, "request_id")
+    return join_followers(served, callers, key).select("request_id", *DAY, "close_price")
 
 
 def list_members(watchlists: DataFrame) -> DataFrame:

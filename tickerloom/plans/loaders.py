@@ -26,12 +26,13 @@ HISTORY_START = "2000-01-01"
 HISTORY_END = "2025-10-21"
 
 
-def _stored_universe(output: OutputFolder, data_dir: str, source: str) -> DataFrame:
+def _stored_universe(output: OutputFolder, data_dir: str) -> DataFrame:
     def build() -> DataFrame:
         parsed = materialize(parsed_pages(output.spark, data_dir).drop("cells"))
         output.save("page_quarantine", pages.failed_pages(parsed))
         return pages.current_universe(parsed)
 
+    source = fingerprint(output.spark, data_dir, "constituent_pages")
     return output.table("universe").reuse_or_build({"source": source}, build)
 
 
@@ -53,7 +54,7 @@ def universe_prices(
     source = fingerprint(spark, data_dir, "constituent_pages", "bars")
     return output.table("universe_prices").reuse_or_build(
         {"source": source, "start": start_date, "end": end_date, "min_obs": min_obs},
-        lambda: requests.universe_closes(_stored_universe(output, data_dir, source), bars, min_obs),
+        lambda: requests.universe_closes(_stored_universe(output, data_dir), bars, min_obs),
     )
 
 
@@ -79,7 +80,7 @@ def recent_universe_prices(
         if asked:
             chosen = spark.createDataFrame([(ticker,) for ticker in asked], "ticker string")
         else:
-            chosen = _stored_universe(output, data_dir, source)
+            chosen = _stored_universe(output, data_dir)
         return requests.universe_closes(chosen, bars)
 
     recipe = {"source": source, "tickers": asked, "start": start_date, "end": end_date}
@@ -110,6 +111,7 @@ def ticker_prices(
         else:
             calls = read_table(spark, data_dir, "price_requests")
         checked = requests.check_requests(calls, start_date, end_date)
+        checked = materialize(requests.with_request_key(checked))
         output.save("rejected_requests", checked.where("reason IS NOT NULL"))
         accepted = checked.where("reason IS NULL")
         return requests.serve_requests(accepted, read_table(spark, data_dir, "bars"))
@@ -125,6 +127,7 @@ def request_cache(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     cache = RequestCache(OutputFolder(spark, output_dir), fingerprint(spark, data_dir, "bars"))
     keyed = cache.with_keys(requests.check_requests(read_table(spark, data_dir, "price_requests")))
+    keyed = materialize(keyed)
     build_no = cache.fill(keyed, current_closes(read_table(spark, data_dir, "bars")))
     is_builder = F.expr("request_id = served_by") & (F.col("build_no") == F.lit(build_no))
     served = cache.entries_for(keyed).select(

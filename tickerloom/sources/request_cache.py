@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators.calendar import DAY
 from tickerloom.operators.joins import join_followers, look_up
-from tickerloom.operators.requests import requested_rows
+from tickerloom.operators.requests import requested_rows, with_request_key
 from tickerloom.sources.scratch import materialize
 from tickerloom.sources.store import OutputFolder
 
@@ -24,9 +24,7 @@ class RequestCache:
 
     def with_keys(self, checked: DataFrame) -> DataFrame:
         """Add to checked requests the `entry_key` that equal ones share; null if rejected."""
-        wanted = F.struct(F.lit(self._source).alias("source"), "tickers", "start_date", "end_date")
-        digest = F.sha2(F.to_json(wanted), 256)
-        return checked.withColumn("entry_key", F.when(F.col("reason").isNull(), digest))
+        return with_request_key(checked, self._source)
 
     def fill(self, keyed: DataFrame, closes: DataFrame) -> int | None:
         """Build the entries that the requests lack. Returns the `build_no`, or None if none did."""
