@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import awkward_tables
-from tests.support import TINY_LIMITS, run_sql, start_test_session, write_tables
+from tests.support import TINY_LIMITS, plan_of, run_sql, start_test_session, write_tables
 from tickerloom.plans.indicators_sql import RSI_PANEL
 from tickerloom.sources import scratch
 
@@ -65,6 +66,27 @@ def scratch_dir(configure, monkeypatch, tmp_path) -> Path:
     return folder
 
 
+@pytest.fixture
+def plans(spark, configure, monkeypatch) -> list[str]:
+    """The plans of everything that is stored, fetched or counted during one test."""
+    configure("spark.sql.maxMetadataStringLength", 2_000)
+    recorded = []
+
+    def record(owner: type, name: str) -> None:
+        action = getattr(owner, name)
+
+        def recording(self, *arguments, **options):
+            recorded.append(plan_of(self._df if owner is DataFrameWriter else self))
+            return action(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, recording)
+
+    record(DataFrameWriter, "parquet")
+    for name in ("collect", "count", "isEmpty"):
+        record(type(spark.range(0)), name)
+    return recorded
+
+
 @pytest.fixture
 def tiny_limits(configure):
     """Make small tables take the plans that are meant for huge ones."""

@@ -3,6 +3,7 @@
 import datetime as dt
 import importlib
 import importlib.util
+import re
 from pathlib import Path
 
 import duckdb
@@ -110,6 +111,11 @@ def values(rows: DataFrame, column: str, *order: str) -> list:
     return [row[column] for row in rows.orderBy(*order).collect()]
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, without the numbers of its columns."""
+    return re.sub(r"#\d+L?", "", rows._jdf.queryExecution().executedPlan().toString())
+
+
 def statements() -> dict[str, str]:
     """The DuckDB statement of every job that has one."""
     found = {}

@@ -1,6 +1,7 @@
 """Streaming tables are right after every delivery, not only at the end."""
 
 import itertools
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -120,7 +121,7 @@ def test_members_leave_and_return_but_old_and_failed_pages_change_nothing(spark,
         assert tuples(universe.current_members(output), "ticker") == [(name,) for name in expected]
 
 
-def test_a_stored_score_is_matched_again_when_a_better_close_arrives(spark, tmp_path, output):
+def test_a_stored_score_is_matched_again_when_a_better_close_comes(spark, tmp_path, output, plans):
     feeds = [Landing(spark, tmp_path, table) for table in ("model_scores", "bars")]
     steps = [
         (0, (1, "tone", "A", day(1), 50.0, moment(1, 12)), None),
@@ -129,7 +130,9 @@ def test_a_stored_score_is_matched_again_when_a_better_close_arrives(spark, tmp_
     ]
     for feed, row, price in steps:
         feeds[feed].deliver([row])
+        plans.clear()
         scores.follow_entry_prices(*(feed.stream for feed in feeds), output).awaitTermination()
+        assert price is None or not unpruned_scans(plans, "(?:entry_prices|tradable_closes)")
         assert tuples(scores.entries_table(output).read(), "entry_price") == [(price,)]
 
 
@@ -140,13 +143,44 @@ def test_a_replay_refuses_to_resume_on_a_changed_table(spark, tmp_path, output):
         replays.stream_close_upsert(spark, write_tables(tmp_path / "in"), output.path)
 
 
-def test_a_table_of_many_files_is_streamed_in_place_and_may_grow(spark, tmp_path, output):
+@pytest.mark.parametrize("n_files", [1, 2, 3])
+def test_a_table_may_grow_however_many_files_it_began_with(spark, tmp_path, output, n_files):
     folder = tmp_path / "bars.parquet"
     folder.mkdir()
-    for arrivals in ([1, 2, 3], [4]):
+    for arrivals in (range(1, n_files + 1), [n_files + 1]):
         for n in arrivals:
             rows = arrow_table("bars", downloaded(n, [("A", day(1), n)]))
-            pq.write_table(rows, folder / f"{n}.parquet")
+            pq.write_table(rows, folder / f"part {n}.parquet")
         counts = replays.stream_feed_activity(spark, str(tmp_path), output.path)
         assert tuples(counts, "n_received") == [(arrivals[-1],)]
-    assert not output.table("feed_bars").exists
+    assert bool(output.table("feed_bars").folders) == (n_files < 3)
+
+    pq.write_table(arrow_table("bars", []), folder / "part 1.parquet")
+    with pytest.raises(ValueError, match="has changed"):
+        replays.stream_feed_activity(spark, str(tmp_path), output.path)
+
+
+def unpruned_scans(plans, table: str) -> list[str]:
+    """The scans of a stored table that are narrowed neither to some tickers nor to recent days."""
+    scans = re.findall(rf"FileScan .*/{table}/data-.*PushedFilters: (.*)", "\n".join(plans))
+    assert scans
+    return [scan for scan in scans if not re.search(r"(EqualTo|In)\(ticker|GreaterThan", scan)]
+
+
+@pytest.mark.parametrize("job", ["stream_rsi_signals", "stream_benchmark_curve"])
+def test_one_close_costs_what_it_touches(spark, tmp_path, output, plans, scratch_dir, job):
+    follow, read = {
+        "stream_rsi_signals": (closes.follow_signals, lambda: closes.signals_table(output).read()),
+        "stream_benchmark_curve": (curve.follow_curve, lambda: curve.current_curve(output)),
+    }[job]
+    histories = {name: [9 + (n * ord(name)) % 7 for n in range(80)] for name in "ABCD"}
+    histories |= {"GONE": [5, 6, 7], "HALTED": [3, 4, *[...] * 70, 8, 9]}
+    landing = Landing(spark, tmp_path, "bars")
+    batches = [price_rows(**histories), [("A", day(9), 2.0)], [("B", day(81), 3.0)]]
+    for number, prices in enumerate(batches):
+        plans.clear()
+        landing.deliver(downloaded(number, prices))
+        follow(landing.stream, output).awaitTermination()
+        assert number == 0 or not unpruned_scans(plans, "closes")
+        assert_same_rows(read(), landing.expected(job))
+    assert not list(scratch_dir.iterdir())

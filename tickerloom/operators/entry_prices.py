@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import date_literal
 from tickerloom.operators.calendar import DAY
-from tickerloom.operators.joins import best_as_of
+from tickerloom.operators.joins import best_as_of, keep_keys
 from tickerloom.operators.ordered import largest_group
+from tickerloom.sources.scratch import materialize
 
 ENTRY_DAYS = 7
 
@@ -40,11 +41,14 @@ def tradable_quotes(quotes: DataFrame) -> DataFrame:
 
 def within_reach(messages: DataFrame, quotes: DataFrame) -> DataFrame:
     """The messages published in the days before a fetch of their ticker, which it may concern."""
-    fetches = quotes.select("ticker", _day_no("fetched_at").alias("day_no")).distinct()
-    week = F.sequence(F.col("day_no") - ENTRY_DAYS, "day_no")
-    days = fetches.withColumn("day_no", F.explode(week))
-    published = messages.withColumn("day_no", _day_no("published_at"))
-    return published.join(days, days.columns, "left_semi").select(*messages.columns)
+    fetches = materialize(quotes.select("ticker", F.col("fetched_at").cast("date")).distinct())
+    first, last = map(date_literal, fetches.agg(F.min("fetched_at"), F.max("fetched_at")).first())
+    week = F.sequence(_day_no("fetched_at") - ENTRY_DAYS, _day_no("fetched_at"))
+    days = fetches.select("ticker", F.explode(week).alias("day_no")).distinct()
+    # The range reaches the scan, which skips the messages of other weeks.
+    bounds = (day.cast("timestamp_ntz") for day in (first - ENTRY_DAYS, last + 1))
+    published = messages.where(F.col("published_at").between(*bounds))
+    return keep_keys(published.withColumn("day_no", _day_no("published_at")), days).drop("day_no")
 
 
 def _offers(quotes: DataFrame) -> DataFrame:

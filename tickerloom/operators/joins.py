@@ -14,6 +14,9 @@ _MAX_SHARDED_KEYS = 10_000
 # The order of magnitude of rows that one follower draws from a ticker's history.
 _ROWS_PER_FOLLOWER = 1_000
 
+# Up to this many names are spelled out in a filter.
+_MAX_LISTED_NAMES = 100
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table of flat columns and arrays of them against the `BROADCAST_BYTES` limit."""
@@ -64,6 +67,14 @@ def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return look_up(rows, keys, keys.columns, "left_semi").select(*rows.columns)
 
 
+def keep_names(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """`keep_keys` for one column of text. A few names reach the scan, which skips the others."""
+    few = [name for (name,) in names.limit(_MAX_LISTED_NAMES + 1).collect()]
+    if len(few) > _MAX_LISTED_NAMES:
+        return keep_keys(rows, names)
+    return rows.where(F.col(*names.columns).isin(few))
+
+
 def join_followers(
     series: DataFrame,
     followers: DataFrame,

@@ -63,13 +63,15 @@ def check_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
         raise SchemaError("; ".join(problems))
 
 
-def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
-    """A digest that changes whenever a file of the tables is added, removed or rewritten.
+def list_files(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    """The path, size and modification time of each file of the tables. No data is read."""
+    paths = [table_path(data_dir, name) for name in names]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return files.select("path", "length", "modificationTime")
+
 
-    Only names, sizes and modification times go into it, so no data is read.
-    """
-    files = spark.read.load(
-        [table_path(data_dir, name) for name in names], "binaryFile", recursiveFileLookup=True
-    )
-    summary = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A digest that changes whenever a file of the tables is added, removed or rewritten."""
+    files = list_files(spark, data_dir, *names)
+    summary = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns)))
     return hashlib.sha256(json.dumps(summary.first()).encode()).hexdigest()[:16]

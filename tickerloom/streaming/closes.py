@@ -9,7 +9,7 @@ from tickerloom.functions.numeric import simple_return
 from tickerloom.functions.signals import buy_oversold
 from tickerloom.operators.bars import close_quotes, current_closes
 from tickerloom.operators.calendar import DAY
-from tickerloom.operators.joins import keep_keys
+from tickerloom.operators.joins import keep_names
 from tickerloom.operators.returns import by_date
 from tickerloom.operators.rsi import current_rsi
 from tickerloom.sources.scratch import materialize
@@ -21,8 +21,11 @@ USUAL_LOOKBACK_DAYS = 180
 
 
 def closes_table(output: OutputFolder) -> KeyedTable:
-    """The current closes. The highest download wins, whenever it arrives."""
-    return output.keyed_table("closes", DAY, rank="download_id")
+    """The current closes. The highest download wins, whenever it arrives.
+
+    They lie by year and ticker, so that both recent dates and single histories are cheap to read.
+    """
+    return output.keyed_table("closes", DAY, "download_id", order=["year(trade_date)", *DAY])
 
 
 def signals_table(output: OutputFolder) -> KeyedTable:
@@ -59,7 +62,7 @@ def follow_signals(
     closes, signals = closes_table(output), signals_table(output)
 
     def recompute(versions: DataFrame, tickers: DataFrame) -> DataFrame:
-        return _signals(closes.newest(keep_keys(versions, tickers).repartition("ticker")))
+        return _signals(closes.newest(keep_names(versions, tickers).repartition("ticker")))
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         closes.upsert(current_closes(batch))

@@ -3,7 +3,8 @@
 A batch changes the curve in two ways. New dates and the final prices of the last weeks concern
 nearly every ticker, so that stretch is recomputed. An older close concerns only its own ticker,
 whose returns are taken out of the stored daily totals and put back in as corrected. Neither step
-shuffles the whole history.
+scans or shuffles the whole history: the curve's table doubles as the calendar, and each ticker's
+latest close is kept in a table of its own.
 """
 
 import datetime as dt
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerloom.functions.dates import date_literal
 from tickerloom.operators.bars import current_closes
 from tickerloom.operators.calendar import DAY, trading_calendar
-from tickerloom.operators.joins import keep_keys
+from tickerloom.operators.joins import keep_names
 from tickerloom.operators.performance import growth
 from tickerloom.operators.returns import daily_panel
 from tickerloom.sources.scratch import materialize
@@ -23,9 +24,12 @@ from tickerloom.sources.store import KeyedTable, OutputFolder
 from tickerloom.streaming.closes import closes_table
 from tickerloom.streaming.feeds import start_updates
 
-# The latest stored dates, which are recomputed with every batch.
+# The latest stored dates, which are recomputed when a batch brings new dates or many tickers.
 _RECENT_DATES = 21
 
+# Nearly every traded ticker has a close within this many days before any date.
+_USUAL_GAP_DAYS = 14
+
 # When more than this share of the tickers has older corrections, a rebuild is cheaper.
 _MAX_CORRECTED_SHARE = 1 / 3
 
@@ -35,7 +39,7 @@ _MAX_RETRACTED_RETURN = 1_000
 
 def current_curve(output: OutputFolder) -> DataFrame:
     """The benchmark's `n_tickers`, `ret` and `growth` by date."""
-    return output.table("benchmark_curve").read().drop("total")
+    return output.table("benchmark_curve").read().where("n_tickers > 0").drop("total")
 
 
 def _totals(panel: DataFrame, sign: int = 1) -> DataFrame:
@@ -50,49 +54,80 @@ def _dates(rows: DataFrame) -> set[dt.date]:
     return {row.trade_date for row in trading_calendar(rows).collect()}
 
 
-def _closes_since(closes: KeyedTable, versions: DataFrame, start: dt.date) -> DataFrame:
-    """The closes after `start`, opening with each ticker's last one as of that date."""
-    is_later = F.col("trade_date") > date_literal(start)
-    last = F.max_by("close_price", F.struct("trade_date", "download_id")).alias("close_price")
-    opening = versions.where(~is_later).groupBy("ticker").agg(last)
-    later = closes.newest(versions.where(is_later)).select(*DAY, "close_price")
-    return later.unionByName(opening.withColumn("trade_date", date_literal(start)))
+def _latest_table(output: OutputFolder) -> KeyedTable:
+    """Each ticker's latest close, ranked by `recency`."""
+    return output.keyed_table("latest_closes", ["ticker"], rank="recency")
+
+
+def _ranked(closes: DataFrame) -> DataFrame:
+    recency = F.struct("trade_date", "download_id").alias("recency")
+    return closes.select("ticker", "close_price", recency)
+
+
+def _opening_closes(versions: DataFrame, latest: DataFrame, start: dt.date) -> DataFrame:
+    """Each ticker's last close as of `start`.
 
+    It is among the last days' closes or, for a delisted ticker, its latest close. Only those that
+    are new or come out of a halt are looked up further back.
+    """
+    date, until = F.col("trade_date"), date_literal(start)
+    near = _ranked(versions.where(date.between(until - _USUAL_GAP_DAYS, until)))
+    known = near.union(latest.where(F.col("recency.trade_date") <= until))
+    missing = latest.select("ticker").subtract(known.select("ticker"))
+    found = known.union(_ranked(keep_names(versions.where(date <= until), missing)))
+    last = F.max_by("close_price", "recency").alias("close_price")
+    return found.groupBy("ticker").agg(until.alias("trade_date"), last)
 
-def _revise(stored: DataFrame, closes: KeyedTable, changes: DataFrame) -> DataFrame | None:
-    """The stored daily totals after changes that `closes` still lacks; None asks for a rebuild."""
+
+def _revise(
+    stored: DataFrame, closes: KeyedTable, latest: DataFrame, changes: DataFrame
+) -> DataFrame | None:
+    """Rows that add up to the daily totals after changes that `closes` and `latest` still lack.
+
+    None asks for a rebuild.
+    """
     old = closes.versions()
     new, date = old.unionByName(changes), F.col("trade_date")
-    old_dates = materialize(old.select("trade_date").distinct())
-    known = _dates(old_dates)
-    first_new = min(_dates(changes) - known, default=dt.date.max)
-    undisturbed = [day for day in sorted(known)[:-_RECENT_DATES] if day < first_new]
+    known = sorted(_dates(stored))
+    first_new = min(_dates(changes).difference(known), default=dt.date.max)
+    undisturbed = [day for day in known[:-_RECENT_DATES] if day < first_new]
     if len(undisturbed) < 2:
         return None
+    most = _MAX_CORRECTED_SHARE * stored.agg(F.max("n_tickers")).first()[0]
+    is_narrow = first_new == dt.date.max and changes.select("ticker").distinct().count() <= most
 
     # The totals through `last_kept` depend only on the closes through `last_used`.
-    last_kept, last_used = undisturbed[-2:]
+    last_kept, last_used = known[-1:] * 2 if is_narrow else undisturbed[-2:]
     is_kept, is_used = date <= date_literal(last_kept), date <= date_literal(last_used)
     corrected = changes.where(is_used).select("ticker").distinct()
-    n_tickers = stored.agg(F.max("n_tickers")).first()[0] or 0
-    if corrected.count() > _MAX_CORRECTED_SHARE * n_tickers:
+    if corrected.count() > most:
         return None
-    calendar = trading_calendar(old_dates.where(is_used))
+    calendar, before = trading_calendar(stored.where(is_used)), keep_names(old, corrected)
 
     def contribution(versions: DataFrame, sign: int) -> DataFrame:
-        own = keep_keys(versions.where(is_used), corrected).repartition("ticker")
+        own = versions.where(is_used).repartition("ticker")
         return _totals(daily_panel(closes.newest(own), calendar), sign)
 
-    recent = _totals(daily_panel(_closes_since(closes, new, last_kept)))
-    revisions = materialize(contribution(old, -1).union(contribution(new, 1)).union(recent))
+    revisions = contribution(before, -1).union(contribution(before.unionByName(changes), 1))
+    if not is_narrow:
+        later = closes.newest(new.where(~is_kept)).select(*DAY, "close_price")
+        opening = _opening_closes(new, latest.union(_ranked(changes)), last_kept)
+        revisions = revisions.union(_totals(daily_panel(later.unionByName(opening))))
+    revisions = materialize(revisions)
     if not revisions.where(F.col("retracted") > _MAX_RETRACTED_RETURN).isEmpty():
         return None
+    return stored.where(is_kept).unionByName(revisions, allowMissingColumns=True)
+
+
+def _curve(totals: DataFrame, dates: DataFrame) -> DataFrame:
+    """The curve of some totals, with a row of no tickers for each of the dates that they lack."""
     return (
-        stored.where(is_kept)
-        .unionByName(revisions, allowMissingColumns=True)
+        totals.select("trade_date", "n_tickers", "total")
+        .union(dates.selectExpr("trade_date", "0L", "0D"))
         .groupBy("trade_date")
         .agg(F.sum("n_tickers").alias("n_tickers"), F.sum("total").alias("total"))
-        .where(F.col("n_tickers") > 0)
+        .withColumn("ret", F.try_divide("total", "n_tickers"))
+        .withColumn("growth", growth())
     )
 
 
@@ -100,18 +135,22 @@ def follow_curve(
     bars: DataFrame, output: OutputFolder, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `closes_table` and `current_curve` current, however late a close is corrected."""
-    closes, curve = closes_table(output), output.table("benchmark_curve")
+    closes, latest = closes_table(output), _latest_table(output)
+    curve = output.table("benchmark_curve")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         changes = materialize(current_closes(batch))
         # The curve needs the closes as they were, so it goes first and never takes a batch twice.
         if batch_id > curve.note.get("batch_id", -1):
-            totals = _revise(curve.read(), closes, changes) if closes.exists else None
+            totals, versions, dates = None, changes, changes.select("trade_date")
+            if closes.exists:
+                totals = _revise(curve.read(), closes, latest.versions(), changes)
+                versions = closes.versions().unionByName(changes)
+                dates = dates.union(curve.read().select("trade_date"))
             if totals is None:
-                versions = closes.versions().unionByName(changes) if closes.exists else changes
                 totals = _totals(daily_panel(closes.newest(versions.repartition("ticker"))))
-            daily = totals.drop("retracted").withColumn("ret", F.expr("total / n_tickers"))
-            curve.replace(daily.withColumn("growth", growth()), {"batch_id": batch_id})
+            curve.replace(_curve(totals, dates), {"batch_id": batch_id})
+        latest.upsert(latest.newest(_ranked(changes)))
         closes.upsert(changes)
 
     return start_updates(bars, output, "curve", update, interval)

@@ -5,12 +5,14 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.settings import SHUFFLE_PARTITIONS, shuffle_partitions
-from tickerloom.sources.files import size_in_bytes
+from tickerloom.sources.files import is_folder, size_in_bytes
+from tickerloom.sources.scratch import scratch_scope
 from tickerloom.sources.store import OutputFolder, VersionedFolder
-from tickerloom.sources.tables import SCHEMAS, fingerprint, read_table, table_path
+from tickerloom.sources.tables import SCHEMAS, list_files, read_table, table_path
 
 REPLAY_BATCHES = 3
 
@@ -27,16 +29,21 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def _copy_once(rows: DataFrame, copy: VersionedFolder, source: str, batches: int) -> str:
-    """The folder of a copy that has a file for each batch and core."""
-    if not copy.exists:
-        n_files = batches * rows.sparkSession.sparkContext.defaultParallelism
-        folder = copy.new_folder()
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_files)).parquet(folder)
-        copy.commit([folder], {"source": source})
-    if copy.note["source"] != source:
-        raise ValueError(f"the table has changed since it was copied to {copy.path}")
-    return copy.folders[0]
+def _check_only_grown(output: OutputFolder, data_dir: str, table: str) -> None:
+    """Record a table's files, refusing one that has lost or changed a file since the last run."""
+    seen, files = output.table(f"files_of_{table}"), list_files(output.spark, data_dir, table)
+    if seen.exists and (gone := seen.read().exceptAll(files).first()):
+        raise ValueError(f"the table has changed: {gone.path} was removed or rewritten")
+    seen.replace(files)
+
+
+def _copy_in_smaller_files(rows: DataFrame, copy: VersionedFolder, batches: int) -> None:
+    """Copy a table of a few files into one for each batch and core, noting which they were."""
+    n_files = batches * rows.sparkSession.sparkContext.defaultParallelism
+    sizes = dict(rows.groupBy("_metadata.file_path").count().collect())
+    folder = copy.new_folder()
+    rows.write.option("maxRecordsPerFile", math.ceil(sum(sizes.values()) / n_files)).parquet(folder)
+    copy.commit([folder], {"files": sorted(sizes)})
 
 
 def replay(
@@ -44,19 +51,32 @@ def replay(
 ) -> DataFrame:
     """A stored table's rows, unchanged, as a stream of about `batches` batches.
 
-    A stream advances by whole files. A table that has enough of them is streamed in place, and a
-    later run picks up the files added since. A table with fewer is copied once into smaller files;
-    a restart finds the same copy, and refuses to go on if the table has changed.
+    A later run picks up the files added since, and refuses to go on if an earlier one is gone or
+    changed. A stream advances by whole files, so if a table begins with fewer than `batches`, a
+    copy in smaller files stands in for these.
     """
     if batches < 1:
         raise ValueError(f"batches must be positive, got {batches}")
-    spark = output.spark
-    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
+    spark, path = output.spark, table_path(data_dir, table)
+
+    def stream(folder: str) -> DataFrame:
+        n_files = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
+        return read_feed(spark, folder, table, max(1, math.ceil(n_files / batches)))
+
+    _check_only_grown(output, data_dir, table)
+    rows, can_grow = read_table(spark, data_dir, table), is_folder(spark, path)
     copy = VersionedFolder(spark, output.path_of(f"feed_{table}"))
-    if copy.exists or len(rows.inputFiles()) < max(batches, 2):
-        folder = _copy_once(rows, copy, fingerprint(spark, data_dir, table), batches)
-    n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_feed(spark, folder, table, math.ceil(n_files / batches))
+    if not copy.exists:
+        if can_grow and len(rows.inputFiles()) >= batches:
+            copy.commit([])
+        else:
+            _copy_in_smaller_files(rows, copy, batches)
+    if not copy.folders:
+        return stream(path)
+    if not can_grow:
+        return stream(*copy.folders)
+    is_added = ~F.col("_metadata.file_path").isin(copy.note["files"])
+    return stream(*copy.folders).union(stream(path).where(is_added))
 
 
 @contextmanager
@@ -86,13 +106,18 @@ def start_updates(
     """Call `update` with each batch's new or changed rows, checkpointing under the output folder.
 
     With an `interval` such as "1 minute" the query keeps running. Without one it stops when it has
-    caught up.
+    caught up. The scratch space of a batch is freed when the batch ends.
     """
+
+    def update_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(output.spark):
+            update(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", output.path_of(f"_checkpoints/{name}"))
         .trigger(**trigger)
-        .foreachBatch(update)
+        .foreachBatch(update_and_tidy)
         .start()
     )

@@ -20,7 +20,7 @@ def positions_table(output: OutputFolder) -> KeyedTable:
 
 def entries_table(output: OutputFolder) -> KeyedTable:
     """Each score with the first close at which it could be traded, or nulls while there is none."""
-    return output.keyed_table("entry_prices", ["score_id"])
+    return output.keyed_table("entry_prices", ["score_id"], order=["published_at"])
 
 
 def follow_positions(
@@ -55,7 +55,7 @@ def follow_entry_prices(
         if batch_id > log.note.get("batch_id", -1):
             log.append(new_quotes.distinct(), {"batch_id": batch_id})
         if entries.exists:
-            messages = messages.union(within_reach(entries.read().select(*MESSAGE), new_quotes))
+            messages = messages.union(within_reach(entries.versions().select(*MESSAGE), new_quotes))
         entries.upsert(entry_prices(materialize(messages.distinct()), log.read()))
 
     both = usable.unionByName(quotes, allowMissingColumns=True)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickerloom.operators.joins import keep_names
 from tickerloom.operators.pages import members, newest_pages, parse_pages, usable_pages
 from tickerloom.sources.scratch import materialize
 from tickerloom.sources.store import KeyedTable, OutputFolder
@@ -32,12 +33,9 @@ def follow_members(
         changed = materialize(batch)
         changes = members(changed).withColumn("is_member", F.lit(True))
         if table.exists:
-            left = (
-                table.read()
-                .where("is_member")
-                .join(changed.select("index_code"), "index_code", "left_semi")
-                .join(changes, table.key, "left_anti")
-            )
+            stored = table.newest(keep_names(table.versions(), changed.select("index_code")))
+            left = stored.where("is_member").select(changes.columns)
+            left = left.join(changes, table.key, "left_anti")
             changes = changes.unionByName(left.withColumn("is_member", F.lit(False)))
         table.upsert(changes)
 
