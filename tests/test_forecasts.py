@@ -14,6 +14,7 @@ from tests.support import (
     frame,
     moment,
     price_rows,
+    run_sql,
     tuples,
     write_tables,
 )
@@ -21,7 +22,8 @@ from tickerloom.models.direction import fit_probability
 from tickerloom.models.regression import fit_per_ticker
 from tickerloom.models.styles import with_clusters
 from tickerloom.operators.calendar import DAY
-from tickerloom.plans import forecasts
+from tickerloom.plans import forecasts, study
+from tickerloom.plans.inputs_sql import BY_TICKER, PANEL_WITH_RSI
 from tickerloom.sources.store import OutputFolder, VersionedFolder
 
 RSI_PANEL = "ticker string, fwd_ret_1d double, ret_1d double, rsi double"
@@ -173,6 +175,17 @@ def test_boosted_trees_learn_from_known_scores_but_not_from_late_ones(spark, tmp
     assert stored.stages[0].getInputCols()[importances.argmax()] == "drift"
 
 
+def test_trees_are_validated_on_real_returns_beside_a_baseline(spark, tmp_path):
+    prices = price_rows(A=[2.0**n for n in range(30)])
+    tables = write_tables(tmp_path / "in", price_history=prices)
+    output = OutputFolder(spark, str(tmp_path / "out"))
+    for limit, error in [(None, 0), (0.2, 0.8)]:
+        options = {"depths": [1], "max_trees": 1, "target_limit": limit}
+        forecasts.boosted_return_model(spark, tables, output.path, **options)
+        trial = output.table("tuning_trials").read().first()
+        assert (trial.validation_rmse, trial.baseline_rmse) == pytest.approx((error, 1))
+
+
 def test_regimes_recover_planted_spells(spark, tmp_path):
     random = np.random.default_rng(8)
     truth = np.array([random.permutation([0, 1, 2] * 3).repeat(60) for _ in range(15)])
@@ -207,3 +220,19 @@ def test_learned_models_give_finite_answers_on_awkward_tables(spark, awkward_dir
     found = job(spark, awkward_dir, **options).toPandas()
     assert len(found) > 0 and not found.duplicated(DAY).any()
     assert np.isfinite(found.select_dtypes(float)).all(axis=None)
+
+
+def test_signal_premia_match_a_fit_of_each_date(spark, sample_dir):
+    momentum = (f"price / nullif(lag(price, {n}) OVER {BY_TICKER}, 0) - 1 r{n}" for n in (21, 252))
+    statement = f"""WITH {PANEL_WITH_RSI} FROM rsi_panel
+        JOIN (SELECT ticker, trade_date, 1 AS one, {", ".join(momentum)} FROM filled)
+        USING (ticker, trade_date)"""
+    dates = run_sql(statement, sample_dir).to_pandas().dropna().groupby("trade_date")
+    terms = ["one", "ret_1d", "r21", "r252", "rsi"]
+    fits = [np.linalg.lstsq(rows[terms], rows.fwd_ret_1d) for _, rows in dates if len(rows) >= 10]
+    fitted = np.array([coefficients for coefficients, _, rank, _ in fits if rank == 5])
+    found = study.signal_premia(spark, sample_dir).toPandas()
+    assert set(found.n_days) == {len(fitted)}
+    assert found.mean_coef.tolist() == pytest.approx(fitted.mean(axis=0))
+    errors = fitted.std(axis=0, ddof=1) / np.sqrt(len(fitted))
+    assert found.t_stat.tolist() == pytest.approx(fitted.mean(axis=0) / errors)

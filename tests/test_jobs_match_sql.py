@@ -71,5 +71,7 @@ def test_job(request, results, tables, plan, name):
     if name in STATEMENTS:
         data_dir = request.getfixturevalue(f"{tables}_dir")
         assert_same_rows(result, run_sql(STATEMENTS[name], data_dir))
+    elif name == "signal_premia":
+        assert result["n_days"].to_pylist() == [0] * 5
     else:
         assert result.num_rows == 0

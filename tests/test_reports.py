@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import assert_same_rows, run_sql, statements, tuples
 from tickerloom.catalog import all_jobs
+from tickerloom.plans.inputs_sql import LOADED_HISTORY
 from tickerloom.plans.strategy import strategy_performance
 from tickerloom.sources.store import OutputFolder
 
@@ -78,3 +79,22 @@ def test_a_callers_rule_equals_the_same_rule_in_the_table(spark, awkward_dir, in
 def test_an_unknown_indicator_is_refused(spark, awkward_dir):
     with pytest.raises(ValueError, match="'RSI' is neither"):
         strategy_performance(spark, awkward_dir, indicator="RSI")
+
+
+def test_reports_take_loaded_prices_and_a_list_of_periods(spark, sample_dir):
+    jobs = all_jobs()
+    prices = jobs["universe_prices"](spark, sample_dir)
+    for name in ("signal_study", "strategy_performance"):
+        on_loaded = f"WITH {LOADED_HISTORY} FROM ({SQL[name].replace('price_history', 'loaded')})"
+        expected = run_sql(on_loaded, sample_dir)
+        assert_same_rows(jobs[name](spark, sample_dir, prices=prices), expected)
+
+    chosen = {"prices": prices, "periods": [1, 21]}
+    expected = run_sql(SQL["momentum_strategy_run"], sample_dir)
+    rule = {"indicator": "ret_21d", "rule": lambda month: month > 0}
+    report = strategy_performance(spark, sample_dir, **chosen, **rule)
+    assert_same_rows(report.select(expected.column_names), expected)
+    n_days = expected["n_days"][0].as_py()
+    assert jobs["benchmark_performance"](spark, sample_dir, **chosen).first().n_days == n_days
+    panel = jobs["rsi_panel"](spark, sample_dir, **chosen)
+    assert panel.where("ret_21d IS NOT NULL").select("trade_date").distinct().count() == n_days

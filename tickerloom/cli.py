@@ -49,7 +49,7 @@ def _options(name: str) -> dict[str, object]:
     return {
         option.name: option.default
         for option in inspect.signature(all_jobs()[name]).parameters.values()
-        if option.name not in ("spark", "data_dir", "output_dir", "rule", "functions")
+        if option.name not in ("spark", "data_dir", "output_dir", "prices", "rule", "functions")
     }
 
 

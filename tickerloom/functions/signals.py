@@ -28,6 +28,11 @@ def buy_oversold(rsi: Column | str = "rsi", threshold: float = OVERSOLD_BELOW) -
     return is_oversold(rsi, threshold).cast("double")
 
 
+def buy_rising(ret: Column | str) -> Column:
+    """The momentum rule: hold one unit while a trailing return is above zero, else nothing."""
+    return F.coalesce(as_column(ret) > 0, F.lit(False)).cast("double")
+
+
 def in_band(value: Column, lower: Column, upper: Column) -> Column:
     """Whether `lower <= value < upper`, where a null or NaN bound is no limit."""
 

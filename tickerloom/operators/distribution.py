@@ -96,10 +96,10 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.agg(entries.alias("entries")).select(F.inline("entries"))
 
 
-def bucket_means(rows: DataFrame, bucket: Column) -> DataFrame:
+def bucket_means(rows: DataFrame, bucket: Column, by: Sequence[str] = ()) -> DataFrame:
     """The count and pooled mean forward return of each bucket. Rows in no bucket are left out."""
     return (
-        rows.groupBy(bucket.alias("bucket"))
+        rows.groupBy(*by, bucket.alias("bucket"))
         .agg(F.count("*").alias("n_rows"), F.avg("fwd_ret_1d").alias("mean_fwd_ret"))
         .where(F.col("bucket").isNotNull())
     )

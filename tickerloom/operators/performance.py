@@ -21,13 +21,17 @@ GrowthBase = Literal["second", "unit"]
 
 
 def portfolio_returns(
-    panel: DataFrame, positions: Mapping[object, Column], labels: Sequence[str] = ("series",)
+    panel: DataFrame,
+    positions: Mapping[object, Column],
+    labels: Sequence[str] = ("series",),
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Daily returns of several portfolios from one pass over the panel.
 
     Capital is split equally among all of a date's rows, so a flat position earns nothing. The keys
     of `positions` fill the `labels` columns; with several labels they are tuples. The other columns
-    are `trade_date`, `n_tickers`, `n_active` (nonzero positions) and `ret`.
+    are `trade_date`, `n_tickers`, `n_active` (nonzero positions) and `ret`. The columns `by` tell
+    separate panels apart.
     """
     portfolios = []
     for key, position in positions.items():
@@ -40,9 +44,9 @@ def portfolio_returns(
             )
         )
     return (
-        panel.groupBy("trade_date")
+        panel.groupBy(*by, "trade_date")
         .agg(F.count("*").alias("n_tickers"), F.array(*portfolios).alias("portfolios"))
-        .select("trade_date", "n_tickers", F.inline("portfolios"))
+        .select(*by, "trade_date", "n_tickers", F.inline("portfolios"))
     )
 
 

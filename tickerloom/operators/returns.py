@@ -89,12 +89,13 @@ def daily_panel(prices: DataFrame, calendar: DataFrame | None = None) -> DataFra
     return panel.dropna(subset=["fwd_ret_1d", "ret_1d"])
 
 
-def matrix_panel(cells: DataFrame, matrix: str) -> DataFrame:
-    """The standard panel of many complete price matrices, each on a calendar of its own."""
+def matrix_panel(cells: DataFrame, matrix: str, periods: Sequence[int] = (1,)) -> DataFrame:
+    """The complete panel rows of many full price matrices, each on a calendar of its own."""
     series = [matrix, "ticker"]
     carried = F.last("close_price", ignorenulls=True).over(so_far(by_date(*series)))
-    panel = with_returns(cells.withColumn("filled_price", carried), series=series)
-    return panel.select(*series, "trade_date", "fwd_ret_1d", "ret_1d").dropna()
+    panel = with_returns(cells.withColumn("filled_price", carried), periods, series=series)
+    features = ["fwd_ret_1d", *(f"ret_{n}d" for n in periods)]
+    return panel.select(*series, "trade_date", *features).dropna()
 
 
 def month_end_returns(prices: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ losses, however long ago they were. It is not a window of days, zero returns cou
 nothing is smoothed. Because the lookback is unbounded, cut a panel by date only afterwards.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,20 +17,22 @@ RSI_WINDOW = 14
 
 GAIN, LOSS = 1, -1
 
+_TICKER = ("ticker",)
+
 
 def _with_direction(panel: DataFrame) -> DataFrame:
     """Add `direction`: `GAIN`, `LOSS`, or 0 for an unchanged price."""
     return panel.withColumn("direction", F.signum("ret_1d").cast("int"))
 
 
-def _rolling_mean(window: int) -> Column:
+def _rolling_mean(window: int, series: Sequence[str] = _TICKER) -> Column:
     """The mean of the ticker's last `window` returns in this row's direction; null with fewer.
 
     Each mean is summed afresh. A difference of running totals would let one huge return blur all
     later means. Rows partitioned by ticker need no further shuffle.
     """
     check_periods([window])
-    alike = by_date("ticker", "direction")
+    alike = by_date(*series, "direction")
     total = F.sum("ret_1d").over(alike.rowsBetween(1 - window, Window.currentRow))
     return F.when(F.row_number().over(alike) >= window, total / window)
 
@@ -43,9 +45,9 @@ def rolling_moves(
     return moves.select("ticker", "trade_date", "ret_1d", _rolling_mean(window).alias(name))
 
 
-def _latest(value: Column, direction: int) -> Column:
+def _latest(value: Column, direction: int, series: Sequence[str] = _TICKER) -> Column:
     in_direction = F.when(F.col("direction") == direction, value)
-    return F.last(in_direction, ignorenulls=True).over(so_far(by_date("ticker")))
+    return F.last(in_direction, ignorenulls=True).over(so_far(by_date(*series)))
 
 
 def strength_index(gain: Column, loss: Column) -> Column:
@@ -67,20 +69,25 @@ def with_gain_loss(panel: DataFrame, window: int = RSI_WINDOW) -> DataFrame:
     )
 
 
-def with_rsi_columns(panel: DataFrame, windows: Mapping[str, int]) -> DataFrame:
+def with_rsi_columns(
+    panel: DataFrame, windows: Mapping[str, int], series: Sequence[str] = _TICKER
+) -> DataFrame:
     """Add one named RSI column per window. All windows share the same two sorts."""
-    means = {name: _rolling_mean(window) for name, window in windows.items()}
+    means = {name: _rolling_mean(window, series) for name, window in windows.items()}
     latest = {
-        name: F.array(_latest(F.col(name), GAIN), _latest(F.col(name), LOSS)) for name in means
+        name: F.array(_latest(F.col(name), GAIN, series), _latest(F.col(name), LOSS, series))
+        for name in means
     }
     indexes = {name: strength_index(F.col(name)[0], F.col(name)[1]) for name in means}
     moves = _with_direction(panel).withColumns(means)
     return moves.withColumns(latest).withColumns(indexes).drop("direction")
 
 
-def with_rsi(panel: DataFrame, window: int = RSI_WINDOW) -> DataFrame:
-    """Add `rsi`, which is null until the ticker has had `window` gains and `window` losses."""
-    return with_rsi_columns(panel, {"rsi": window})
+def with_rsi(
+    panel: DataFrame, window: int = RSI_WINDOW, series: Sequence[str] = _TICKER
+) -> DataFrame:
+    """Add `rsi`, which is null until the series has had `window` gains and `window` losses."""
+    return with_rsi_columns(panel, {"rsi": window}, series)
 
 
 def recent_moves(panel: DataFrame, window: int = RSI_WINDOW) -> DataFrame:

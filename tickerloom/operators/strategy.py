@@ -1,6 +1,7 @@
 """Trading rules applied to a panel: positions, trades, costs and out-of-sample choices."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,11 +29,11 @@ def with_positions(
     return panel.withColumn("position", position).withColumn("strategy_ret", earned)
 
 
-def versus_benchmark(positions: DataFrame, name: str = "rsi") -> DataFrame:
+def versus_benchmark(positions: DataFrame, name: str = "rsi", by: Sequence[str] = ()) -> DataFrame:
     """Daily returns of the series "benchmark" and of the rows' `position`, as the series `name`."""
     if name == BENCHMARK:
         raise ValueError(f"a strategy cannot be named {BENCHMARK!r}")
-    return portfolio_returns(positions, {BENCHMARK: F.lit(1.0), name: F.col("position")})
+    return portfolio_returns(positions, {BENCHMARK: F.lit(1.0), name: F.col("position")}, by=by)
 
 
 def with_rule_verdict(rules: DataFrame, indicators: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ A return is booked on the date of the decision that earns it, so a year's last r
 year's first move.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tickerloom.operators.performance import GrowthBase
 from tickerloom.operators.requests import list_members
 from tickerloom.operators.returns import by_date, daily_panel
 from tickerloom.operators.strategy import with_positions
-from tickerloom.plans.inputs import parsed_pages, stored_panel, stored_rsi_panel
+from tickerloom.plans.inputs import parsed_pages, report_panel, stored_panel, stored_rsi_panel
 from tickerloom.plans.loaders import universe_prices
 from tickerloom.plans.reports import write_report
 from tickerloom.sources.scratch import materialize
@@ -29,13 +31,18 @@ def benchmark_performance(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    prices: DataFrame | None = None,
+    periods: Sequence[int] = (1,),
     base: GrowthBase = "second",
 ) -> DataFrame:
     """Report the benchmark of the stored prices and return its metrics.
 
     Stores `growth_curve`, `calendar_returns` and `metrics`.
+
+    `prices`, such as a loader's result, take the place of the stored ones. Only rows that have a
+    return over each of the `periods` count.
     """
-    daily = benchmark_daily(spark, data_dir)
+    daily = performance.benchmark_returns(report_panel(spark, data_dir, prices, periods))
     return write_report(OutputFolder(spark, output_dir), daily, base=base).metrics
 
 

@@ -1,6 +1,7 @@
 """The relative strength index: the stored panel, its refresh, and each step for inspection."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from tickerloom.operators.bars import current_closes
 from tickerloom.operators.calendar import DAY, last_dates, prices_since
 from tickerloom.operators.performance import benchmark_returns
 from tickerloom.operators.returns import daily_panel
-from tickerloom.operators.rsi import RSI_WINDOW
-from tickerloom.plans.inputs import stored_panel, stored_prices, stored_rsi_panel
+from tickerloom.operators.rsi import RSI_WINDOW, with_rsi
+from tickerloom.plans.inputs import report_panel, stored_panel, stored_prices, stored_rsi_panel
 from tickerloom.plans.reports import write_report
 from tickerloom.sources.scratch import materialize
 from tickerloom.sources.store import OutputFolder
@@ -20,14 +21,24 @@ from tickerloom.sources.tables import fingerprint, read_table
 
 
 def rsi_panel(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, window: int = RSI_WINDOW
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    prices: DataFrame | None = None,
+    periods: Sequence[int] = (1,),
+    window: int = RSI_WINDOW,
 ) -> DataFrame:
     """Store a strategy's inputs: the panel with RSI as `rsi_panel`, and the benchmark's report.
 
     Rows from before a ticker has an RSI stay, with null.
+
+    `prices`, such as a loader's result, take the place of the stored ones. Only rows that have a
+    return over each of the `periods` count.
     """
     output = OutputFolder(spark, output_dir)
-    panel = output.save("rsi_panel", stored_rsi_panel(spark, data_dir, window))
+    panel = with_rsi(report_panel(spark, data_dir, prices, periods), window)
+    panel = output.save("rsi_panel", panel)
     write_report(output, benchmark_returns(panel))
     return panel
 

@@ -1,10 +1,12 @@
 """The derived inputs from which many jobs start."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators.pages import parse_pages
 from tickerloom.operators.parsing import use_all_cores
-from tickerloom.operators.returns import daily_panel
+from tickerloom.operators.returns import daily_panel, momentum_panel
 from tickerloom.operators.rsi import RSI_WINDOW, with_rsi
 from tickerloom.operators.strategy import versus_benchmark, with_positions
 from tickerloom.sources.tables import read_table
@@ -25,6 +27,18 @@ def stored_rsi_panel(spark: SparkSession, data_dir: str, window: int = RSI_WINDO
     return with_rsi(stored_panel(spark, data_dir), window)
 
 
+def report_panel(
+    spark: SparkSession, data_dir: str, prices: DataFrame | None, periods: Sequence[int]
+) -> DataFrame:
+    """The complete rows of some prices, by default the stored ones, for these momentum periods.
+
+    The daily return is always among them, since RSI needs it.
+    """
+    prices = stored_prices(spark, data_dir) if prices is None else prices
+    longer = [n for n in periods if n != 1]
+    return momentum_panel(prices, [1, *longer]) if longer else daily_panel(prices)
+
+
 def standard_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily returns of the series "benchmark" and "rsi", the rule that buys oversold tickers."""
     return versus_benchmark(with_positions(stored_rsi_panel(spark, data_dir)))

@@ -12,15 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions import statistics as stats
-from tickerloom.functions.signals import OVERSOLD_BELOW, Rule, buy_oversold, is_oversold
-from tickerloom.operators import strategy
+from tickerloom.functions.dates import DateLike
+from tickerloom.functions.signals import (
+    OVERSOLD_BELOW,
+    Rule,
+    bucket,
+    buy_oversold,
+    buy_rising,
+    is_oversold,
+)
+from tickerloom.operators import distribution, strategy
 from tickerloom.operators.calendar import DAY
 from tickerloom.operators.performance import beside_benchmark, portfolio_returns, yearly_returns
-from tickerloom.operators.returns import check_periods, daily_panel
+from tickerloom.operators.requests import RECENT_END, RECENT_START
+from tickerloom.operators.returns import check_periods, daily_panel, matrix_panel
 from tickerloom.operators.rsi import RSI_WINDOW, with_rsi, with_rsi_columns
 from tickerloom.operators.scores import scores_as_of, with_known_scores
-from tickerloom.plans.inputs import stored_panel, stored_rsi_panel
-from tickerloom.plans.loaders import universe_prices
+from tickerloom.plans.inputs import report_panel, stored_panel, stored_rsi_panel
+from tickerloom.plans.loaders import HISTORY_END, HISTORY_START, ticker_prices, universe_prices
 from tickerloom.plans.reports import write_report
 from tickerloom.sources.scratch import materialize
 from tickerloom.sources.store import OutputFolder
@@ -32,15 +41,16 @@ THRESHOLDS = (20, 25, 30, 35, 40)
 PANEL_INDICATORS = ["rsi", "ret_1d"]
 
 
-def _with_indicator(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _with_indicator(panel: DataFrame, data_dir: str, name: str) -> DataFrame:
     """The panel's forward returns beside the named `indicator`."""
-    if name in PANEL_INDICATORS:
-        panel = stored_rsi_panel(spark, data_dir).withColumnRenamed(name, "indicator")
+    own = ["rsi", *(column for column in panel.columns if column.startswith("ret_"))]
+    if name in own:
+        panel = with_rsi(panel).withColumnRenamed(name, "indicator")
     else:
-        scores = read_table(spark, data_dir, "model_scores")
+        scores = read_table(panel.sparkSession, data_dir, "model_scores")
         if scores.where(F.col("model_name") == name).isEmpty():
-            raise ValueError(f"{name!r} is neither one of {PANEL_INDICATORS} nor a model")
-        panel = with_known_scores(stored_panel(spark, data_dir), scores, {"indicator": name})
+            raise ValueError(f"{name!r} is neither one of {own} nor a model")
+        panel = with_known_scores(panel, scores, {"indicator": name})
     return panel.select(*DAY, "fwd_ret_1d", "indicator")
 
 
@@ -49,18 +59,24 @@ def strategy_performance(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    prices: DataFrame | None = None,
+    periods: Sequence[int] = (1,),
     rule: Rule = buy_oversold,
     indicator: str = "rsi",
 ) -> DataFrame:
     """Report a rule beside the benchmark, and return the metrics of both.
 
-    `indicator` is "rsi", "ret_1d" or the name of an outside model, whose scores count from the day
-    they were known. `rule` turns its column into a position; `callbacks.python_rule` makes one from
-    a plain function. Stores `positions`, the report of both series, and the two side by side in
-    `growth_comparison` and `calendar_comparison`.
+    `indicator` is "rsi", a period's return such as "ret_21d", or the name of an outside model,
+    whose scores count from the day they were known. `rule` turns its column into a position;
+    `callbacks.series_rule` makes one from a pandas function. Stores `positions`, the report of both
+    series, and the two side by side in `growth_comparison` and `calendar_comparison`.
+
+    `prices`, such as a loader's result, take the place of the stored ones. Only rows that have a
+    return over each of the `periods` count.
     """
     output = OutputFolder(spark, output_dir)
-    held = strategy.with_positions(_with_indicator(spark, data_dir, indicator), rule, "indicator")
+    panel = report_panel(spark, data_dir, prices, periods)
+    held = strategy.with_positions(_with_indicator(panel, data_dir, indicator), rule, "indicator")
     daily = strategy.versus_benchmark(output.save("positions", held), indicator)
     curves, years, metrics = write_report(output, daily)
     comparisons = {
@@ -92,6 +108,68 @@ def research_run(
     return output.save("growth_comparison", both, recipe)
 
 
+def momentum_strategy_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    start_date: DateLike = HISTORY_START,
+    end_date: DateLike = HISTORY_END,
+    periods: Sequence[int] = (1, 21),
+    indicator: str = "ret_21d",
+    rule: Rule = buy_rising,
+) -> DataFrame:
+    """Load the universe, then study and trade an indicator; by default last month's return.
+
+    Stores what `universe_prices` and `strategy_performance` do, the `indicator_histogram`, and the
+    `correlation_matrix` of the indicator and the next day's return.
+    """
+    output = OutputFolder(spark, output_dir)
+    prices = universe_prices(spark, data_dir, output.path, start_date=start_date, end_date=end_date)
+    metrics = strategy_performance(
+        spark, data_dir, output.path, prices=prices, periods=periods, rule=rule, indicator=indicator
+    )
+    held, pair = output.table("positions").read(), ["indicator", "fwd_ret_1d"]
+    studies = {
+        "indicator_histogram": lambda: distribution.histogram(held, "indicator"),
+        "correlation_matrix": lambda: distribution.correlations(held, pair),
+    }
+    output.save_all(studies)
+    return metrics.select("series", "n_days", "final_growth", "sharpe")
+
+
+def request_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    tickers: Sequence[str] | None = None,
+    start_date: DateLike = RECENT_START,
+    end_date: DateLike = RECENT_END,
+    periods: Sequence[int] = (1,),
+) -> DataFrame:
+    """Report the benchmark, RSI buckets and oversold strategy of each request's own prices.
+
+    The arguments choose the requests as in `ticker_prices`. Stores their prices, the report of both
+    series by request, and `bucket_returns`. Returns both final values of one unit invested.
+    """
+    output, request = OutputFolder(spark, output_dir), ["request_id"]
+    prices = ticker_prices(
+        spark, data_dir, output.path, tickers=tickers, start_date=start_date, end_date=end_date
+    )
+    panel = matrix_panel(prices, *request, sorted({1, *periods}))
+    panel = materialize(with_rsi(panel, series=[*request, "ticker"]))
+    output.save("bucket_returns", distribution.bucket_means(panel, bucket(), request))
+    daily = strategy.versus_benchmark(strategy.with_positions(panel), by=request)
+    curves = write_report(output, daily, [*request, "series"]).growth_curve
+    return curves.groupBy(*request).agg(
+        F.expr("count_if(series = 'rsi') AS n_days"),
+        F.expr("sum(n_active) FILTER (WHERE series = 'rsi') AS n_long"),
+        F.expr("max_by(growth, trade_date) FILTER (WHERE series != 'rsi') AS benchmark_growth"),
+        F.expr("max_by(growth, trade_date) FILTER (WHERE series = 'rsi') AS strategy_growth"),
+    )
+
+
 def threshold_signal(
     spark: SparkSession, data_dir: str, *, threshold: float = OVERSOLD_BELOW
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from tickerloom.plans.inputs_sql import (
     panel_of,
     rsi_of,
 )
+from tickerloom.plans.loaders_sql import TICKER_PRICES
 
 STRATEGY_PERFORMANCE = f"""WITH {PANEL_WITH_RSI}, {BOTH_SERIES}, {metrics_by("series")}
 SELECT * EXCLUDE (years, ratio, rate) FROM metrics"""
@@ -102,3 +103,30 @@ readings AS (
     LEFT JOIN known USING (model_name, ticker, trade_date)
     WHERE indicator_name IN (SELECT model_name FROM model_scores)),
 {_RULE_RESULTS}"""
+
+MOMENTUM_STRATEGY_RUN = f"""WITH {LOADED_HISTORY}, {panel_of("loaded")},
+months AS (
+    SELECT ticker, trade_date, price / nullif(lag(price, 21) OVER {BY_TICKER}, 0) - 1 AS ret_21d
+    FROM filled QUALIFY ret_21d IS NOT NULL),
+daily AS (
+    SELECT series, trade_date, avg(if(series = 'benchmark' OR ret_21d > 0, fwd_ret_1d, 0)) AS ret
+    FROM panel JOIN months USING (ticker, trade_date), (VALUES ('benchmark'), ('ret_21d')) s(series)
+    GROUP BY ALL),
+{metrics_by("series")}
+SELECT series, n_days, final_growth, sharpe FROM metrics"""
+
+REQUEST_REPORTS = f"""
+WITH served AS (SELECT * REPLACE (request_id || ' ' || ticker AS ticker) FROM ({TICKER_PRICES})),
+carried AS (SELECT *, last_value(close_price IGNORE NULLS) OVER {BY_TICKER} AS price FROM served),
+panel AS (
+    SELECT request_id, ticker, trade_date,
+           lead(price) OVER {BY_TICKER} / nullif(price, 0) - 1 AS fwd_ret_1d,
+           price / nullif(lag(price) OVER {BY_TICKER}, 0) - 1 AS ret_1d
+    FROM carried QUALIFY fwd_ret_1d IS NOT NULL AND ret_1d IS NOT NULL),
+daily AS (
+    SELECT request_id, trade_date, count(*) FILTER (rsi < 30) AS n_long,
+           avg(fwd_ret_1d) AS benchmark_ret, avg(if(rsi < 30, fwd_ret_1d, 0)) AS strategy_ret
+    FROM {rsi_of()} GROUP BY ALL)
+SELECT request_id, count(*) AS n_days, sum(n_long)::BIGINT AS n_long,
+       product(1 + benchmark_ret) AS benchmark_growth, product(1 + strategy_ret) AS strategy_growth
+FROM daily GROUP BY ALL"""

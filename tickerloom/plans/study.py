@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions import statistics as stats
 from tickerloom.functions.signals import OVERSOLD_BELOW, RSI_EDGES, bucket, is_oversold
+from tickerloom.models.premia import feature_premia
 from tickerloom.operators import cross_section, distribution
+from tickerloom.operators.bars import close_quotes
 from tickerloom.operators.calendar import DAY, align, count_tickers
 from tickerloom.operators.distribution import BINS
+from tickerloom.operators.hindsight import rsi_then_and_now
 from tickerloom.operators.joins import with_sector
 from tickerloom.operators.performance import growth
 from tickerloom.operators.returns import stack_periods, with_returns
 from tickerloom.operators.rsi import RSI_WINDOW, with_rsi
 from tickerloom.operators.strategy import entries
-from tickerloom.plans.inputs import stored_prices, stored_rsi_panel
+from tickerloom.plans.inputs import report_panel, stored_prices, stored_rsi_panel
 from tickerloom.sources.scratch import materialize
 from tickerloom.sources.store import OutputFolder
 from tickerloom.sources.tables import read_table
@@ -31,14 +34,24 @@ def _oversold(panel: DataFrame) -> DataFrame:
 
 
 def signal_study(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, window: int = RSI_WINDOW
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    prices: DataFrame | None = None,
+    periods: Sequence[int] = (1,),
+    window: int = RSI_WINDOW,
 ) -> DataFrame:
     """Study RSI against the next day's return, and return the mean of each RSI bucket.
 
     The panel is computed once. Stores `rsi_histogram`, `rsi_return_density`, `correlation_matrix`,
     `oversold_summary` and `bucket_returns`.
+
+    `prices`, such as a loader's result, take the place of the stored ones. Only rows that have a
+    return over each of the `periods` count.
     """
-    panel = materialize(stored_rsi_panel(spark, data_dir, window).drop(*DAY))
+    panel = with_rsi(report_panel(spark, data_dir, prices, periods), window)
+    panel = materialize(panel.select(*_DAILY, "rsi"))
     tables = {
         "bucket_returns": lambda: distribution.bucket_means(panel, bucket()),
         "rsi_histogram": lambda: distribution.histogram(panel, "rsi"),
@@ -156,3 +169,26 @@ def signal_decay(
             F.expr("count_if(fwd_ret > 0) / count(*) AS hit_rate"),
         )
     )
+
+
+def signal_premia(
+    spark: SparkSession, data_dir: str, *, periods: Sequence[int] = (1, 21, 252), min_rows: int = 10
+) -> DataFrame:
+    """Test whether RSI predicts the next day's return beyond momentum, date by date.
+
+    Gives each feature's mean coefficient across tickers, the others held fixed, and its t-value.
+    """
+    momentum = with_returns(align(stored_prices(spark, data_dir)), sorted({1, *periods}))
+    panel = with_rsi(momentum.dropna(subset=_DAILY))
+    return feature_premia(panel, [*(f"ret_{n}d" for n in periods), "rsi"], min_rows)
+
+
+def signal_lookahead_audit(
+    spark: SparkSession, data_dir: str, *, window: int = RSI_WINDOW
+) -> DataFrame:
+    """Replay each day's RSI from the downloads known by then, beside what a backtest now sees.
+
+    A day is `flipped` if later corrections made or unmade its buy signal.
+    """
+    both = rsi_then_and_now(close_quotes(read_table(spark, data_dir, "bars")), window)
+    return both.withColumn("flipped", is_oversold("known_rsi") != is_oversold("final_rsi"))

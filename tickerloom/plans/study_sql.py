@@ -1,6 +1,14 @@
 """The results of `study` in DuckDB SQL."""
 
-from tickerloom.plans.inputs_sql import BUCKET, BY_TICKER, PANEL, PANEL_WITH_RSI, SHARPE, mean_rank
+from tickerloom.plans.inputs_sql import (
+    BUCKET,
+    BY_TICKER,
+    PANEL,
+    PANEL_WITH_RSI,
+    QUOTES,
+    SHARPE,
+    mean_rank,
+)
 
 BUCKET_FORWARD_RETURNS = f"""WITH {PANEL_WITH_RSI}
 SELECT {BUCKET} AS bucket, count(*) AS n_rows, avg(fwd_ret_1d) AS mean_fwd_ret
@@ -109,3 +117,26 @@ outcomes AS (
     JOIN filled later ON later.ticker = turns.ticker AND later.date_no = today.date_no + horizon)
 SELECT horizon, count(*) AS n_events, avg(ret) AS mean_ret, avg((ret > 0)::INT) AS hit_rate
 FROM outcomes GROUP BY ALL"""
+
+SIGNAL_LOOKAHEAD_AUDIT = f"""WITH {QUOTES},
+days AS (
+    SELECT ticker, fetched_at::DATE AS known_on,
+           max(max(trade_date)) OVER (PARTITION BY ticker ORDER BY known_on) AS latest
+    FROM quotes GROUP BY ticker, known_on),
+histories AS (
+    SELECT ticker, known_on, is_final, trade_date, arg_max(close_price, download_id) AS price
+    FROM days JOIN quotes USING (ticker), (VALUES (false), (true)) kinds(is_final)
+    WHERE if(is_final, trade_date <= latest, fetched_at::DATE <= known_on) GROUP BY ALL),
+steps AS (
+    SELECT *, price / nullif(lag(price) OVER w, 0) - 1 AS ret FROM histories
+    WINDOW w AS (PARTITION BY ticker, known_on, is_final ORDER BY trade_date)),
+last_moves AS (
+    FROM steps WHERE ret <> 0
+    WINDOW w AS (PARTITION BY ticker, known_on, is_final, ret > 0 ORDER BY trade_date DESC)
+    QUALIFY row_number() OVER w <= 14),
+indexes AS (
+    SELECT ticker, known_on, is_final, 100 * sum(greatest(ret, 0)) / sum(abs(ret)) AS rsi
+    FROM last_moves GROUP BY ALL HAVING count(*) = 28)
+SELECT ticker, known_on, latest AS trade_date, max(rsi) FILTER (NOT is_final) AS known_rsi,
+       max(rsi) FILTER (is_final) AS final_rsi, count(*) FILTER (rsi < 30) = 1 AS flipped
+FROM days LEFT JOIN indexes USING (ticker, known_on) GROUP BY ALL"""
