@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from tests.support import plan_of
 from tickerloom.catalog import all_jobs
 from tickerloom.plans import downloads, features
 from tickerloom.plans.inputs import stored_rsi_panel
@@ -17,23 +18,48 @@ LAZY_JOBS = [
     and job.__module__.rpartition(".")[2] not in ("risk", "forecasts")
 ]
 
+# The main jobs that run several plans, because they store tables or fit a model on the way.
+EAGER_JOBS = [
+    "benchmark_from_csv",
+    "benchmark_performance",
+    "research_run",
+    "returns_panel",
+    "rolling_risk",
+    "rsi_panel",
+    "signal_study",
+    "strategy_performance",
+    "ticker_prices",
+    "universe_prices",
+    "walk_forward_model_strategy",
+]
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+PYTHON_JOBS = ["per_ticker_transform", "signal_lookahead_audit"]
 
 
 def shuffle_keys(rows) -> list[str]:
     """The keys of all hash shuffles but the calendar's, which moves only distinct dates."""
-    plan = re.sub(r"#\d+L?", "", plan_of(rows))
-    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\).*\n(.*)", plan)
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\).*\n(.*)", plan_of(rows))
     return [key for key, child in shuffles if "keys=[trade_date], functions=[]" not in child]
 
 
-@pytest.mark.parametrize("name", LAZY_JOBS)
-def test_no_products_and_no_python(spark, awkward_dir, name):
-    plan = plan_of(all_jobs()[name](spark, awkward_dir))
+@pytest.mark.parametrize("name", LAZY_JOBS + EAGER_JOBS)
+def test_no_products_and_no_python(spark, awkward_dir, plans, name):
+    plan = "\n".join([plan_of(all_jobs()[name](spark, awkward_dir)), *plans])
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan)
-    assert bool(re.search("EvalPython|InPandas|InArrow", plan)) == (name == "per_ticker_transform")
+    assert bool(re.search("EvalPython|InPandas|InArrow", plan)) == (name in PYTHON_JOBS)
+
+
+@pytest.mark.parametrize("name", ["ticker_prices", "request_cache"])
+def test_distinct_requests_meet_prices_by_ticker_and_month(spark, awkward_dir, plans, name):
+    all_jobs()[name](spark, awkward_dir)
+    (plan,) = [plan for plan in plans if "(trade_date >= start_date)" in plan]
+    assert re.search(r"Join \[ticker, month_no\].*\(trade_date >= start_date\)", plan)
+    assert "request_id" not in plan
+
+
+def test_each_cached_file_is_split_into_lines_once(spark, awkward_dir, plans):
+    all_jobs()["benchmark_from_csv"](spark, awkward_dir)
+    assert "".join(plans).count("split(regexp_replace(csv_text") == 1
 
 
 def test_prices_are_shuffled_once_on_the_way_to_rsi(spark, awkward_dir):

@@ -89,6 +89,16 @@ def test_loader_rejects_bad_arguments(spark, empty_dir, arguments):
         loaders.recent_universe_prices(spark, empty_dir, **arguments)
 
 
+def test_new_bars_do_not_make_the_pages_be_parsed_again(spark, tmp_path, output, commits):
+    tables = write_tables(tmp_path / "in")
+    loaders.universe_prices(spark, tables, output.path)
+    commits.clear()
+    bars = arrow_table("bars", [(1, "A", day(1), "Close", 1.0, moment(1))])
+    pq.write_table(bars, table_path(tables, "bars"))
+    loaders.universe_prices(spark, tables, output.path)
+    assert commits == ["universe_prices"]
+
+
 def test_research_run_resumes_at_the_first_unfinished_stage(spark, awkward_dir, output, commits):
     for stage in ("universe_prices", "rsi_panel", "metrics"):
         commits.stop_at = stage, 1
