@@ -12,7 +12,7 @@ from tests.llm.support import ODD_ROWS, prose, spaced, texts
 from tests.support import assert_same_rows, frame
 from tickerloom.llm import queries
 from tickerloom.llm.language_model import fit_weights, score_corpus
-from tickerloom.llm.phrase_index import SEGMENT_BYTES
+from tickerloom.llm.ngram_counts import COUNTING_BYTES
 from tickerloom.llm.tables import read_corpus_table
 
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
@@ -44,7 +44,7 @@ def plain_scores(rows, is_training, weights):
 
 @pytest.mark.parametrize("order", [1, 3])
 def test_scores_equal_those_from_plain_counts(spark, configure, order):
-    configure(SEGMENT_BYTES.key, 5_000)
+    configure(COUNTING_BYTES.key, 5_000)
     rows = [(n, prose(n % 80, n % 80)) for n in range(120)] + ODD_ROWS
     corpus = score_corpus(texts(spark, rows), F.col("doc_id") % 3 != 0, order, tolerance=0.01)
     expected = plain_scores(rows, lambda doc_id: doc_id and doc_id % 3, corpus.weights)

@@ -25,7 +25,7 @@ from tickerloom.llm.linear import (
     fit_hinge,
     labelled_sample,
 )
-from tickerloom.llm.words import ALPHANUMERIC, WordRule, even_slices, to_bytes
+from tickerloom.llm.words import ALPHANUMERIC, WordRule, even_slices, limit_transfers, to_bytes
 
 UNDETERMINED = "und"
 
@@ -106,6 +106,7 @@ class LanguageIdentifier:
         A tie goes to the language that sorts first, with score 0. A text that is null or has no
         letter is `und` with score 0, and so is every text if no language was learned.
         """
+        limit_transfers(SparkSession.active())
         shared = share(SparkSession.active(), self)
 
         @F.arrow_udf("lang string, score double, is_ambiguous boolean")

@@ -26,6 +26,7 @@ from tickerloom.llm.ngram_counts import (
     count_ngrams,
     to_segments,
 )
+from tickerloom.llm.tables import store_segments
 from tickerloom.settings import shuffle_partitions
 from tickerloom.sources.scratch import materialize, scratch_scope, short_lived_shuffles
 
@@ -187,7 +188,7 @@ def score_corpus(
     texts = documents.select(F.col("doc_id").cast("long"), "text", use.alias("use"))
 
     with scratch_scope(spark) as keep, short_lived_shuffles(spark):
-        segments = materialize(to_segments(texts))
+        segments = store_segments(to_segments(texts))
         sizes = np.zeros((3, 2), np.int64)
         listed = segments.select(F.inline(F.arrays_zip("uses", "lengths"))).groupBy("uses")
         for kind, *size in listed.agg(F.count("*"), F.sum("lengths")).collect():

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickerloom.llm.words import ALPHANUMERIC, text_batches
+from tickerloom.llm.words import ALPHANUMERIC, limit_transfers, text_batches
 
 _SCHEMA = """
     doc_id long, n_words long,
@@ -184,5 +184,6 @@ def scan_licenses(documents: DataFrame, notices: Sequence[Notice] = NOTICES) ->
             rows = [{"doc_id": id_, **scanner.scan(text or b"")} for id_, text in zip(ids, texts)]
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
+    limit_transfers(documents.sparkSession)
     text = F.make_valid_utf8("text").cast("binary").alias("text")
     return documents.select("doc_id", text).mapInArrow(scan, schema)

@@ -9,7 +9,6 @@
    most of a large group, and only the nodes left outside it are then compared with all others.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -28,7 +27,7 @@ from tickerloom.llm.hyperminhash import (
     zero_count_odds,
 )
 from tickerloom.llm.tables import ROW_KEY, drop_rows, join_documents, pick_rows, row_key
-from tickerloom.llm.words import text_batches
+from tickerloom.llm.words import map_texts
 from tickerloom.operators.components import linked_roots
 from tickerloom.operators.joins import look_up
 from tickerloom.settings import Limit
@@ -43,7 +42,10 @@ _SKETCH_LOAD = 256
 # A pair is verified unless its estimate is this many standard errors below the threshold.
 _STANDARD_ERRORS = 5
 
-_KEY_SCHEMA = ", ".join(f"{name} long" for name in ROW_KEY)
+_SKETCH_SCHEMA = """
+    doc_id long, id_hash long, text_hash long, n_shingles long, fingerprint string,
+    registers binary, bands array<long>
+"""
 _LINK_SCHEMA = "node long, neighbour long"
 
 
@@ -63,39 +65,34 @@ def sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's `doc_id` and row key, `n_shingles`, set `fingerprint`, `registers` and `bands`."""
     width = band_width(similarity.threshold)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            sets = ShingleSets.of(batch["text"], similarity.width)
-            registers = sets.registers()
-            hashes = bands(registers, width)
-            yield pa.record_batch(
-                {
-                    **{name: batch[name] for name in ["doc_id", *ROW_KEY]},
-                    "n_shingles": sets.sizes,
-                    "fingerprint": list(map(xxhash.xxh3_128_hexdigest, sets.as_bytes())),
-                    "registers": [row.tobytes() for row in registers.astype("<u2")],
-                    "bands": list_column(hashes.ravel(), [hashes.shape[1]] * len(hashes)),
-                }
-            )
+    def summarize(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = ShingleSets.of(batch["text"], similarity.width)
+        registers = sets.registers()
+        hashes = bands(registers, width)
+        return pa.record_batch(
+            {
+                **{name: batch[name] for name in ["doc_id", *ROW_KEY]},
+                "n_shingles": sets.sizes,
+                "fingerprint": list(map(xxhash.xxh3_128_hexdigest, sets.as_bytes())),
+                "registers": [row.tobytes() for row in registers.astype("<u2")],
+                "bands": list_column(hashes.ravel(), [hashes.shape[1]] * len(hashes)),
+            }
+        )
 
-    return documents.select(F.col("doc_id").cast("long"), *row_key(), "text").mapInArrow(
-        run,
-        f"doc_id long, {_KEY_SCHEMA}, n_shingles long, fingerprint string, registers binary, "
-        "bands array<long>",
-    )
+    texts = documents.select(F.col("doc_id").cast("long"), *row_key(), "text")
+    return map_texts(texts, summarize, _SKETCH_SCHEMA)
 
 
 def _with_full_sets(documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The `shingles` of each `node`, read again from the document that stands for it."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            sets = ShingleSets.of(batch["text"], similarity.width).as_bytes()
-            yield pa.record_batch({"node": batch["node"], "shingles": sets})
+    def shingle(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = ShingleSets.of(batch["text"], similarity.width)
+        return pa.record_batch({"node": batch["node"], "shingles": sets.as_bytes()})
 
     keys = nodes.select("node", *ROW_KEY)
     texts = join_documents(documents.select(*row_key(), "text"), keys, ROW_KEY, "inner")
-    sets = texts.select("node", "text").distinct().mapInArrow(run, "node long, shingles binary")
+    sets = map_texts(texts.select("node", "text").distinct(), shingle, "node long, shingles binary")
     return nodes.select("node", "n_shingles", "registers", "bands").join(sets, "node")
 
 

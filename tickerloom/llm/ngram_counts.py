@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import bounds_of, cell, chain, run_starts, single_list
-from tickerloom.llm.phrase_index import SEGMENT_BYTES
-from tickerloom.llm.words import SPACED, hash_strings, text_batches
+from tickerloom.llm.words import SPACED, hash_strings, map_texts
+from tickerloom.settings import Limit
+
+# Text whose n-grams are counted together before any is sent.
+COUNTING_BYTES = Limit("spark.tickerloom.countingBytes", 8 << 20)
 
 # What a document is used for: it is only scored, or counted in one of two parts of the training.
 UNSEEN, RETAINED, DELETED = 0, 1, 2
@@ -51,22 +54,21 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 def to_segments(documents: DataFrame) -> DataFrame:
     """Rows of (doc_id, text, use) as numbered segments: lower-cased words, and an end to each."""
-    segment_bytes = SEGMENT_BYTES.get(documents.sparkSession)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, segment_bytes):
-            words = SPACED.split(batch["text"])
-            yield pa.record_batch(
-                {
-                    "doc_ids": single_list(batch["doc_id"]),
-                    "uses": single_list(batch["use"]),
-                    "lengths": single_list(words.lengths + 1),
-                    "vocabulary": [_pack(np.append(_END, hash_strings(words.vocabulary)))],
-                    "codes": [_pack(np.insert(words.codes + 1, np.cumsum(words.lengths), 0))],
-                }
-            )
-
-    segments = documents.mapInArrow(encode, _SEGMENT_SCHEMA)
+
+    def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = SPACED.split(batch["text"])
+        return pa.record_batch(
+            {
+                "doc_ids": single_list(batch["doc_id"]),
+                "uses": single_list(batch["use"]),
+                "lengths": single_list(words.lengths + 1),
+                "vocabulary": [_pack(np.append(_END, hash_strings(words.vocabulary)))],
+                "codes": [_pack(np.insert(words.codes + 1, np.cumsum(words.lengths), 0))],
+            }
+        )
+
+    size = COUNTING_BYTES.get(documents.sparkSession)
+    segments = map_texts(documents, encode, _SEGMENT_SCHEMA, size)
     return segments.withColumn("segment", F.monotonically_increasing_id())
 
 

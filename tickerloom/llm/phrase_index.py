@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import bounds_of, cell, owners_of, ranges, run_starts, single_list
 from tickerloom.llm.blocks import query_blocks, share
-from tickerloom.llm.tables import ROW_KEY, row_key
-from tickerloom.llm.words import ALPHANUMERIC, text_batches
+from tickerloom.llm.tables import ROW_KEY, row_key, store_segments
+from tickerloom.llm.words import ALPHANUMERIC, map_texts
 from tickerloom.settings import Limit
 from tickerloom.sources.scratch import materialize, scratch_scope
 
 # Text that one segment of the index covers.
-SEGMENT_BYTES = Limit("spark.tickerloom.segmentBytes", 8 << 20)
+SEGMENT_BYTES = Limit("spark.tickerloom.segmentBytes", 4 << 20)
 
 # Candidate places that a task follows at a time.
 _CANDIDATES = 1 << 20
@@ -162,10 +162,7 @@ class PhraseIndex:
         size = SEGMENT_BYTES.get(documents.sparkSession)
         row_id = F.monotonically_increasing_id().alias("row_id")
         texts = documents.select(row_id, F.col("doc_id").cast("long"), *row_key(), "text")
-        segments = texts.mapInArrow(
-            lambda batches: map(_invert, text_batches(batches, size)), _SEGMENT_SCHEMA
-        )
-        return cls(materialize(segments))
+        return cls(store_segments(map_texts(texts, _invert, _SEGMENT_SCHEMA, size)))
 
     def documents(self) -> DataFrame:
         """The `row_id`, `doc_id`, row key and `n_words` of every indexed row."""

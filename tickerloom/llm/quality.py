@@ -26,7 +26,14 @@ from tickerloom.llm.linear import (
     labelled_sample,
 )
 from tickerloom.llm.tables import join_documents
-from tickerloom.llm.words import SPACED_AS_WRITTEN, even_slices, from_bytes, hash_strings, to_bytes
+from tickerloom.llm.words import (
+    SPACED_AS_WRITTEN,
+    even_slices,
+    from_bytes,
+    hash_strings,
+    limit_transfers,
+    to_bytes,
+)
 
 THRESHOLD = 0.3
 
@@ -94,6 +101,7 @@ def _count_by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def log_count_ratios(examples: DataFrame, smoothing: float) -> np.ndarray:
     """Each feature's log-count ratio over all examples; 0 if it, or a class, was never seen."""
+    limit_transfers(examples.sparkSession)
     totals = (
         examples.mapInArrow(_count_by_class, "feature long, bad long, good long")
         .groupBy("feature")
@@ -116,6 +124,7 @@ class QualityModel:
 
     def score(self, text: Column) -> Column:
         """A whole text's score from 0 to 1, higher when good. Null or no words score 0."""
+        limit_transfers(SparkSession.active())
         plane = share(SparkSession.active(), self.plane)
 
         @F.arrow_udf("double")

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import cell, single_list, tally
 from tickerloom.llm.blocks import query_blocks, share
+from tickerloom.llm.tables import store_segments
 from tickerloom.llm.wand import BlockMaxLists, TopK
-from tickerloom.llm.words import ALPHANUMERIC, text_batches
+from tickerloom.llm.words import ALPHANUMERIC, map_texts
 from tickerloom.operators.joins import keep_keys, look_up
 from tickerloom.settings import Limit
 from tickerloom.sources.scratch import materialize, scratch_scope
@@ -73,14 +74,11 @@ def build_index(documents: DataFrame) -> SearchIndex:
     A null or empty text is a document of length 0 that no query finds. Rows that repeat an id are
     separate documents, and rows without an id are left out, since no result could name them.
     """
-    shard_bytes = SHARD_BYTES.get(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
-    shards = texts.mapInArrow(
-        lambda batches: map(_invert, text_batches(batches, shard_bytes)), _SHARD_SCHEMA
-    )
+    shards = map_texts(texts, _invert, _SHARD_SCHEMA, SHARD_BYTES.get(documents.sparkSession))
     draw = (F.shiftrightunsigned(F.xxhash64("doc_ids"), 11) + 1) / 2.0**53
     wave = F.floor(-F.log(float(_WAVE_GROWTH), draw))
-    shards = materialize(shards.withColumn("wave", wave), "wave")
+    shards = store_segments(shards.withColumn("wave", wave), "wave")
     n_documents, n_words, waves = shards.agg(
         F.sum(F.size("doc_ids")), F.sum("n_words"), F.collect_set("wave")
     ).first()

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators.joins import fits_broadcast
+from tickerloom.sources.scratch import materialize
 from tickerloom.sources.tables import table_path
 
 CORPUS_SCHEMAS = {
@@ -24,6 +25,15 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def store_segments(segments: DataFrame, *partition_by: str) -> DataFrame:
+    """Materialize rows of megabytes each.
+
+    Parquet would weigh a page only every 100 rows, and needs buffers of a page's size off the heap.
+    """
+    every_row = {f"parquet.page.size.row.check.{end}": "1" for end in ("min", "max")}
+    return materialize(segments, *partition_by, options=every_row)
+
+
 def fold() -> Column:
     """The fold of `doc_id`: the CRC-32 of its digits modulo 5. A null id is in fold 0."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % N_FOLDS

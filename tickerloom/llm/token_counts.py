@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import bounds_of, list_column, owners_of, ranges, run_starts
 from tickerloom.llm.blocks import share
-from tickerloom.llm.words import text_batches, to_bytes
+from tickerloom.llm.words import limit_transfers, text_batches, to_bytes
 
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -179,6 +179,7 @@ def attribute_tokens(
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}, got {rule!r}")
+    limit_transfers(documents.sparkSession)
     shared = share(documents.sparkSession, vocabulary)
 
     def attribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ text, whatever their versions of Unicode.
 """
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import bounds_of, owners_of
@@ -24,6 +24,17 @@ BATCH_BYTES = 512 << 10
 # What a row counts for besides its text, so that batches of tiny texts stay bounded too.
 _ROW_BYTES = 128
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_transfers(spark: SparkSession) -> None:
+    """Have the session hand rows to Python a megabyte at a time, unless a size was chosen for it.
+
+    Texts would fill Spark's default of 64 MB, of which each task holds several copies off the heap.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, "1m")
+
 
 def _sizes(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
@@ -47,15 +58,27 @@ def text_batches(
 
     pending, size = [], 0
     for batch in batches:
-        pending.append(batch)
-        size += _sizes(batch["text"]).sum()
-        if 2 * size >= max_bytes:
+        added = _sizes(batch["text"]).sum()
+        if pending and size + added > max_bytes:
             yield from cut(pending)
             pending, size = [], 0
+        pending.append(batch)
+        size += added
     if pending:
         yield from cut(pending)
 
 
+def map_texts(
+    rows: DataFrame,
+    convert: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    max_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Convert each of the `text_batches` of every partition."""
+    limit_transfers(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: map(convert, text_batches(batches, max_bytes)), schema)
+
+
 def to_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """All texts as one run of UTF-8, and their bounds in it. Null is empty."""
     texts = texts.fill_null("").cast(pa.large_string())
