@@ -40,13 +40,13 @@ def junk(seed: int) -> str:
 def test_the_solver_finds_the_widest_margin_and_respects_the_cost():
     rows = SparseRows(np.array([0, 0]), np.array([3, 1], np.float32), np.array([1, 1]))
     signs = np.array([[1.0, -1.0], [-1.0, 1.0]])
-    hard = fit_hinge(rows, signs, cost=100, tolerance=1e-4)
+    hard = fit_hinge([rows], signs, cost=100, tolerance=1e-4)
     assert hard.converged
     assert_allclose([hard.weights[0], hard.biases], [[1, -1], [-2, 2]], atol=1e-2)
     # With the second dual held at the cost of 1, the first is 0.5.
-    soft = fit_hinge(rows, signs, cost=1, tolerance=1e-4)
+    soft = fit_hinge([rows], signs, cost=1, tolerance=1e-4)
     assert_allclose([soft.weights[0, 0], soft.biases[0]], [0.5, -0.5], atol=1e-3)
-    assert not fit_hinge(rows, signs, cost=100, max_epochs=1).converged
+    assert not fit_hinge([rows], signs, cost=100, max_epochs=1).converged
 
 
 def test_the_sample_keeps_both_bounds_and_rare_labels(spark):

@@ -24,6 +24,7 @@ from tickerloom.llm.linear import (
     SparseRows,
     fit_hinge,
     labelled_sample,
+    sample_texts,
 )
 from tickerloom.llm.words import ALPHANUMERIC, WordRule, even_slices, limit_transfers, to_bytes
 
@@ -142,9 +143,8 @@ def fit_languages(
         planes = Hyperplanes(np.zeros((N_FEATURES, 0), np.float32), np.zeros(0))
         return LanguageIdentifier(languages.tolist() or [UNDETERMINED], no_bits, planes, no_bits)
 
-    code, texts = codewords(len(languages)), sample["text"].combine_chunks()
-    parts = [_profiles(texts[part]) for part in even_slices(texts)]
-    bits = fit_hinge(SparseRows.stack(parts), code[classes], cost)
+    code, parts = codewords(len(languages)), [*map(_profiles, sample_texts(sample))]
+    bits = fit_hinge(parts, code[classes], cost)
     n_right = np.ones(code.shape)
     np.add.at(n_right, classes, np.concatenate([*map(bits.margins, parts)]) * code[classes] > 0)
     loss_weights = n_right / n_right.sum(axis=1, keepdims=True)

@@ -1,6 +1,7 @@
 """Linear classifiers over hashed text features, fitted on a bounded sample."""
 
 import logging
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,12 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import bounds_of, tally
+from tickerloom.llm.words import text_batches
 from tickerloom.operators.joins import look_up
 from tickerloom.sources.scratch import materialize, scratch_scope
 
 FEATURE_BITS = 18
 N_FEATURES = 1 << FEATURE_BITS
 
+# Text of a sample that is turned into features at a time, which takes 100 times its size.
+_PIECE_BYTES = 64 << 10
+
 _log = logging.getLogger(__name__)
 
 
@@ -46,8 +51,13 @@ def labelled_sample(examples: DataFrame, size: SampleSize) -> pa.Table:
             keys.append(key)
             room -= n_bytes
     chosen = F.broadcast(spark.createDataFrame(pa.table({"key": pa.array(keys, pa.int64())})))
-    sample = keyed.join(chosen, "key", "left_semi").dropDuplicates(["key"]).toArrow()
-    return sample.sort_by("key")
+    sample = keyed.join(chosen, "key", "left_semi").dropDuplicates(["key"])
+    return sample.orderBy("key").toArrow()
+
+
+def sample_texts(sample: pa.Table) -> Iterator[pa.Array]:
+    """The texts of a sample in small pieces, in order."""
+    return (batch["text"] for batch in text_batches(sample.to_batches(), _PIECE_BYTES))
 
 
 @dataclass(frozen=True)
@@ -67,11 +77,10 @@ class SparseRows:
         features = (keys & kind(N_FEATURES - 1)).astype(np.int32)
         return cls(features, counts.astype(np.float32), np.diff(bounds))
 
-    @classmethod
-    def stack(cls, parts: list["SparseRows"]) -> "SparseRows":
-        """The rows of one or more parts, in order."""
-        columns = zip(*((part.features, part.values, part.lengths) for part in parts))
-        return cls(*map(np.concatenate, columns))
+    def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Views of each row's features and values."""
+        cuts = bounds_of(self.lengths)[1:-1]
+        return zip(np.split(self.features, cuts), np.split(self.values, cuts))
 
     def with_values(self, values: np.ndarray) -> "SparseRows":
         """The same features with other values."""
@@ -99,7 +108,11 @@ class Hyperplanes:
 
 
 def fit_hinge(
-    rows: SparseRows, signs: np.ndarray, cost: float, tolerance: float = 0.05, max_epochs: int = 200
+    parts: Iterable[SparseRows],
+    signs: np.ndarray,
+    cost: float,
+    tolerance: float = 0.05,
+    max_epochs: int = 200,
 ) -> Hyperplanes:
     """Fit a hinge-loss classifier to each column of `signs` (+1 or -1) by dual coordinate descent.
 
@@ -109,13 +122,13 @@ def fit_hinge(
     """
     weights = np.zeros((N_FEATURES, signs.shape[1]), np.float32)
     biases, duals = np.zeros(signs.shape[1]), np.zeros(signs.shape)
-    bounds, curvatures = bounds_of(rows.lengths), rows.sums(rows.values**2) + 1
+    rows = [row for part in parts for row in part]
+    curvatures = [values @ values + 1 for _, values in rows]
     random, active = np.random.default_rng(0), np.ones(len(signs), bool)
     for _ in range(max_epochs):
         is_full_pass, worst = active.all(), 0.0
         for row in random.permutation(np.flatnonzero(active)):
-            span = slice(bounds[row], bounds[row + 1])
-            features, values = rows.features[span], rows.values[span]
+            features, values = rows[row]
             gradient = signs[row] * (values @ weights.take(features, 0) + biases) - 1
             step = (duals[row] - gradient / curvatures[row]).clip(0, cost) - duals[row]
             active[row] = step.any()

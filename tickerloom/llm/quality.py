@@ -24,6 +24,7 @@ from tickerloom.llm.linear import (
     SparseRows,
     fit_hinge,
     labelled_sample,
+    sample_texts,
 )
 from tickerloom.llm.tables import join_documents
 from tickerloom.llm.words import (
@@ -163,10 +164,9 @@ def fit_quality(
     if not sample.num_rows:
         return QualityModel(Hyperplanes(np.zeros((N_FEATURES, 1), np.float32), np.zeros(1)))
     ratios = log_count_ratios(examples, smoothing)
-    texts = sample["text"].combine_chunks()
-    rows = SparseRows.stack([_indicators(texts[part]) for part in even_slices(texts)])
-    signs = 2.0 * sample["label"].to_numpy()[:, None] - 1
-    plane = fit_hinge(rows.with_values(rows.values * ratios[rows.features]), signs, cost)
+    parts = map(_indicators, sample_texts(sample))
+    scaled = (rows.with_values(rows.values * ratios[rows.features]) for rows in parts)
+    plane = fit_hinge(scaled, 2.0 * sample["label"].to_numpy()[:, None] - 1, cost)
     return QualityModel(Hyperplanes(plane.weights * ratios[:, None], plane.biases, plane.converged))
 
 

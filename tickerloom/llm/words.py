@@ -66,6 +66,8 @@ def text_batches(
         size += added
     if pending:
         yield from cut(pending)
+    # The worker outlives its task, and would go on holding what Arrow needed for it.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(
