@@ -21,7 +21,7 @@ from tickerloom.llm.blocks import query_blocks, share
 from tickerloom.llm.tables import store_segments
 from tickerloom.llm.wand import BlockMaxLists, TopK
 from tickerloom.llm.words import ALPHANUMERIC, map_texts
-from tickerloom.operators.joins import keep_keys, look_up
+from tickerloom.operators.joins import look_up
 from tickerloom.settings import Limit
 from tickerloom.sources.scratch import materialize, scratch_scope
 
@@ -40,9 +40,10 @@ _HIT_SCHEMA = "query_id long, doc_id long, score double"
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """A stored table with one row of posting lists for each shard."""
+    """A stored row of posting lists for each shard, and the statistics of the whole corpus."""
 
     shards: DataFrame
+    doc_counts: DataFrame
     n_documents: int
     mean_length: float
     waves: list[int]
@@ -83,19 +84,18 @@ def build_index(documents: DataFrame) -> SearchIndex:
         F.sum(F.size("doc_ids")), F.sum("n_words"), F.collect_set("wave")
     ).first()
     mean_length = n_words / n_documents if n_words else 1.0
-    return SearchIndex(shards, n_documents or 0, mean_length, sorted(waves, reverse=True))
+    listed = shards.select(F.inline(F.arrays_zip("terms", "doc_counts")).alias("term", "n"))
+    counts = materialize(listed.groupBy("term").agg(F.sum("n").alias("n")))
+    return SearchIndex(shards, counts, n_documents or 0, mean_length, sorted(waves, reverse=True))
 
 
 def _weigh(index: SearchIndex, queries: DataFrame) -> DataFrame:
     """Each query's distinct known `terms`, and their inverse document frequencies as `weights`."""
     term = F.explode(F.array_distinct(ALPHANUMERIC.words(F.col("text")))).alias("term")
     asked = materialize(queries.select(F.col("query_id").cast("long"), term).dropna().distinct())
-    listed = index.shards.select(F.inline(F.arrays_zip("terms", "doc_counts")).alias("term", "n"))
-    counts = keep_keys(listed, asked.select("term").distinct()).groupBy("term")
-    counts = materialize(counts.agg(F.sum("n").alias("n")))
     weight = F.log1p((index.n_documents - F.col("n") + 0.5) / (F.col("n") + 0.5)).alias("weight")
     return materialize(
-        look_up(asked, counts, ["term"])
+        look_up(asked, index.doc_counts, ["term"])
         .groupBy("query_id")
         .agg(F.collect_list(F.struct("term", weight)).alias("pairs"))
         .selectExpr("query_id", "pairs.term AS terms", "pairs.weight AS weights")
