@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_ROWS, in_any_order, prose, spaced, with_clashes
-from tests.support import frame
+from tests.support import frame, plan_of
 from tickerloom.llm import queries
 from tickerloom.llm.mixing import Recipe, draw_counts, mix_sources, permute, share_out
 
@@ -93,3 +93,10 @@ def test_the_job_meets_every_target(spark, sample_dir):
     assert sources["target"].sum() == pytest.approx(1.5 * usage["size"].sum())
     assert ((sources["taken"] - sources["target"]).abs() <= 0.5).all()
     assert (usage["taken"] <= 2 * usage["size"]).all()
+
+
+def test_slots_grow_with_the_corpus_and_are_never_broadcast(spark):
+    documents = frame(spark, "doc_id bigint, source string, text string", [(1, "web", "a b c")])
+    plan = plan_of(mix_sources(documents, Recipe({"web": 1})).blocks).splitlines()
+    (join,) = [line for line in plan if "Join [number, block]" in line]
+    assert "ShuffledHashJoin" in join and "BuildLeft" in join

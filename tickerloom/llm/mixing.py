@@ -273,7 +273,8 @@ def mix_sources(documents: DataFrame, recipe: Recipe) -> Mix:
     )
 
     wanted = np.rint(sources["target"].to_numpy()).astype(np.int64)
-    slots = _slots(spark, sources["source_size"].to_numpy(), wanted, recipe)
+    # Spark sizes the slots by the small plan they are drawn from, and would broadcast them all.
+    slots = _slots(spark, sources["source_size"].to_numpy(), wanted, recipe).hint("shuffle_hash")
     n_tokens = F.col("n_tokens")
 
     def trimmed(span: Column) -> Column:
