@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, frame
 from tickerloom.llm import queries, queries_sql
 from tickerloom.llm.blocks import BLOCK_TERMS
 from tickerloom.llm.search import SHARD_BYTES, build_index, search
-from tickerloom.llm.wand import BlockMaxLists, TopK
+from tickerloom.llm.wand import BLOCK_DOCS, BlockMaxLists, TopK
 
 
 def as_queries(rows):
@@ -59,6 +59,23 @@ def test_pruning_never_changes_the_result(seed, n_docs, k, threshold):
     assert list(zip(-top.scores, top.ids)) == best[:k]
 
 
+@settings(deadline=None)
+@given(st.integers(0, 10_000), st.sampled_from([1, 10, 100]), st.integers(0, 40))
+def test_skipping_weak_blocks_never_changes_the_result(seed, k, threshold):
+    random, n_docs = np.random.default_rng(seed), 6 * BLOCK_DOCS - 7
+    strength = np.repeat(random.integers(0, 4, (8, 6)), BLOCK_DOCS, axis=1)[:, :n_docs]
+    is_present = random.random((8, n_docs)) < random.random((8, 1)) ** 2
+    impacts = random.integers(1, 4, (8, n_docs)) / 2 * strength * is_present
+    impacts[:, 0] = 0.5
+    weights = random.integers(1, 4, 8) / 2
+    scores = (weights @ impacts)[::-1]
+    for least in (0, threshold):
+        top = TopK(k, least)
+        lists_of(impacts).search(np.arange(8), weights, top)
+        found = np.flatnonzero(scores >= max(least, 0.1))
+        assert list(zip(-top.scores, top.ids)) == sorted(zip(-scores[found], found))[:k]
+
+
 def test_most_documents_are_never_scored():
     impacts = np.zeros((2, 10_000))
     impacts[0], impacts[1, 500:520] = 1, 1

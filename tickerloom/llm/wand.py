@@ -15,7 +15,8 @@ import numpy as np
 
 from tickerloom.llm.arrays import bounds_of, owners_of, ranges, run_starts
 
-BLOCK_DOCS = 64
+# Blocks are wide enough for a common term to have many postings under one maximum.
+BLOCK_DOCS = 1_024
 
 # Each term's part of a score is rounded to this unit. Sums are then exact in any order, so equal
 # documents tie in every shard and rounding cannot push a score over its bound.
@@ -23,10 +24,14 @@ SCORE_UNIT = 2.0**-32
 
 # The share of the threshold that lagging lists may hold. Any share below 1 is exact; a greater one
 # reads fewer postings and leaves more pivots.
-_LAGGING_SHARE = 0.5
+_LAGGING_SHARE = 0.3
 
-# Until there is a threshold, this many of the most promising blocks are scored first.
-_OPENING_BLOCKS = 2
+# Until there is a threshold, this many postings of the shortest lists are scored to get one.
+_OPENING_POSTINGS = 64
+
+
+def _kth_best(scores: np.ndarray, k: int) -> float:
+    return np.partition(scores, -k)[-k] if len(scores) >= k else 0.0
 
 
 class TopK:
@@ -54,9 +59,8 @@ class BlockMaxLists:
 
     def __init__(self, ids: np.ndarray, sizes: np.ndarray, docs: np.ndarray, impacts: np.ndarray):
         self.ids, self.sizes, self.docs, self.impacts = ids, sizes, docs.astype(np.intp), impacts
-        self.block_of = np.arange(len(ids)) // BLOCK_DOCS
         self.n_blocks = -(-len(ids) // BLOCK_DOCS)
-        terms, blocks = owners_of(sizes), self.block_of[docs]
+        terms, blocks = owners_of(sizes), self.docs // BLOCK_DOCS
         self.keys = terms * len(ids) + docs
         self.run_start = run_starts(terms, blocks)
         self.run_size = np.diff(self.run_start, append=len(docs))
@@ -78,30 +82,40 @@ class BlockMaxLists:
         blocks, run_bounds = self.run_block[runs], np.rint(run_weights * self.run_max[runs])
         block_bounds = np.bincount(blocks, run_bounds, self.n_blocks)
 
-        n_scored = 0
-        for turn in np.split(np.argsort(-block_bounds), [] if top.threshold else [_OPENING_BLOCKS]):
-            threshold = max(top.threshold / SCORE_UNIT, 1)
-            is_live = np.zeros(self.n_blocks, bool)
-            is_live[turn] = block_bounds[turn] >= threshold
-            if not is_live.any():
-                continue
-            n_lagging = np.searchsorted(reach, _LAGGING_SHARE * threshold)
-            cut = n_runs[:n_lagging].sum()
-            lagging_bounds = np.bincount(blocks[:cut], run_bounds[:cut], self.n_blocks)
-            leading = cut + np.flatnonzero(is_live[blocks[cut:]])
-            scores = self._read(runs[leading], run_weights[leading])
-            pivots = np.flatnonzero(scores >= (threshold - lagging_bounds)[self.block_of])
-            rest = self._skip_to(pivots, terms[:n_lagging], weights[:n_lagging])
-            top.offer(self.ids[pivots], (scores[pivots] + rest) * SCORE_UNIT)
-            n_scored += len(pivots)
-        return n_scored
+        n_opening, threshold = 0, max(top.threshold / SCORE_UNIT, 1)
+        if not top.threshold:
+            opening = self._skip_to(self._first_docs(terms[::-1]), terms, weights)
+            n_opening, threshold = len(opening), max(threshold, _kth_best(opening, top.k))
+
+        n_lagging = np.searchsorted(reach, _LAGGING_SHARE * threshold)
+        cut = n_runs[:n_lagging].sum()
+        leading = cut + np.flatnonzero((block_bounds >= threshold)[blocks[cut:]])
+        if not len(leading):
+            return n_opening
+        scores = self._read(runs[leading], run_weights[leading])
+        lagging_bounds = np.bincount(blocks[:cut], run_bounds[:cut], self.n_blocks)
+        hopeful = np.flatnonzero(scores >= threshold - lagging_bounds.max())
+        # Scores only grow from here, so the k-th best so far is a threshold too.
+        threshold = max(threshold, _kth_best(scores[hopeful], top.k))
+        pivots = hopeful[scores[hopeful] + lagging_bounds[hopeful // BLOCK_DOCS] >= threshold]
+        rest = self._skip_to(pivots, terms[:n_lagging], weights[:n_lagging])
+        top.offer(self.ids[pivots], (scores[pivots] + rest) * SCORE_UNIT)
+        return n_opening + len(pivots)
+
+    def _first_docs(self, terms: np.ndarray) -> np.ndarray:
+        """The documents of the opening postings, taken from one list after another."""
+        sizes = np.diff(bounds_of(self.sizes[terms]).clip(max=_OPENING_POSTINGS))
+        return np.unique(self.docs[ranges(self.run_start[self.first_run[terms]], sizes)])
 
     def _read(self, runs: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """What some runs add to the score of each document."""
-        sizes = self.run_size[runs]
-        postings, parts = ranges(self.run_start[runs], sizes), np.repeat(weights, sizes)
-        parts *= self.impacts[postings]
-        return np.bincount(self.docs[postings], np.rint(parts, out=parts), len(self.ids))
+        """What some runs add to each document's score. Adjacent runs are read as one stretch."""
+        firsts = run_starts(runs - np.arange(len(runs)), weights)
+        starts, sizes = self.run_start[runs[firsts]], np.add.reduceat(self.run_size[runs], firsts)
+        stretches = list(map(slice, starts.tolist(), (starts + sizes).tolist()))
+        docs = np.concatenate([self.docs[stretch] for stretch in stretches])
+        parts = np.concatenate([self.impacts[stretch] for stretch in stretches])
+        parts *= np.repeat(weights[firsts], sizes)
+        return np.bincount(docs, np.rint(parts, out=parts), len(self.ids))
 
     def _skip_to(self, docs: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """What some lists add to the scores of a few documents, found by binary search."""
