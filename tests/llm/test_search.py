@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_ROWS, alphanumeric, prose, run_corpus_sql, texts
 from tests.support import assert_same_rows, frame
-from tickerloom.llm import queries, queries_sql
+from tickerloom.llm import queries, queries_sql, wand
+from tickerloom.llm.arrays import bounds_of
 from tickerloom.llm.blocks import BLOCK_TERMS
 from tickerloom.llm.search import SHARD_BYTES, build_index, search
 from tickerloom.llm.wand import BLOCK_DOCS, BlockMaxLists, TopK
@@ -82,6 +83,30 @@ def test_most_documents_are_never_scored():
     assert lists_of(impacts).search(np.arange(2), np.array([0.1, 5.0]), TopK(10)) <= 128
 
 
+def test_long_queries_share_the_common_lists_instead_of_reading_them(monkeypatch):
+    random, n_docs = np.random.default_rng(3), 3_000
+    chances = (20 / np.arange(1, 2_001)).clip(max=0.9)[:, None]
+    is_present = random.random((2_000, n_docs)) < chances
+    impacts = random.integers(1, 5, is_present.shape) / 2 * is_present
+    weights = np.ceil(-np.log2(chances.ravel()))
+    asked = [np.flatnonzero(column) for column in impacts.T[::50]] + [np.zeros(0, int)]
+    lists, tops, postings_read = lists_of(impacts), [TopK(5) for _ in asked], []
+    gather = wand._Leading.gather
+
+    def counting(self, terms):
+        postings_read.append(lists.sizes[terms].sum())
+        return gather(self, terms)
+
+    monkeypatch.setattr(wand._Leading, "gather", counting)
+    terms = np.concatenate(asked)
+    lists.search_all(terms, bounds_of([len(own) for own in asked]), weights, tops)
+    assert sum(postings_read) < 0.05 * lists.sizes[terms].sum()
+    for own, top in zip(asked, tops):
+        scores = (weights[own] @ impacts[own])[::-1]
+        found = np.flatnonzero(scores)
+        assert list(zip(-top.scores, top.ids)) == sorted(zip(-scores[found], found))[:5]
+
+
 def test_many_shards_and_blocks_give_the_result_of_one_index(spark, configure):
     configure(SHARD_BYTES.key, 2_000)
     configure(BLOCK_TERMS.key, 400)

@@ -8,6 +8,7 @@ statistics of the whole corpus, which makes the merged result that of a single i
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.llm.arrays import cell, single_list, tally
+from tickerloom.llm.arrays import bounds_of, cell, single_list, tally
 from tickerloom.llm.blocks import query_blocks, share
 from tickerloom.llm.tables import store_segments
 from tickerloom.llm.wand import BlockMaxLists, TopK
@@ -31,6 +32,9 @@ SHARD_BYTES = Limit("spark.tickerloom.shardBytes", 24 << 20)
 # Each wave of shards is this many times the size of the one searched before it.
 _WAVE_GROWTH = 8
 
+# With their terms numbered, this many blocks of queries take about the room of one.
+_BLOCKS_PER_PASS = 4
+
 _SHARD_SCHEMA = """
     doc_ids array<long>, lengths array<long>, n_words long,
     terms array<string>, doc_counts array<int>, docs binary, frequencies binary
@@ -49,6 +53,17 @@ class SearchIndex:
     waves: list[int]
 
 
+@dataclass(frozen=True)
+class _Queries:
+    """Queries as runs of `codes` between `bounds`. A code is a place in `terms` and `weights`."""
+
+    ids: np.ndarray
+    bounds: np.ndarray
+    codes: np.ndarray
+    terms: pa.Array
+    weights: np.ndarray
+
+
 def _invert(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Index a batch. Documents are numbered by length, which keeps a block's maxima tight."""
     words, n_docs = ALPHANUMERIC.split(batch["text"]), batch.num_rows
@@ -102,6 +117,18 @@ def _weigh(index: SearchIndex, queries: DataFrame) -> DataFrame:
     )
 
 
+def _passes(weighed: DataFrame) -> Iterator[_Queries]:
+    """All queries, in the bounded sets for which the index is read once each."""
+    blocks = query_blocks(weighed, "query_id")
+    while some := list(islice(blocks, _BLOCKS_PER_PASS)):
+        rows = pa.Table.from_batches(some)
+        terms = pc.list_flatten(rows["terms"]).dictionary_encode().combine_chunks()
+        codes, weights = terms.indices.to_numpy(), np.zeros(len(terms.dictionary))
+        weights[codes] = pc.list_flatten(rows["weights"]).to_numpy()
+        bounds = bounds_of(pc.list_value_length(rows["terms"]).to_numpy())
+        yield _Queries(rows["query_id"].to_numpy(), bounds, codes, terms.dictionary, weights)
+
+
 def _search_shards(
     shards: DataFrame, asked: Broadcast, mean_length: float, k: int, k1: float, b: float
 ) -> DataFrame:
@@ -118,17 +145,17 @@ def _search_shards(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, thresholds = asked.value
-        query_ids, bounds = block["query_id"].to_pylist(), block["terms"].offsets.to_numpy()
-        terms, weights = block["terms"].values, block["weights"].values.to_numpy()
+        query_ids = block.ids.tolist()
         tops = [TopK(k, thresholds.get(query_id, 0.0)) for query_id in query_ids]
         for batch in batches:
             for row in range(batch.num_rows):
                 lists = lists_of(batch, row)
-                numbers = pc.index_in(terms, batch["terms"][row].values).fill_null(-1)
-                numbers = numbers.to_numpy().astype(np.intp)
-                for top, start, end in zip(tops, bounds, bounds[1:]):
-                    known = start + np.flatnonzero(numbers[start:end] >= 0)
-                    lists.search(numbers[known], weights[known], top)
+                numbers = pc.index_in(block.terms, batch["terms"][row].values)
+                numbers, weights = numbers.fill_null(-1).to_numpy(), np.zeros(len(lists.sizes))
+                weights[numbers[numbers >= 0]] = block.weights[numbers >= 0]
+                terms = numbers[block.codes]
+                bounds = block.bounds - np.searchsorted(np.flatnonzero(terms < 0), block.bounds)
+                lists.search_all(terms[terms >= 0], bounds, weights, tops)
         yield pa.record_batch(
             {
                 "query_id": np.repeat(query_ids, [len(top.ids) for top in tops]),
@@ -165,7 +192,7 @@ def search(
     no_hits = _ranked(spark.createDataFrame([], _HIT_SCHEMA).limit(0), k)
     results = [no_hits]
     with scratch_scope(spark) as keep:
-        for block in query_blocks(_weigh(index, queries), "query_id"):
+        for block in _passes(_weigh(index, queries)):
             best = no_hits
             for wave in index.waves:
                 last_places = best.where(F.col("rank") == k).select("query_id", "score")

@@ -1,33 +1,44 @@
 """Block-max WAND over one shard's posting lists (Ding and Suel, "Faster top-k document retrieval
-using block-max indexes", 2011).
+using block-max indexes", 2011), with blocks of variable size (Mallia and others, 2017).
 
-The cursors of the textbook loop move one document at a time. Here each of its three decisions is
-taken for many documents at once, against the score that the k-th best result has so far:
+The cursors of the textbook loop move one document at a time, for one query. Here each decision is
+taken for many at once, against the score that a query's k-th best result has so far:
 
-1. A block of documents is skipped if the maxima of the query's lists in it do not add up to that.
-2. Long lists whose maxima together stay below it cannot make a result, so they lag behind unread.
-   A document of the leading lists is a pivot if it reaches the score with the lagging lists' block
-   maxima added.
+1. The long lists that many queries share lag behind unread. Their maxima bound what they can add
+   in each block of documents, and one matrix product sums these for a whole batch of queries.
+2. The other lists lead and are read. A document is a pivot if it reaches the score with its block's
+   bound added, and a block without pivots is skipped.
 3. Only for pivots do the lagging lists skip ahead, which gives the full score.
 """
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
+import pyarrow as pa
 
 from tickerloom.llm.arrays import bounds_of, owners_of, ranges, run_starts
 
-# Blocks are wide enough for a common term to have many postings under one maximum.
+# A block ends after this many documents, or sooner after about this many lagging postings. The
+# bound for a query of hundreds of words is tight only while few postings share a maximum.
 BLOCK_DOCS = 1_024
+_BLOCK_POSTINGS = 176
 
 # Each term's part of a score is rounded to this unit. Sums are then exact in any order, so equal
 # documents tie in every shard and rounding cannot push a score over its bound.
 SCORE_UNIT = 2.0**-32
 
-# The share of the threshold that lagging lists may hold. Any share below 1 is exact; a greater one
-# reads fewer postings and leaves more pivots.
-_LAGGING_SHARE = 0.3
+# A list lags if this share of all pairs of a query and a document meet in it. Any share is exact; a
+# smaller one reads fewer postings and sums more maxima.
+_LAGGING_SHARE = 1 / 384
+
+# Cells of the table of lagging lists, and pairs of a query and a document in one batch.
+_TABLE_CELLS = 1 << 22
+_BATCH_PAIRS = 1 << 20
 
-# Until there is a threshold, this many postings of the shortest lists are scored to get one.
-_OPENING_POSTINGS = 64
+# Leading postings that are gathered at once, besides those of one query.
+_READ_POSTINGS = 1 << 16
+
+_POSTING = np.dtype([("doc", np.int32), ("part", np.float64)])
 
 
 def _kth_best(scores: np.ndarray, k: int) -> float:
@@ -51,75 +62,111 @@ class TopK:
                 self.threshold = self.scores[-1]
 
 
-class BlockMaxLists:
-    """Posting lists of ascending `docs` with their `impacts`, one run of `sizes` for each term.
+class _Lagging:
+    """Long lists as a `table` of documents by lists, with each list's maximum in each block."""
+
+    def __init__(self, n_docs: int, sizes: np.ndarray, docs: np.ndarray, parts: np.ndarray):
+        self.table = np.zeros((n_docs, len(sizes)))
+        lists, before = owners_of(sizes), bounds_of(np.bincount(docs, minlength=n_docs))[:-1]
+        self.table[docs, lists] = parts
+        starts = run_starts(before // _BLOCK_POSTINGS, np.arange(n_docs) // BLOCK_DOCS)
+        self.block_of = owners_of(np.diff(starts, append=n_docs))
+        # The maxima are raised by more than summing them in single precision can lose.
+        raised = parts * (1 + (len(sizes) + 2) * float(np.finfo(np.float32).eps))
+        self.maxima = np.zeros((len(sizes), len(starts)), np.float32)
+        cells = lists * len(starts) + self.block_of[docs]
+        np.maximum.at(self.maxima.ravel(), cells, raised.astype(np.float32))
+
+
+class _Leading:
+    """Every list as one value of bytes, so that any of them can be gathered by copying it whole."""
 
-    A list's postings in one block of documents are a run, for which the greatest impact is kept.
-    """
+    def __init__(self, bounds: np.ndarray, docs: np.ndarray, parts: np.ndarray):
+        postings = np.empty(len(docs), _POSTING)
+        postings["doc"], postings["part"] = docs, parts
+        buffers = [None, pa.py_buffer(bounds * _POSTING.itemsize), pa.py_buffer(postings)]
+        self.lists = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+    def gather(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        postings = np.frombuffer(self.lists.take(terms).buffers()[2], _POSTING)
+        return postings["doc"], postings["part"]
+
+
+class BlockMaxLists:
+    """Posting lists of ascending `docs` with their `impacts`, one run of `sizes` for each term."""
 
     def __init__(self, ids: np.ndarray, sizes: np.ndarray, docs: np.ndarray, impacts: np.ndarray):
-        self.ids, self.sizes, self.docs, self.impacts = ids, sizes, docs.astype(np.intp), impacts
-        self.n_blocks = -(-len(ids) // BLOCK_DOCS)
-        terms, blocks = owners_of(sizes), self.docs // BLOCK_DOCS
-        self.keys = terms * len(ids) + docs
-        self.run_start = run_starts(terms, blocks)
-        self.run_size = np.diff(self.run_start, append=len(docs))
-        self.run_block = blocks[self.run_start]
-        self.run_max = np.maximum.reduceat(impacts, self.run_start)
-        self.n_runs = np.bincount(terms[self.run_start], minlength=len(sizes))
-        self.first_run = bounds_of(self.n_runs)[:-1]
-        self.list_max = np.maximum.reduceat(self.run_max, self.first_run)
+        self.ids, self.sizes, self.docs, self.impacts = ids, sizes, docs, impacts
+        self.bounds = bounds_of(sizes)
 
     def search(self, terms: np.ndarray, weights: np.ndarray, top: TopK) -> int:
-        """Offer `top` every document that can enter it. Returns how many were scored in full."""
-        longest_first = np.argsort(-self.sizes[terms])
-        terms, weights = terms[longest_first], weights[longest_first] / SCORE_UNIT
-        reach = np.cumsum(np.rint(weights * self.list_max[terms]))
-        if not len(terms) or reach[-1] * SCORE_UNIT < top.threshold:
+        """`search_all` for one query, with a weight for each of its `terms`."""
+        by_term = np.bincount(terms, weights, len(self.sizes))
+        return self.search_all(terms, np.array([0, len(terms)]), by_term, [top])
+
+    def search_all(
+        self, terms: np.ndarray, bounds: np.ndarray, weights: np.ndarray, tops: Sequence[TopK]
+    ) -> int:
+        """Offer each top every document that can enter it. Returns how many were scored in full.
+
+        The queries are the runs of `terms` between `bounds`. `weights` has one for every list.
+        """
+        if not len(terms):
             return 0
-        n_runs = self.n_runs[terms]
-        runs, run_weights = ranges(self.first_run[terms], n_runs), np.repeat(weights, n_runs)
-        blocks, run_bounds = self.run_block[runs], np.rint(run_weights * self.run_max[runs])
-        block_bounds = np.bincount(blocks, run_bounds, self.n_blocks)
-
+        n_docs, n_scored = len(self.ids), 0
+        parts = np.repeat(weights / SCORE_UNIT, self.sizes)
+        np.rint(np.multiply(parts, self.impacts, out=parts), out=parts)
+        long = self._most_shared(terms, len(tops))
+        postings = ranges(self.bounds[long], self.sizes[long])
+        lagging = _Lagging(n_docs, self.sizes[long], self.docs[postings], parts[postings])
+        column_of = np.full(len(self.sizes), -1, np.int32)
+        column_of[long] = np.arange(len(long))
+        leading = _Leading(self.bounds, self.docs, parts)
+
+        step = max(1, _BATCH_PAIRS // max(n_docs, len(long)))
+        for first in range(0, len(tops), step):
+            batch, ends = tops[first : first + step], bounds[first : first + step + 1]
+            asked, askers = terms[ends[0] : ends[-1]], owners_of(np.diff(ends))
+            columns = column_of[asked]
+            lags = columns >= 0
+            uses = np.zeros((len(batch), len(long)), np.float32)
+            uses[askers[lags], columns[lags]] = 1
+            leads = self._read(leading, asked[~lags], np.bincount(askers[~lags], None, len(batch)))
+            for top, lead, used, reach in zip(batch, leads, uses, uses @ lagging.maxima):
+                n_scored += self._score_pivots(top, lead, lagging, used, reach)
+        return n_scored
+
+    def _most_shared(self, terms: np.ndarray, n_queries: int) -> np.ndarray:
+        """The lists that lag: those that would cost most to read for every query that has them."""
+        cost = np.bincount(terms, minlength=len(self.sizes)) * self.sizes
+        costly = np.flatnonzero(cost >= _LAGGING_SHARE * n_queries * len(self.ids))
+        return costly[np.argsort(-cost[costly])[: _TABLE_CELLS // len(self.ids)]]
+
+    def _read(self, lists: _Leading, terms: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+        """For each query in turn, what its `counts` leading lists add to each document's score."""
+        term_bounds = bounds_of(counts)
+        bounds = bounds_of(self.sizes[terms])[term_bounds]
+        firsts = run_starts(bounds[:-1] // _READ_POSTINGS).tolist()
+        for first, last in zip(firsts, [*firsts[1:], len(counts)]):
+            docs, parts = lists.gather(terms[term_bounds[first] : term_bounds[last]])
+            ends = (bounds[first : last + 1] - bounds[first]).tolist()
+            for start, end in zip(ends, ends[1:]):
+                yield np.bincount(docs[start:end], parts[start:end], len(self.ids))
+
+    def _score_pivots(
+        self, top: TopK, lead: np.ndarray, lagging: _Lagging, used: np.ndarray, reach: np.ndarray
+    ) -> int:
+        """Complete the scores that can enter `top` with the `reach` of their blocks added."""
+        hopes = lead + reach.take(lagging.block_of, mode="clip")
         n_opening, threshold = 0, max(top.threshold / SCORE_UNIT, 1)
-        if not top.threshold:
-            opening = self._skip_to(self._first_docs(terms[::-1]), terms, weights)
-            n_opening, threshold = len(opening), max(threshold, _kth_best(opening, top.k))
-
-        n_lagging = np.searchsorted(reach, _LAGGING_SHARE * threshold)
-        cut = n_runs[:n_lagging].sum()
-        leading = cut + np.flatnonzero((block_bounds >= threshold)[blocks[cut:]])
-        if not len(leading):
-            return n_opening
-        scores = self._read(runs[leading], run_weights[leading])
-        lagging_bounds = np.bincount(blocks[:cut], run_bounds[:cut], self.n_blocks)
-        hopeful = np.flatnonzero(scores >= threshold - lagging_bounds.max())
-        # Scores only grow from here, so the k-th best so far is a threshold too.
-        threshold = max(threshold, _kth_best(scores[hopeful], top.k))
-        pivots = hopeful[scores[hopeful] + lagging_bounds[hopeful // BLOCK_DOCS] >= threshold]
-        rest = self._skip_to(pivots, terms[:n_lagging], weights[:n_lagging])
-        top.offer(self.ids[pivots], (scores[pivots] + rest) * SCORE_UNIT)
+        if not top.threshold and len(hopes) > top.k:
+            # Until there is a threshold, the most promising documents are scored to get one.
+            n_opening = min(4 * top.k, len(hopes))
+            opening = np.argpartition(hopes, -n_opening)[-n_opening:]
+            threshold = max(1, _kth_best(lead[opening] + lagging.table[opening] @ used, top.k))
+        (pivots,) = (hopes >= threshold).nonzero()
+        if len(pivots):
+            scores = lead[pivots] + lagging.table[pivots] @ used
+            is_high = scores >= threshold
+            top.offer(self.ids[pivots[is_high]], scores[is_high] * SCORE_UNIT)
         return n_opening + len(pivots)
-
-    def _first_docs(self, terms: np.ndarray) -> np.ndarray:
-        """The documents of the opening postings, taken from one list after another."""
-        sizes = np.diff(bounds_of(self.sizes[terms]).clip(max=_OPENING_POSTINGS))
-        return np.unique(self.docs[ranges(self.run_start[self.first_run[terms]], sizes)])
-
-    def _read(self, runs: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """What some runs add to each document's score. Adjacent runs are read as one stretch."""
-        firsts = run_starts(runs - np.arange(len(runs)), weights)
-        starts, sizes = self.run_start[runs[firsts]], np.add.reduceat(self.run_size[runs], firsts)
-        stretches = list(map(slice, starts.tolist(), (starts + sizes).tolist()))
-        docs = np.concatenate([self.docs[stretch] for stretch in stretches])
-        parts = np.concatenate([self.impacts[stretch] for stretch in stretches])
-        parts *= np.repeat(weights[firsts], sizes)
-        return np.bincount(docs, np.rint(parts, out=parts), len(self.ids))
-
-    def _skip_to(self, docs: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """What some lists add to the scores of a few documents, found by binary search."""
-        wanted = terms[:, None] * len(self.ids) + docs
-        postings = np.searchsorted(self.keys, wanted).clip(max=len(self.keys) - 1)
-        parts = np.rint(weights[:, None] * self.impacts[postings])
-        return parts.sum(axis=0, where=self.keys[postings] == wanted)
