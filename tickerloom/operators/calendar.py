@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import DateLike, date_literal
 from tickerloom.functions.numeric import finite_or_null, is_finite
 from tickerloom.operators.ordered import so_far
+from tickerloom.operators.partitions import deal_out
 
 # The key of prices and panels.
 DAY = ["ticker", "trade_date"]
@@ -49,20 +50,22 @@ def with_dates(rows: DataFrame, calendar: DataFrame, number: str, name: str) ->
     return rows.join(F.broadcast(dates), number)
 
 
-def _numbered(prices: DataFrame, calendar: DataFrame) -> DataFrame:
+def _numbered(prices: DataFrame, calendar: DataFrame, n_rows: int) -> DataFrame:
     # Shuffling before the join lets the shuffle run while the calendar is still being found.
-    by_ticker = prices.select("ticker", "trade_date", "close_price").repartition("ticker")
+    by_ticker = deal_out(prices.select("ticker", "trade_date", "close_price"), n_rows, "ticker")
     return by_ticker.join(F.broadcast(calendar), "trade_date").drop("trade_date")
 
 
-def price_spans(prices: DataFrame, calendar: DataFrame) -> DataFrame:
+def price_spans(prices: DataFrame, calendar: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Each finite `price` with the run of calendar dates for which it is the latest one.
 
     The run goes from `first_no` through `last_no`. `price_before` and `price_after` belong to the
-    ticker's neighbouring runs.
+    ticker's neighbouring runs. `n_rows` is as in `align`.
     """
+    # Counting before the filter lets a stored table answer from its footers.
+    n_rows = prices.count() if n_rows is None else n_rows
     history = Window.partitionBy("ticker").orderBy("date_no")
-    return _numbered(prices.where(is_finite("close_price")), calendar).select(
+    return _numbered(prices.where(is_finite("close_price")), calendar, n_rows).select(
         "ticker",
         F.col("date_no").alias("first_no"),
         F.coalesce(F.lead("date_no").over(history) - 1, "n_dates").alias("last_no"),
@@ -72,19 +75,23 @@ def price_spans(prices: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def align(prices: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+def align(
+    prices: DataFrame, calendar: DataFrame | None = None, n_rows: int | None = None
+) -> DataFrame:
     """Give every ticker a row on every calendar date; by default the dates of `prices`.
 
     `close_price` is the finite price or null. `filled_price` is the latest finite price so far,
     and `stale_dates` the number of calendar dates since then. Each row is expanded over the hole
     that follows it, and a first row also over the dates before it. That takes one shuffle and no
     product of tickers and dates.
+
+    The prices are counted to size that shuffle. Where this is costly, give a bound as `n_rows`.
     """
     if calendar is None:
         calendar = trading_calendar(prices)
     history = Window.partitionBy("ticker").orderBy("date_no")
     date_no, close = F.col("date_no"), finite_or_null("close_price")
-    anchors = _numbered(prices, calendar).select(
+    anchors = _numbered(prices, calendar, prices.count() if n_rows is None else n_rows).select(
         "ticker",
         F.last(close, ignorenulls=True).over(so_far(history)).alias("filled_price"),
         F.max(F.when(close.isNotNull(), date_no)).over(so_far(history)).alias("priced_no"),

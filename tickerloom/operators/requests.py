@@ -158,4 +158,4 @@ def universe_closes(tickers: DataFrame, bars: DataFrame, min_obs: int = 0) -> Da
         kept = tickers.join(daily, "ticker", "left").withColumn(
             "trade_date", F.coalesce("trade_date", first_date)
         )
-    return align(kept, calendar).select(*DAY, "close_price")
+    return align(kept, calendar, bars.count()).select(*DAY, "close_price")

@@ -67,15 +67,17 @@ def momentum_panel(prices: DataFrame, periods: Sequence[int], fill: bool = True)
     return panel.dropna(subset=features) if periods else panel
 
 
-def daily_panel(prices: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+def daily_panel(
+    prices: DataFrame, calendar: DataFrame | None = None, n_rows: int | None = None
+) -> DataFrame:
     """The standard panel: (ticker, trade_date, fwd_ret_1d, ret_1d) wherever both returns exist.
 
     It equals `momentum_panel(prices, [1])` but saves a sort: a one-day return depends only on the
-    neighbouring prices, so it is known before the gaps are filled.
+    neighbouring prices, so it is known before the gaps are filled. `n_rows` is as in `align`.
     """
     if calendar is None:
         calendar = trading_calendar(prices)
-    days = price_spans(prices, calendar).withColumn(
+    days = price_spans(prices, calendar, n_rows).withColumn(
         "date_no", F.explode(F.sequence("first_no", "last_no"))
     )
     yesterday = F.expr("IF(date_no = first_no, price_before, price)")

@@ -70,7 +70,7 @@ def ticker_slice(spark: SparkSession, data_dir: str, *, ticker: str = "ZUXQA") -
     """Give one ticker's daily returns straight from the downloads, on the calendar of all bars."""
     downloads = read_table(spark, data_dir, "bars")
     closes = bars.current_closes(downloads.where(F.col("ticker") == ticker))
-    return daily_panel(closes, trading_calendar(downloads)).drop("fwd_ret_1d")
+    return daily_panel(closes, trading_calendar(downloads), downloads.count()).drop("fwd_ret_1d")
 
 
 def price_history_upsert(

@@ -27,6 +27,9 @@ class Limit:
 # Rows of one key that a single task may sort. Larger groups are cut into slices.
 GROUP_ROWS = Limit("spark.tickerloom.groupRows", 500_000)
 
+# Rows that one task sorts or aggregates. A table with more is dealt out among more tasks.
+TASK_ROWS = Limit("spark.tickerloom.taskRows", 1_000_000)
+
 # Measured size up to which the small side of a many-to-many join is broadcast.
 BROADCAST_BYTES = Limit("spark.tickerloom.broadcastBytes", 16 * 1024 * 1024)
 

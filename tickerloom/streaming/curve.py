@@ -17,6 +17,7 @@ from tickerloom.functions.dates import date_literal
 from tickerloom.operators.bars import current_closes
 from tickerloom.operators.calendar import DAY, trading_calendar
 from tickerloom.operators.joins import keep_names
+from tickerloom.operators.partitions import deal_out
 from tickerloom.operators.performance import growth
 from tickerloom.operators.returns import daily_panel
 from tickerloom.sources.scratch import materialize
@@ -148,7 +149,9 @@ def follow_curve(
                 versions = closes.versions().unionByName(changes)
                 dates = dates.union(curve.read().select("trade_date"))
             if totals is None:
-                totals = _totals(daily_panel(closes.newest(versions.repartition("ticker"))))
+                n_rows = versions.count()
+                current = closes.newest(deal_out(versions, n_rows, "ticker"))
+                totals = _totals(daily_panel(current, n_rows=n_rows))
             curve.replace(_curve(totals, dates), {"batch_id": batch_id})
         latest.upsert(latest.newest(_ranked(changes)))
         closes.upsert(changes)
