@@ -2,19 +2,19 @@
 
 import datetime as dt
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.models.trees import BoostedTrees, Node, boost
 from tickerloom.operators.calendar import DAY, align, trading_calendar
 from tickerloom.operators.returns import with_returns
 from tickerloom.operators.rsi import with_rsi
 from tickerloom.operators.scores import MODEL_NAMES, with_known_scores
-from tickerloom.threads import map_concurrently
 
 MOMENTUM_PERIODS = (1, 5, 21, 63)
 
@@ -37,9 +37,10 @@ class Trial(NamedTuple):
 
 def feature_table(prices: DataFrame, scores: DataFrame) -> DataFrame:
     """Every panel row with its target and the features that were known on its date."""
-    momentum = with_returns(align(prices), MOMENTUM_PERIODS)
+    n_rows = prices.count()
+    momentum = with_returns(align(prices, n_rows=n_rows), MOMENTUM_PERIODS)
     panel = with_rsi(momentum.dropna(subset=["fwd_ret_1d", "ret_1d"]))
-    known = with_known_scores(panel, scores, {model: model for model in MODEL_NAMES})
+    known = with_known_scores(panel, scores, {model: model for model in MODEL_NAMES}, n_rows)
     return known.select(*DAY, "fwd_ret_1d", *NEUTRAL_VALUES).fillna(NEUTRAL_VALUES)
 
 
@@ -59,10 +60,6 @@ def _assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(NEUTRAL_VALUES), outputCol="features")
 
 
-def _examples(features: DataFrame) -> DataFrame:
-    return _assembler().transform(features).selectExpr("features", "fwd_ret_1d AS label")
-
-
 def limit_targets(training: DataFrame, limit: float) -> DataFrame:
     """Cut training targets off at a size, so that one wrong price cannot buy itself a tree."""
     if limit <= 0:
@@ -76,27 +73,24 @@ def baseline_error(validation: DataFrame) -> float:
     return validation.agg(F.sqrt(F.avg(F.pow("fwd_ret_1d", 2)))).first()[0]
 
 
-def _trees(depth: int, n_trees: int, seed: int) -> GBTRegressor:
-    return GBTRegressor(
-        maxDepth=depth, maxIter=n_trees, stepSize=LEARNING_RATE, minInstancesPerNode=50, seed=seed
-    )
+def _trees(training: DataFrame, depths: Sequence[int], n_trees: int) -> list[list[Node]]:
+    return boost(training, list(NEUTRAL_VALUES), "fwd_ret_1d", depths, n_trees, LEARNING_RATE)
 
 
 def tune(
-    training: DataFrame, validation: DataFrame, depths: Sequence[int], max_trees: int, seed: int = 0
+    training: DataFrame, validation: DataFrame, depths: Sequence[int], max_trees: int
 ) -> list[Trial]:
     """Score every depth with every number of trees, best first. Each depth is fitted only once."""
-
-    def try_depth(depth: int) -> list[Trial]:
-        model = _trees(depth, max_trees, seed).fit(_examples(training))
-        errors = model.evaluateEachIteration(_examples(validation), "squared")
-        return [Trial(error**0.5, depth, n) for n, error in enumerate(errors, start=1)]
-
-    by_depth = map_concurrently(training.sparkSession, try_depth, depths)
-    return sorted(trial for trials in by_depth for trial in trials)
+    features, trials = [F.col(name) for name in NEUTRAL_VALUES], []
+    for depth, trees in zip(depths, _trees(training, depths, max_trees)):
+        parts = {f"tree_{n}": tree.prediction(features) for n, tree in enumerate(trees)}
+        misses = (F.col("fwd_ret_1d") - total for total in accumulate(map(F.col, parts)))
+        errors = validation.withColumns(parts).agg(*(F.avg(miss * miss) for miss in misses)).first()
+        trials += [Trial(error**0.5, depth, n) for n, error in enumerate(errors, start=1)]
+    return sorted(trials)
 
 
-def fit(training: DataFrame, setting: Trial, seed: int = 0) -> PipelineModel:
+def fit(training: DataFrame, setting: Trial) -> PipelineModel:
     """A model that adds `prediction` to a feature table."""
-    trees = _trees(setting.depth, setting.n_trees, seed).fit(_examples(training))
-    return PipelineModel([_assembler(), trees])
+    (trees,) = _trees(training, [setting.depth], setting.n_trees)
+    return PipelineModel([_assembler(), BoostedTrees.of(trees, len(NEUTRAL_VALUES))])

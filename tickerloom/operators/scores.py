@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numeric import is_finite
 from tickerloom.operators import ordered
+from tickerloom.operators.partitions import deal_out, tasks_for
 
 # The models that are bought.
 MODEL_NAMES = ("drift", "tone", "crowding")
@@ -60,9 +61,16 @@ def scores_as_of(days: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def with_known_scores(days: DataFrame, scores: DataFrame, models: Mapping[str, str]) -> DataFrame:
-    """Add the score known on each date, or null. `models` maps each new column to its model."""
+def with_known_scores(
+    days: DataFrame, scores: DataFrame, models: Mapping[str, str], n_rows: int = 0
+) -> DataFrame:
+    """Add the score known on each date, or null. `models` maps each new column to its model.
+
+    Days that were dealt out by ticker for `n_rows` stay in place, and only the scores move.
+    """
     news = _score_news(scores.where(F.col("model_name").isin(*models.values())))
+    if tasks_for(days.sparkSession, n_rows) > 1:
+        news = deal_out(news, n_rows, "ticker")
     timeline = days.withColumn("_is_day", F.lit(True)).unionByName(news, allowMissingColumns=True)
     in_time = Window.partitionBy("ticker").orderBy("trade_date", F.asc_nulls_first("_is_day"))
 
