@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerloom.settings import SHUFFLE_PARTITIONS, shuffle_partitions
+from tickerloom.operators.partitions import tasks_for
+from tickerloom.settings import SHUFFLE_PARTITIONS, TASK_ROWS, shuffle_partitions
 from tickerloom.sources.files import is_folder, size_in_bytes
 from tickerloom.sources.scratch import scratch_scope
 from tickerloom.sources.store import OutputFolder, VersionedFolder
@@ -18,6 +19,9 @@ REPLAY_BATCHES = 3
 
 _STATE_PARTITION_BYTES = 16 * 1024 * 1024
 
+# About the least that a row of a feed takes in a compressed shuffle.
+_SHUFFLED_ROW_BYTES = 8
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -96,6 +100,31 @@ def state_sized_for(spark: SparkSession, data_dir: str, table: str) -> Iterator[
         spark.conf.set(SHUFFLE_PARTITIONS, configured)
 
 
+@contextmanager
+def tasks_sized_for(spark: SparkSession, data_dir: str, table: str) -> Iterator[None]:
+    """Keep the tasks of queries that start and end inside to about `TASK_ROWS` rows of a table.
+
+    A backfill's batches grow with the table. Spark cuts them by compressed bytes, and a bar takes
+    only a few, so a task of the usual size would aggregate and sort tens of millions of them.
+    """
+    n_tasks = tasks_for(spark, read_table(spark, data_dir, table).count())
+    split_bytes = size_in_bytes(spark, table_path(data_dir, table)) // n_tasks + 1
+    shuffled_bytes = TASK_ROWS.get(spark) * _SHUFFLED_ROW_BYTES
+    sized = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": shuffled_bytes,
+        SHUFFLE_PARTITIONS: max(n_tasks, shuffle_partitions(spark)),
+    }
+    configured = {key: spark.conf.get(key) for key in sized} if n_tasks > 1 else {}
+    for key in configured:
+        spark.conf.set(key, sized[key])
+    try:
+        yield
+    finally:
+        for key, value in configured.items():
+            spark.conf.set(key, value)
+
+
 def start_updates(
     stream: DataFrame,
     output: OutputFolder,

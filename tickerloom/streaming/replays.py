@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.sources.store import OutputFolder
 from tickerloom.sources.tables import read_table
 from tickerloom.streaming import activity, closes, curve, scores, universe
-from tickerloom.streaming.feeds import REPLAY_BATCHES, replay, state_sized_for
+from tickerloom.streaming.feeds import REPLAY_BATCHES, replay, state_sized_for, tasks_sized_for
 
 
 def stream_close_upsert(
@@ -17,7 +17,9 @@ def stream_close_upsert(
 ) -> DataFrame:
     """Keep a table of current closes up to date as downloads arrive."""
     output = OutputFolder(spark, output_dir)
-    closes.follow_closes(replay(output, data_dir, "bars", batches), output).awaitTermination()
+    with tasks_sized_for(spark, data_dir, "bars"):
+        bars = replay(output, data_dir, "bars", batches)
+        closes.follow_closes(bars, output).awaitTermination()
     return closes.closes_table(output).read()
 
 
@@ -26,7 +28,9 @@ def stream_feed_activity(
 ) -> DataFrame:
     """Monitor the download feed by hour: values received, repeated, missing and backdated."""
     output = OutputFolder(spark, output_dir)
-    activity.follow_activity(replay(output, data_dir, "bars", batches), output).awaitTermination()
+    with tasks_sized_for(spark, data_dir, "bars"):
+        bars = replay(output, data_dir, "bars", batches)
+        activity.follow_activity(bars, output).awaitTermination()
     return activity.activity_table(output).read()
 
 
@@ -35,7 +39,9 @@ def stream_rsi_signals(
 ) -> DataFrame:
     """Keep each ticker's RSI and buy signal up to date as new and corrected closes arrive."""
     output = OutputFolder(spark, output_dir)
-    closes.follow_signals(replay(output, data_dir, "bars", batches), output).awaitTermination()
+    with tasks_sized_for(spark, data_dir, "bars"):
+        bars = replay(output, data_dir, "bars", batches)
+        closes.follow_signals(bars, output).awaitTermination()
     return closes.signals_table(output).read()
 
 
@@ -44,7 +50,9 @@ def stream_benchmark_curve(
 ) -> DataFrame:
     """Keep the benchmark's returns and growth up to date as closes arrive and are corrected."""
     output = OutputFolder(spark, output_dir)
-    curve.follow_curve(replay(output, data_dir, "bars", batches), output).awaitTermination()
+    with tasks_sized_for(spark, data_dir, "bars"):
+        bars = replay(output, data_dir, "bars", batches)
+        curve.follow_curve(bars, output).awaitTermination()
     return curve.current_curve(output)
 
 
