@@ -15,6 +15,7 @@ SIZES = [SHUFFLE_PARTITIONS, ADVISORY_SIZE, "spark.sql.files.maxPartitionBytes"]
 
 BACKFILLS = [
     "stream_rsi_signals",
+    "stream_feed_activity",
 ]
 
 
