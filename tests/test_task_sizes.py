@@ -13,6 +13,7 @@ N_TASKS = 12
 
 PANEL_JOBS = [
     "signal_decay",
+    "rolling_risk",
 ]
 
 
