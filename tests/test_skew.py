@@ -1,14 +1,18 @@
 """The operators for hot keys give the plain answer, and really do share the key among tasks."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, day, frame, moment, tuples
-from tickerloom.operators import ordered
+from tests.support import assert_same_rows, day, frame, moment, plan_of, run_sql, tuples
+from tickerloom.operators import joins, ordered
 from tickerloom.operators.entry_prices import entry_prices
 from tickerloom.operators.joins import best_as_of, fits_broadcast, join_followers, look_up
-from tickerloom.settings import BROADCAST_BYTES
+from tickerloom.plans.benchmark import watchlist_benchmarks
+from tickerloom.plans.benchmark_sql import WATCHLIST_BENCHMARKS
+from tickerloom.settings import BROADCAST_BYTES, TASK_ROWS
 
 
 def busiest_share(rows):
@@ -55,6 +59,25 @@ def test_followers_of_one_ticker_are_shared_among_tasks(spark, either_plan, conf
     assert busiest_share(joined) < 0.3
 
 
+def test_owners_are_summed_where_they_are_joined(spark, either_plan, configure, monkeypatch):
+    configure(TASK_ROWS.key, 25)
+    monkeypatch.setattr(joins, "_ROWS_PER_FOLLOWER", 1)
+    series = spark.range(400).selectExpr("nullif(id % 4, 3) AS ticker", "id DIV 4 AS trade_date")
+    followers = spark.range(300).selectExpr("nullif(id % 7, 2) AS ticker", "id DIV 3 AS owner")
+    joined = join_followers(series, followers, spread_by="trade_date", owner="owner")
+    found = joined.groupBy("tile", "owner", "trade_date").sum("ticker").drop("tile")
+    last_shuffle = re.search(r"Exchange (?!Hashed).*", plan_of(found))[0]
+    assert "owner" not in last_shuffle and "REPARTITION_BY_NUM" in last_shuffle
+    pairs = series.join(followers, "ticker")
+    assert_same_rows(found, pairs.groupBy("owner", "trade_date").sum("ticker"))
+
+
+def test_pairs_of_watchlists_and_dates_are_never_shuffled(spark, awkward_dir, either_plan):
+    found = watchlist_benchmarks(spark, awkward_dir)
+    assert not re.search(r"Exchange \w+\(.*watchlist_id, trade_date", plan_of(found))
+    assert_same_rows(found, run_sql(WATCHLIST_BENCHMARKS, awkward_dir))
+
+
 def test_lookups_of_one_key_are_shared_among_tasks(spark, either_plan, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     key = "CASE WHEN id < 800 THEN 0 WHEN id < 900 THEN id % 7 END AS key"

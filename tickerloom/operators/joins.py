@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.operators import ordered
-from tickerloom.settings import BROADCAST_BYTES, GROUP_ROWS
+from tickerloom.operators.partitions import deal_out, tasks_for
+from tickerloom.settings import BROADCAST_BYTES, GROUP_ROWS, shuffle_partitions
 
 # A key outside the 10,000 most frequent holds under a ten-thousandth of the rows, and stays whole.
 _MAX_SHARDED_KEYS = 10_000
@@ -14,6 +15,12 @@ _MAX_SHARDED_KEYS = 10_000
 # The order of magnitude of rows that one follower draws from a ticker's history.
 _ROWS_PER_FOLLOWER = 1_000
 
+# Dates are dealt into at most this many lanes, each of which gets a copy of the followers.
+_MAX_LANES = 512
+
+# Packed in an array, this many followers take about the room of one row.
+_FOLLOWERS_PER_ROW = 4
+
 # Up to this many names are spelled out in a filter.
 _MAX_LISTED_NAMES = 100
 
@@ -75,11 +82,43 @@ def keep_names(rows: DataFrame, names: DataFrame) -> DataFrame:
     return rows.where(F.col(*names.columns).isin(few))
 
 
+def _join_in_tiles(
+    series: DataFrame, followers: DataFrame, key: Sequence[str], spread_by: str, owner: str
+) -> DataFrame:
+    """Join in one task for each `tile`: a lot of owners in a lane of `spread_by` values.
+
+    Each key's followers are sorted in front of its rows, so no pair of the two is ever shuffled.
+    """
+    spark, key, n_followers = series.sparkSession, list(key), followers.count()
+    n_lots = tasks_for(spark, n_followers // _FOLLOWERS_PER_ROW)
+    n_lanes = max(shuffle_partitions(spark), tasks_for(spark, n_followers * _ROWS_PER_FOLLOWER))
+    n_lanes = min(n_lanes, _MAX_LANES)
+    packed = (
+        followers.dropna(subset=key)
+        .groupBy(*key, F.pmod(F.hash(owner), n_lots).alias("_lot"))
+        .agg(F.collect_list(F.struct(*followers.drop(*key).columns)).alias("_followers"))
+    )
+    first = F.col("_lot") * n_lanes
+    copies = packed.withColumn("tile", F.explode(F.sequence(first, first + n_lanes - 1)))
+    followed = series.join(packed.select(*key, "_lot"), key)
+    followed = followed.withColumn("tile", first + F.pmod(F.hash(spread_by), n_lanes))
+    is_row = F.col("_followers").isNull()
+    followers_first = ordered.so_far(Window.partitionBy("tile", *key).orderBy(is_row))
+    return (
+        followed.unionByName(copies, allowMissingColumns=True)
+        .repartitionById(n_lots * n_lanes, "tile")
+        .withColumn("_found", F.first("_followers").over(followers_first))
+        .where(is_row)
+        .select(*dict.fromkeys([*key, *series.columns]), F.inline("_found"), "tile")
+    )
+
+
 def join_followers(
     series: DataFrame,
     followers: DataFrame,
     key: Sequence[str] = ("ticker",),
     spread_by: str | None = None,
+    owner: str | None = None,
 ) -> DataFrame:
     """Give each follower of a ticker (a list entry, request or index member) that ticker's rows.
 
@@ -89,15 +128,23 @@ def join_followers(
     Followers that fit are broadcast. Dealing the followed series out by their `spread_by` column
     first shares a popular one among all tasks, and lets an aggregation by that column finish in
     place. More followers than that are sharded.
+
+    To aggregate whole histories by `spread_by` and a column of the followers, name that as `owner`.
+    The tasks then grow in number with the followers, and a column `tile` is added. Grouping by it
+    as well finishes in place, however many followers there are.
     """
     if not fits_broadcast(followers):
+        if owner is not None:
+            return _join_in_tiles(series, followers, key, spread_by, owner)
         per_shard = max(1, GROUP_ROWS.get(series.sparkSession) // _ROWS_PER_FOLLOWER)
         columns = dict.fromkeys([*key, *series.columns, *followers.columns])
         return _join_in_shards(followers, series, key, per_shard, "inner").select(*columns)
     if spread_by is not None:
         followed = series.join(F.broadcast(followers), list(key), "left_semi")
-        series = followed.repartition(spread_by).sortWithinPartitions(spread_by)
-    return series.join(F.broadcast(followers), list(key))
+        n_rows = 0 if owner is None else followers.count() * _ROWS_PER_FOLLOWER
+        series = deal_out(followed, n_rows, spread_by).sortWithinPartitions(spread_by)
+    joined = series.join(F.broadcast(followers), list(key))
+    return joined if owner is None else joined.withColumn("tile", F.lit(0))
 
 
 def best_as_of(

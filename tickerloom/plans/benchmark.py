@@ -84,8 +84,8 @@ def watchlist_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     entries = list_members(read_table(spark, data_dir, "watchlists"))
     daily = (
-        join_followers(panel, entries, spread_by="trade_date")
-        .groupBy("watchlist_id", "trade_date")
+        join_followers(panel, entries, spread_by="trade_date", owner="watchlist_id")
+        .groupBy("tile", "watchlist_id", "trade_date")
         .agg(
             F.count_if("is_first").alias("n_new"),
             F.avg("fwd_ret_1d").alias("benchmark_ret"),
@@ -119,8 +119,9 @@ def point_in_time_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
         "index_code", "ticker", "'current' AS basis"
     )
     members = materialize(as_listed.unionByName(current, allowMissingColumns=True))
+    panel = stored_panel(spark, data_dir)
     held = (
-        join_followers(stored_panel(spark, data_dir), members, spread_by="trade_date")
+        join_followers(panel, members, spread_by="trade_date", owner="index_code")
         .where("joined_on IS NULL OR trade_date > joined_on")
         .where("left_on IS NULL OR trade_date <= left_on")
     )
