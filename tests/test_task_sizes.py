@@ -14,6 +14,7 @@ N_TASKS = 12
 PANEL_JOBS = [
     "signal_decay",
     "rolling_risk",
+    "signal_premia",
 ]
 
 
