@@ -15,6 +15,7 @@ PANEL_JOBS = [
     "signal_decay",
     "rolling_risk",
     "signal_premia",
+    "rsi_parameter_sweep",
 ]
 
 
