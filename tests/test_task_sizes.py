@@ -16,6 +16,7 @@ PANEL_JOBS = [
     "rolling_risk",
     "signal_premia",
     "rsi_parameter_sweep",
+    "research_run",
 ]
 
 
