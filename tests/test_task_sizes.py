@@ -17,6 +17,7 @@ PANEL_JOBS = [
     "signal_premia",
     "rsi_parameter_sweep",
     "research_run",
+    "approx_oversold_quartiles",
 ]
 
 
