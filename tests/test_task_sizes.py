@@ -18,6 +18,7 @@ PANEL_JOBS = [
     "rsi_parameter_sweep",
     "research_run",
     "approx_oversold_quartiles",
+    "custom_strategy",
 ]
 
 
