@@ -19,6 +19,7 @@ PANEL_JOBS = [
     "research_run",
     "approx_oversold_quartiles",
     "custom_strategy",
+    "direction_classifier",
 ]
 
 
