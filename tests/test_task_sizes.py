@@ -20,6 +20,7 @@ PANEL_JOBS = [
     "approx_oversold_quartiles",
     "custom_strategy",
     "direction_classifier",
+    "oversold_screen",
 ]
 
 
