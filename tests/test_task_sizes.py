@@ -21,6 +21,7 @@ PANEL_JOBS = [
     "custom_strategy",
     "direction_classifier",
     "oversold_screen",
+    "oversold_summary",
 ]
 
 
