@@ -22,6 +22,7 @@ PANEL_JOBS = [
     "direction_classifier",
     "oversold_screen",
     "oversold_summary",
+    "return_regimes",
 ]
 
 
