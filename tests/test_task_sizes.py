@@ -23,6 +23,7 @@ PANEL_JOBS = [
     "oversold_screen",
     "oversold_summary",
     "return_regimes",
+    "rsi_panel",
 ]
 
 
