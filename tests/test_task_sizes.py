@@ -24,6 +24,7 @@ PANEL_JOBS = [
     "oversold_summary",
     "return_regimes",
     "rsi_panel",
+    "rsi_panel_refresh",
 ]
 
 
