@@ -25,6 +25,7 @@ PANEL_JOBS = [
     "return_regimes",
     "rsi_panel",
     "rsi_panel_refresh",
+    "scatter_sample",
 ]
 
 
