@@ -26,6 +26,7 @@ PANEL_JOBS = [
     "rsi_panel",
     "rsi_panel_refresh",
     "scatter_sample",
+    "signal_study",
 ]
 
 
