@@ -28,6 +28,7 @@ PANEL_JOBS = [
     "scatter_sample",
     "signal_study",
     "walk_forward_model_strategy",
+    "ticker_return_regressions",
 ]
 
 
