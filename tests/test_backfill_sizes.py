@@ -1,11 +1,12 @@
 """A backfill of many bars runs in small tasks, gives the same table and restores the session."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, run_sql, statements
 from tickerloom.catalog import all_jobs
 from tickerloom.settings import SHUFFLE_PARTITIONS, TASK_ROWS
-from tickerloom.sources.store import KeyedTable
+from tickerloom.sources.store import KeyedTable, OutputFolder
 from tickerloom.sources.tables import read_table
 
 N_TASKS = 12
@@ -37,3 +38,24 @@ def test_batches_are_cut_by_their_rows(spark, awkward_dir, configure, monkeypatc
     for n_splits, width, advised in seen:
         assert min(n_splits, int(width)) >= N_TASKS and int(advised) <= 8 * task_rows
     assert_same_rows(found, run_sql(statements()[name], awkward_dir))
+
+
+def test_the_feed_log_is_counted_in_small_tasks(
+    spark, awkward_dir, configure, monkeypatch, tmp_path
+):
+    task_rows = read_table(spark, awkward_dir, "bars").count() // N_TASKS
+    data_dir, output = str(tmp_path / "in"), OutputFolder(spark, str(tmp_path / "out"))
+    # Each file is a single row group of several tasks' rows.
+    read_table(spark, awkward_dir, "bars").repartition(3).write.parquet(f"{data_dir}/bars.parquet")
+    configure(TASK_ROWS.key, task_rows)
+    upsert, sizes = KeyedTable.upsert, []
+
+    def watching(self, changes):
+        tasks = output.table("feed_log").read().groupBy(F.spark_partition_id()).count()
+        sizes.extend(row["count"] for row in tasks.collect())
+        return upsert(self, changes)
+
+    monkeypatch.setattr(KeyedTable, "upsert", watching)
+    found = all_jobs()["stream_feed_activity"](spark, data_dir, output.path)
+    assert max(sizes) <= task_rows
+    assert_same_rows(found, run_sql(statements()["stream_feed_activity"], awkward_dir))

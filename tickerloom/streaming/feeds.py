@@ -106,12 +106,17 @@ def tasks_sized_for(spark: SparkSession, data_dir: str, table: str) -> Iterator[
 
     A backfill's batches grow with the table. Spark cuts them by compressed bytes, and a bar takes
     only a few, so a task of the usual size would aggregate and sort tens of millions of them.
+
+    What is stored on the way may be denser still, and no scan can cut a Parquet row group. So no
+    file written inside holds more than a task's rows, and each is read by a task of its own.
     """
     n_tasks = tasks_for(spark, read_table(spark, data_dir, table).count())
     split_bytes = size_in_bytes(spark, table_path(data_dir, table)) // n_tasks + 1
     shuffled_bytes = TASK_ROWS.get(spark) * _SHUFFLED_ROW_BYTES
     sized = {
         "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.files.openCostInBytes": split_bytes,
+        "spark.sql.files.maxRecordsPerFile": TASK_ROWS.get(spark),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": shuffled_bytes,
         SHUFFLE_PARTITIONS: max(n_tasks, shuffle_partitions(spark)),
     }
