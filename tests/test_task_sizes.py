@@ -6,7 +6,8 @@ import pytest
 
 from tests.support import assert_same_rows, plan_of, run_sql, statements
 from tickerloom.catalog import all_jobs
-from tickerloom.settings import TASK_ROWS
+from tickerloom.settings import TASK_ROWS, shuffle_partitions
+from tickerloom.sources.store import StoredTable
 from tickerloom.sources.tables import read_table
 
 N_TASKS = 12
@@ -42,3 +43,22 @@ def test_histories_are_dealt_out_by_their_rows(spark, awkward_dir, configure, pl
     assert max(map(int, widths), default=0) >= N_TASKS
     if name in statements():
         assert_same_rows(found, run_sql(statements()[name], awkward_dir))
+
+
+@pytest.mark.parametrize("name", ["research_run", "universe_prices"])
+def test_bars_are_reduced_to_closes_in_small_tasks(
+    spark, awkward_dir, configure, monkeypatch, name
+):
+    configure(TASK_ROWS.key, read_table(spark, awkward_dir, "bars").count() // N_TASKS)
+    replace, widths, before = StoredTable.replace, [], shuffle_partitions(spark)
+
+    def watching(self, rows, note=None):
+        if self.path.endswith("universe_prices"):
+            n_splits = read_table(spark, awkward_dir, "bars").rdd.getNumPartitions()
+            widths.extend([n_splits, shuffle_partitions(spark)])
+        return replace(self, rows, note)
+
+    monkeypatch.setattr(StoredTable, "replace", watching)
+    found = all_jobs()[name](spark, awkward_dir)
+    assert min(widths) >= N_TASKS and shuffle_partitions(spark) == before
+    assert_same_rows(found, run_sql(statements()[name], awkward_dir))

@@ -1,10 +1,17 @@
-"""Shuffles whose width follows the data, so that a task's share of it does not grow."""
+"""Scans and shuffles whose width follows the data, so that a task's share of it does not grow."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.settings import TASK_ROWS
+from tickerloom.settings import SHUFFLE_PARTITIONS, TASK_ROWS, shuffle_partitions
+from tickerloom.sources.files import size_in_bytes
+from tickerloom.sources.tables import read_table, table_path
+
+# About the least that a row of a feed takes in a compressed shuffle.
+_SHUFFLED_ROW_BYTES = 8
 
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
@@ -23,3 +30,33 @@ def deal_out(rows: DataFrame, n_rows: int, *key: str) -> DataFrame:
         return rows.repartition(*key)
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(math.ceil(n_tasks / n_cores) * n_cores, *key)
+
+
+@contextmanager
+def tasks_sized_for(spark: SparkSession, data_dir: str, table: str) -> Iterator[None]:
+    """Keep the tasks of queries that start and end inside to about `TASK_ROWS` rows of a table.
+
+    Spark cuts scans and shuffles by compressed bytes, and a bar takes only a few, so a task of the
+    usual size would aggregate and sort tens of millions of them.
+
+    What is stored on the way may be denser still, and no scan can cut a Parquet row group. So no
+    file written inside holds more than a task's rows, and each is read by a task of its own.
+    """
+    n_tasks = tasks_for(spark, read_table(spark, data_dir, table).count())
+    split_bytes = size_in_bytes(spark, table_path(data_dir, table)) // n_tasks + 1
+    shuffled_bytes = TASK_ROWS.get(spark) * _SHUFFLED_ROW_BYTES
+    sized = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.files.openCostInBytes": split_bytes,
+        "spark.sql.files.maxRecordsPerFile": TASK_ROWS.get(spark),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": shuffled_bytes,
+        SHUFFLE_PARTITIONS: max(n_tasks, shuffle_partitions(spark)),
+    }
+    configured = {key: spark.conf.get(key) for key in sized} if n_tasks > 1 else {}
+    for key in configured:
+        spark.conf.set(key, sized[key])
+    try:
+        yield
+    finally:
+        for key, value in configured.items():
+            spark.conf.set(key, value)

@@ -14,6 +14,7 @@ from tickerloom.functions.dates import DateLike, traded_between
 from tickerloom.operators import pages, requests
 from tickerloom.operators.bars import current_closes
 from tickerloom.operators.calendar import MIN_OBSERVATIONS
+from tickerloom.operators.partitions import tasks_sized_for
 from tickerloom.operators.requests import RECENT_END, RECENT_START
 from tickerloom.plans.inputs import parsed_pages
 from tickerloom.sources.request_cache import RequestCache
@@ -52,10 +53,11 @@ def universe_prices(
     bars = read_table(spark, data_dir, "bars").where(traded_between(start_date, end_date))
     output = OutputFolder(spark, output_dir)
     source = fingerprint(spark, data_dir, "constituent_pages", "bars")
-    return output.table("universe_prices").reuse_or_build(
-        {"source": source, "start": start_date, "end": end_date, "min_obs": min_obs},
-        lambda: requests.universe_closes(_stored_universe(output, data_dir), bars, min_obs),
-    )
+    with tasks_sized_for(spark, data_dir, "bars"):
+        return output.table("universe_prices").reuse_or_build(
+            {"source": source, "start": start_date, "end": end_date, "min_obs": min_obs},
+            lambda: requests.universe_closes(_stored_universe(output, data_dir), bars, min_obs),
+        )
 
 
 def recent_universe_prices(

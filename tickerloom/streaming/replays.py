@@ -6,10 +6,11 @@ checkpoint. The result does not depend on the order of arrival or on the number
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.operators.partitions import tasks_sized_for
 from tickerloom.sources.store import OutputFolder
 from tickerloom.sources.tables import read_table
 from tickerloom.streaming import activity, closes, curve, scores, universe
-from tickerloom.streaming.feeds import REPLAY_BATCHES, replay, state_sized_for, tasks_sized_for
+from tickerloom.streaming.feeds import REPLAY_BATCHES, replay, state_sized_for
 
 
 def stream_close_upsert(
