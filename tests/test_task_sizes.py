@@ -62,3 +62,20 @@ def test_bars_are_reduced_to_closes_in_small_tasks(
     found = all_jobs()[name](spark, awkward_dir)
     assert min(widths) >= N_TASKS and shuffle_partitions(spark) == before
     assert_same_rows(found, run_sql(statements()[name], awkward_dir))
+
+
+def test_a_refresh_sorts_the_stored_panel_in_small_tasks(
+    spark, awkward_dir, configure, monkeypatch
+):
+    n_tasks = 4 * max(N_TASKS, spark.sparkContext.defaultParallelism)
+    configure(TASK_ROWS.key, read_table(spark, awkward_dir, "price_history").count() // n_tasks)
+    replace_additions, shares = StoredTable.replace_additions, []
+
+    def watching(self, rows, note=None):
+        shares.append(self.read().count() / self.read().rdd.getNumPartitions())
+        return replace_additions(self, rows, note)
+
+    monkeypatch.setattr(StoredTable, "replace_additions", watching)
+    found = all_jobs()["rsi_panel_refresh"](spark, awkward_dir)
+    assert max(shares) <= TASK_ROWS.get(spark)
+    assert_same_rows(found, run_sql(statements()["rsi_panel_refresh"], awkward_dir))

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,17 +33,18 @@ def deal_out(rows: DataFrame, n_rows: int, *key: str) -> DataFrame:
 
 
 @contextmanager
-def tasks_sized_for(spark: SparkSession, data_dir: str, table: str) -> Iterator[None]:
-    """Keep the tasks of queries that start and end inside to about `TASK_ROWS` rows of a table.
+def small_tasks(rows: DataFrame, *paths: str) -> Iterator[None]:
+    """Keep the tasks of queries that start and end inside to about `TASK_ROWS` of these rows.
 
-    Spark cuts scans and shuffles by compressed bytes, and a bar takes only a few, so a task of the
-    usual size would aggregate and sort tens of millions of them.
+    The rows are those stored at `paths`. Spark cuts scans and shuffles by compressed bytes, and a
+    bar takes only a few, so a task of the usual size would aggregate and sort tens of millions.
 
     What is stored on the way may be denser still, and no scan can cut a Parquet row group. So no
     file written inside holds more than a task's rows, and each is read by a task of its own.
     """
-    n_tasks = tasks_for(spark, read_table(spark, data_dir, table).count())
-    split_bytes = size_in_bytes(spark, table_path(data_dir, table)) // n_tasks + 1
+    spark = rows.sparkSession
+    n_tasks = tasks_for(spark, rows.count())
+    split_bytes = sum(size_in_bytes(spark, path) for path in paths) // n_tasks + 1
     shuffled_bytes = TASK_ROWS.get(spark) * _SHUFFLED_ROW_BYTES
     sized = {
         "spark.sql.files.maxPartitionBytes": split_bytes,
@@ -60,3 +61,8 @@ def tasks_sized_for(spark: SparkSession, data_dir: str, table: str) -> Iterator[
     finally:
         for key, value in configured.items():
             spark.conf.set(key, value)
+
+
+def tasks_sized_for(spark: SparkSession, data_dir: str, table: str) -> AbstractContextManager[None]:
+    """`small_tasks` for an input table."""
+    return small_tasks(read_table(spark, data_dir, table), table_path(data_dir, table))

@@ -10,6 +10,7 @@ from tickerloom.functions.dates import date_literal
 from tickerloom.operators import rsi as strength
 from tickerloom.operators.bars import current_closes
 from tickerloom.operators.calendar import DAY, last_dates, prices_since
+from tickerloom.operators.partitions import small_tasks
 from tickerloom.operators.performance import benchmark_returns
 from tickerloom.operators.returns import daily_panel
 from tickerloom.operators.rsi import RSI_WINDOW, with_rsi
@@ -68,7 +69,9 @@ def rsi_panel_refresh(
         recent = materialize(prices_since(history, dates[0]).union(closes.select(*history.columns)))
         earlier = table.read().where(date < cutoff)
         added = strength.continue_rsi(earlier, daily_panel(recent), window)
-        table.replace_additions(added, refreshed)
+        # Each task that scans the stored panel sorts its share to find the last gains and losses.
+        with small_tasks(table.read(), *table.folders):
+            table.replace_additions(added, refreshed)
     return table.read().where(date >= cutoff)
 
 
