@@ -1,14 +1,19 @@
 """More prices make more tasks instead of larger ones, and give the same results."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, plan_of, run_sql, statements
+from tests.support import arrow_table, assert_same_rows, day, plan_of, run_sql, statements
 from tickerloom.catalog import all_jobs
+from tickerloom.operators import calendar
+from tickerloom.plans.inputs import stored_prices
 from tickerloom.settings import TASK_ROWS, shuffle_partitions
 from tickerloom.sources.store import StoredTable
-from tickerloom.sources.tables import read_table
+from tickerloom.sources.tables import read_table, table_path
 
 N_TASKS = 12
 
@@ -79,3 +84,49 @@ def test_a_refresh_sorts_the_stored_panel_in_small_tasks(
     found = all_jobs()["rsi_panel_refresh"](spark, awkward_dir)
     assert max(shares) <= TASK_ROWS.get(spark)
     assert_same_rows(found, run_sql(statements()["rsi_panel_refresh"], awkward_dir))
+
+
+@pytest.fixture
+def one_file_dir(configure, tmp_path) -> str:
+    """Made-up prices for `N_TASKS` tasks, in a file that Spark would leave to a single one."""
+    n_dates = 200
+    rows = [
+        (f"T{ticker}", day(date), 50.0 + (date * date + ticker) % 17 + date / (7 + ticker))
+        for ticker in range(N_TASKS)
+        for date in range(n_dates)
+    ]
+    file = Path(table_path(str(tmp_path), "price_history")) / "prices.parquet"
+    file.parent.mkdir()
+    pq.write_table(arrow_table("price_history", rows), file, row_group_size=n_dates // 2)
+    configure(TASK_ROWS.key, n_dates)
+    configure("spark.sql.files.minPartitionNum", 1)
+    configure("spark.sql.files.openCostInBytes", 1)
+    return str(tmp_path)
+
+
+def test_prices_enter_the_ticker_shuffle_from_small_tasks(
+    spark, one_file_dir, configure, monkeypatch
+):
+    job, deal_out, shares = all_jobs()["ticker_return_regressions"], calendar.deal_out, []
+
+    def watching(rows, *arguments):
+        shares.extend(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect())
+        return deal_out(rows, *arguments)
+
+    monkeypatch.setattr(calendar, "deal_out", watching)
+    found = sorted(job(spark, one_file_dir).collect())
+    assert max(shares) <= TASK_ROWS.get(spark)
+    assert sum(shares) == N_TASKS * TASK_ROWS.get(spark)
+    configure(TASK_ROWS.key, TASK_ROWS.default)
+    assert len(found) == N_TASKS and found == sorted(job(spark, one_file_dir).collect())
+
+
+def test_a_split_scan_follows_the_settings_and_changes_none(spark, one_file_dir, configure):
+    # This file is corrupted on purpose, made up for the test.
+    Path(table_path(one_file_dir, "price_history"), "broken.parquet").write_text("not a table")
+    configure("spark.sql.files.ignoreCorruptFiles", "true")
+    before = spark.conf.getAll
+    prices = stored_prices(spark, one_file_dir)
+    assert prices.sparkSession is spark and spark.conf.getAll == before
+    whole = read_table(spark, one_file_dir, "price_history")
+    assert prices.schema == whole.schema and sorted(prices.collect()) == sorted(whole.collect())

@@ -13,6 +13,11 @@ from tickerloom.sources.tables import read_table, table_path
 # About the least that a row of a feed takes in a compressed shuffle.
 _SHUFFLED_ROW_BYTES = 8
 
+# About what a price takes in a compressed file.
+_STORED_ROW_BYTES = 4
+
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
     """How many tasks keep each to `TASK_ROWS` of these rows."""
@@ -66,3 +71,24 @@ def small_tasks(rows: DataFrame, *paths: str) -> Iterator[None]:
 def tasks_sized_for(spark: SparkSession, data_dir: str, table: str) -> AbstractContextManager[None]:
     """`small_tasks` for an input table."""
     return small_tasks(read_table(spark, data_dir, table), table_path(data_dir, table))
+
+
+def read_in_small_tasks(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """An input table that is scanned in tasks of about `TASK_ROWS`, whenever its query runs.
+
+    A task that feeds a wide shuffle buffers all that it reads, and a split of the usual size holds
+    tens of millions of prices. Only a session can set that size, so a large table is opened in a
+    session of its own, with the caller's SQL and file system settings.
+    """
+    rows = read_table(spark, data_dir, table)
+    n_bytes = size_in_bytes(spark, table_path(data_dir, table))
+    n_tasks = tasks_for(spark, n_bytes // _STORED_ROW_BYTES)
+    if n_tasks <= int(spark.conf.get(_MIN_SPLITS, None) or spark.sparkContext.defaultParallelism):
+        return rows
+    reader = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key) or not key.startswith("spark."):
+            reader.conf.set(key, value)
+    reader.conf.set(_MIN_SPLITS, n_tasks)
+    # A union belongs to the session of its first side, so all later steps run in the caller's.
+    return rows.limit(0).union(read_table(reader, data_dir, table))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators.pages import parse_pages
 from tickerloom.operators.parsing import use_all_cores
+from tickerloom.operators.partitions import read_in_small_tasks
 from tickerloom.operators.returns import daily_panel, momentum_panel
 from tickerloom.operators.rsi import RSI_WINDOW, with_rsi
 from tickerloom.operators.strategy import versus_benchmark, with_positions
@@ -14,7 +15,7 @@ from tickerloom.sources.tables import read_table
 
 def stored_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closes stored so far."""
-    return read_table(spark, data_dir, "price_history")
+    return read_in_small_tasks(spark, data_dir, "price_history")
 
 
 def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
